@@ -1,7 +1,8 @@
-"""The inputs of one report date: tables, settings, day bounds and the checked dimensions."""
+"""The inputs of a report run: tables, settings, the covered dates and the checked dimensions."""
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -12,20 +13,43 @@ from ..functions import day_bounds, small_or_shuffled, unique_by
 from ..sources import Tables
 
 
+def as_date(value) -> dt.date:
+    return dt.date.fromisoformat(value) if isinstance(value, str) else value
+
+
 class ReportContext:
-    """Shared, lazily built inputs of the demand and supply reports for one date."""
+    """Shared, lazily built inputs of the demand and supply reports for a range of report dates.
 
-    def __init__(self, tables: Tables, cfg: ReportConfig = DEFAULT):
+    A single report date is the range ``[D, D]``. Every metric is grouped by
+    ``(report_date, geo_region_id)``, so a whole range is computed by one job instead of one
+    job per date, and ``[lo, hi)`` are the epoch bounds of the entire range.
+    """
+
+    def __init__(self, tables: Tables, cfg: ReportConfig = DEFAULT, first=None, last=None):
         self.tables = tables
         self.cfg = cfg
-        self.lo, self.hi = day_bounds(cfg.report_date, cfg.zone)
+        self.first = as_date(first) if first is not None else cfg.report_date
+        self.last = as_date(last) if last is not None else self.first
+        if self.last < self.first:
+            raise ValueError(f"empty date range {self.first}..{self.last}")
+        self.lo, _ = day_bounds(self.first, cfg.zone)
+        _, self.hi = day_bounds(self.last, cfg.zone)
+
+    def for_range(self, first, last) -> "ReportContext":
+        """The same inputs over another date range, reusing the already checked dimensions."""
+        other = ReportContext(self.tables, self.cfg.with_date(as_date(first)), first, last)
+        for name in ("regions", "reasons", "shifts"):
+            if name in self.__dict__:
+                other.__dict__[name] = self.__dict__[name]
+        return other
 
     @property
     def spark(self):
         return self.tables.spark
 
-    def for_date(self, report_date) -> "ReportContext":
-        return ReportContext(self.tables, self.cfg.with_date(report_date))
+    def date_in_range(self, col) -> F.Column:
+        return F.col(col).between(F.lit(self.first), F.lit(self.last)) if isinstance(col, str) else \
+            col.between(F.lit(self.first), F.lit(self.last))
 
     @cached_property
     def regions(self) -> DataFrame:

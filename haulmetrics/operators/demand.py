@@ -1,6 +1,6 @@
 """Demand metrics per city: each metric is defined once, over one row per order of the day.
 
-All metrics of the demand report are computed by a single ``groupBy(geo_region_id).agg(...)``
+All metrics of the demand report are computed by a single ``groupBy(report_date, geo_region_id)``
 over the day's completed and cancelled orders, each order carrying its flags and its fare and
 location totals. Aggregation is partial map-side first, so a city holding a third of all rows
 does not concentrate raw rows in one task.
@@ -98,17 +98,17 @@ def _order_metrics(ctx: ReportContext, customers: bool, fault: bool, fares: bool
 
 def demand_raw(ctx: ReportContext, customers: bool = True, fault: bool = True, fares: bool = True,
                locations: bool = True, first_app: bool = True) -> DataFrame:
-    """Per known city: counts and exact sums behind the demand metrics, before ratios and rounding.
+    """Per report date and city: counts and exact sums behind the demand metrics.
 
-    A city is present when it has a completed or cancelled order, or (with ``first_app``) a
-    first-time app user.
+    A (date, city) is present when it has a completed or cancelled order, or (with
+    ``first_app``) a first-time app user.
     """
     base = demand_base(ctx, customers, fault, fares, locations)
-    raw = base.groupBy("geo_region_id").agg(*_order_metrics(ctx, customers, fault, fares, locations))
+    keys = ["report_date", "geo_region_id"]
+    raw = base.groupBy(*keys).agg(*_order_metrics(ctx, customers, fault, fares, locations))
     if first_app:
-        firsts = (first_time_app_pairs(ctx).groupBy("geo_region_id")
-                  .agg(F.count(F.lit(1)).alias("first_time_app_users")))
-        raw = raw.join(firsts, "geo_region_id", "full")
+        firsts = first_time_app_pairs(ctx).groupBy(*keys).agg(F.count(F.lit(1)).alias("first_time_app_users"))
+        raw = raw.join(firsts, keys, "full")
     return raw
 
 
@@ -132,5 +132,5 @@ def finish_demand(raw: DataFrame, ctx: ReportContext, columns: list[str]) -> Dat
         finals["avg_trip_duration"] = round2(mean_of(F.col("_duration_total"), F.col("_duration_rows")))
     if "_dry_run_total" in raw.columns:
         finals["avg_dry_run"] = round2(mean_of(F.col("_dry_run_total"), F.col("_dry_run_rows")))
-    head = [F.col("geo_region_id"), F.col("city_name"), F.lit(ctx.cfg.report_date).alias("report_date")]
+    head = [F.col("geo_region_id"), F.col("city_name"), F.col("report_date")]
     return named.select(*head, *[finals[name].alias(name) for name in columns])

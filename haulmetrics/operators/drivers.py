@@ -43,9 +43,9 @@ def latest_region_shifts(shift_timings: DataFrame, cfg: ReportConfig) -> DataFra
         F.col("s.shift_end").alias("shift_end"), (F.col("s.shift_end") < F.col("s.shift_start")).alias("is_overnight"))
 
 
-def day_logins(driver_logins: DataFrame, cfg: ReportConfig, keep_null_drivers: bool = False) -> DataFrame:
-    """Login slots of the report date."""
-    logins = driver_logins.filter(F.col("login_date") == F.lit(cfg.report_date))
+def day_logins(ctx: ReportContext, keep_null_drivers: bool = False) -> DataFrame:
+    """Login slots of the covered dates."""
+    logins = ctx.tables.driver_logins.filter(ctx.date_in_range("login_date"))
     return logins if keep_null_drivers else logins.filter(F.col("driver_id").isNotNull())
 
 
@@ -62,9 +62,10 @@ def in_shift(logins: DataFrame, shifts: DataFrame) -> DataFrame:
 
 
 def login_hours(ctx: ReportContext) -> DataFrame:
-    """In-shift hours ``h`` per (login city, driver); every stored slot row counts."""
-    slots = in_shift(day_logins(ctx.tables.driver_logins, ctx.cfg), ctx.shifts)
-    return slots.groupBy("geo_region_id", "driver_id").agg(F.sum("total_login").alias("h"))
+    """In-shift hours ``h`` per (date, login city, driver); every stored slot row counts."""
+    slots = in_shift(day_logins(ctx), ctx.shifts)
+    return (slots.groupBy(F.col("login_date").alias("report_date"), "geo_region_id", "driver_id")
+            .agg(F.sum("total_login").alias("h")))
 
 
 def valid_logins(ctx: ReportContext) -> DataFrame:
@@ -73,17 +74,17 @@ def valid_logins(ctx: ReportContext) -> DataFrame:
 
 
 def driver_order_counts(completed: DataFrame) -> DataFrame:
-    """Completed orders ``n`` per (order city, driver); orders without a driver are left out."""
+    """Completed orders ``n`` per (date, order city, driver); orders without a driver are left out."""
     return (completed.filter(F.col("driver_id").isNotNull())
-            .groupBy("geo_region_id", "driver_id").agg(F.count(F.lit(1)).alias("n")))
+            .groupBy("report_date", "geo_region_id", "driver_id").agg(F.count(F.lit(1)).alias("n")))
 
 
 def with_driver_flags(rows: DataFrame, ctx: ReportContext, completed: DataFrame) -> DataFrame:
-    """Adds ``is_eligible`` and ``is_idle`` (eligible, and no completed order in any city)."""
+    """Adds ``is_eligible`` and ``is_idle`` (eligible, and no completed order that date in any city)."""
     eligible = eligible_drivers(ctx.tables.drivers, ctx.cfg).select("driver_id", F.lit(True).alias("_eligible"))
-    busy = (completed.filter(F.col("driver_id").isNotNull()).select("driver_id").distinct()
+    busy = (completed.filter(F.col("driver_id").isNotNull()).select("report_date", "driver_id").distinct()
             .withColumn("_busy", F.lit(True)))
-    flagged = rows.join(eligible, "driver_id", "left").join(busy, "driver_id", "left")
+    flagged = rows.join(eligible, "driver_id", "left").join(busy, ["report_date", "driver_id"], "left")
     is_eligible = F.coalesce(F.col("_eligible"), F.lit(False))
     return (flagged.withColumn("is_eligible", is_eligible)
             .withColumn("is_idle", is_eligible & F.col("_busy").isNull())

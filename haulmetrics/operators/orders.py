@@ -29,54 +29,74 @@ def day_orders(orders: DataFrame, cfg: ReportConfig, lo: int, hi: int) -> DataFr
             .select(*DAY_ORDER_COLUMNS))
 
 
+def dated_orders(orders: DataFrame, cfg: ReportConfig, lo: int, hi: int) -> DataFrame:
+    """Day orders of every date in ``[lo, hi)``, with ``report_date``.
+
+    An order picked up on one day and ended on the next is a row of each day.
+    """
+    pickup, ended = F.col("pickup_time"), F.col("trip_ended_time")
+    dates = F.array_distinct(F.filter(
+        F.array(F.when(in_day(pickup, lo, hi), epoch_to_date(pickup, cfg.zone)),
+                F.when(in_day(ended, lo, hi), epoch_to_date(ended, cfg.zone))),
+        lambda d: d.isNotNull()))
+    return day_orders(orders, cfg, lo, hi).withColumn("report_date", F.explode(dates))
+
+
 def in_known_region(df: DataFrame, regions: DataFrame) -> DataFrame:
     """Rows whose ``geo_region_id`` is a known city (a semi join; no columns are added)."""
     return df.join(regions.select("geo_region_id"), "geo_region_id", "left_semi")
 
 
-def day_completion_ids(completions: DataFrame, cfg: ReportConfig) -> DataFrame:
-    """Distinct ``order_id`` listed as completed on the report date."""
-    return (completions.filter(F.col("order_date") == F.lit(cfg.report_date))
-            .select("order_id").distinct())
+def completion_keys(ctx: ReportContext) -> DataFrame:
+    """Distinct ``(order_id, order_date)`` listings with a date in the covered range."""
+    return (ctx.tables.completions.filter(ctx.date_in_range("order_date"))
+            .select("order_id", "order_date").distinct())
+
+
+def completion_ids(ctx: ReportContext) -> DataFrame:
+    """Distinct order ids listed as completed on some covered date."""
+    return completion_keys(ctx).select("order_id").distinct()
 
 
 def region_day_orders(ctx: ReportContext) -> DataFrame:
-    """Day orders of known cities with ``is_completed``: listed in completions for the date.
+    """Day orders of known cities with ``report_date`` and ``is_completed``.
 
-    The list may repeat an id; it is made distinct before the join, so each order counts once.
-    Order status is not checked: being listed is what makes an order completed.
+    An order is completed on a date when the completions list names it for that date; the list
+    may repeat a listing, which is made distinct first, so each order counts once. Order status
+    is not checked: being listed is what makes an order completed.
     """
-    orders = in_known_region(day_orders(ctx.tables.spot_orders, ctx.cfg, ctx.lo, ctx.hi), ctx.regions)
-    listed = day_completion_ids(ctx.tables.completions, ctx.cfg).withColumn("is_completed", F.lit(True))
-    return (orders.join(listed, orders["id"] == listed["order_id"], "left")
-            .drop("order_id")
+    orders = in_known_region(dated_orders(ctx.tables.spot_orders, ctx.cfg, ctx.lo, ctx.hi), ctx.regions)
+    listed = completion_keys(ctx).withColumn("is_completed", F.lit(True))
+    cond = (orders["id"] == listed["order_id"]) & (orders["report_date"] == listed["order_date"])
+    return (orders.join(listed, cond, "left")
+            .drop("order_id", "order_date")
             .withColumn("is_completed", F.coalesce("is_completed", F.lit(False))))
 
 
 def completed_orders(ctx: ReportContext) -> DataFrame:
-    """Completed orders of the report date, one row per order, in known cities."""
+    """Completed orders per covered date, one row per (order, date), in known cities."""
     return region_day_orders(ctx).filter("is_completed").drop("is_completed")
 
 
-def new_customers(customers: DataFrame, lo: int, hi: int) -> DataFrame:
-    """Customers whose first order falls in ``[lo, hi)``: ``customer_id, new_home_region``."""
+def new_customers(customers: DataFrame, lo: int, hi: int, zone: str = "UTC") -> DataFrame:
+    """Customers whose first order falls in ``[lo, hi)``: ``customer_id, new_date, new_home_region``."""
     return (customers.filter(in_day(F.col("first_order_time"), lo, hi))
-            .select(F.col("id").alias("customer_id"), F.col("geo_region_id").alias("new_home_region"),
-                    F.lit(True).alias("_new")))
+            .select(F.col("id").alias("customer_id"), epoch_to_date(F.col("first_order_time"), zone).alias("new_date"),
+                    F.col("geo_region_id").alias("new_home_region")))
 
 
 def with_customer_flags(orders: DataFrame, ctx: ReportContext) -> DataFrame:
-    """Adds ``is_new`` (the customer is new) and ``is_old`` (not new in the order's city).
+    """Adds ``is_new`` (new customer on the row's date) and ``is_old`` (not new in the order's city).
 
     A new customer ordering away from home is both. Customer ids are unique, so one left join
     on the id answers both questions without multiplying rows.
     """
-    fresh = new_customers(ctx.tables.customers, ctx.lo, ctx.hi)
+    fresh = new_customers(ctx.tables.customers, ctx.lo, ctx.hi, ctx.cfg.zone)
     joined = orders.join(fresh, "customer_id", "left")
-    is_new = F.coalesce(F.col("_new"), F.lit(False))
+    is_new = F.coalesce(F.col("new_date") == F.col("report_date"), F.lit(False))
     same_city = is_new & F.col("new_home_region").eqNullSafe(F.col("geo_region_id"))
     return (joined.withColumn("is_new", is_new).withColumn("is_old", ~same_city)
-            .drop("_new", "new_home_region"))
+            .drop("new_date", "new_home_region"))
 
 
 def with_fault_flag(orders: DataFrame, ctx: ReportContext) -> DataFrame:
@@ -98,13 +118,13 @@ DISCOUNTS = ["premium_discount", "return_discount", "referral_discount", "coupon
 
 
 def fare_totals(ctx: ReportContext) -> DataFrame:
-    """Per completed order of the date, totals over its current final fare rows.
+    """Per completed order of the covered dates, totals over its current final fare rows.
 
     ``fare_rows``, ``full_rows`` (no null discount), ``discount_total`` over full rows, and sums
     and counts of distance and duration. Pre-aggregating per order keeps the later join one row
     per order, so an order with two current fares does not inflate the other metrics.
     """
-    listed = day_completion_ids(ctx.tables.completions, ctx.cfg)
+    listed = completion_ids(ctx)
     fares = current_final_fares(ctx.tables.order_fares).join(listed, "order_id", "left_semi")
     full = F.lit(True)
     for d in DISCOUNTS:
@@ -122,8 +142,8 @@ def fare_totals(ctx: ReportContext) -> DataFrame:
 
 
 def location_totals(ctx: ReportContext) -> DataFrame:
-    """Per completed order of the date: sum and count of non-null approach distances."""
-    listed = day_completion_ids(ctx.tables.completions, ctx.cfg)
+    """Per completed order of the covered dates: sum and count of non-null approach distances."""
+    listed = completion_ids(ctx)
     locations = ctx.tables.order_locations.join(listed, "order_id", "left_semi")
     return locations.groupBy("order_id").agg(
         F.sum("accept_start_trip_distance").alias("dry_run_total"),
@@ -148,15 +168,16 @@ def first_app_orders(orders: DataFrame, cfg: ReportConfig) -> DataFrame:
 
 
 def first_time_app_pairs(ctx: ReportContext) -> DataFrame:
-    """(customer, city) pairs whose first app order was picked up on the report date.
+    """(customer, city, report_date) of pairs whose first app order was picked up on a covered date.
 
-    Equivalent to "earliest app pickup date = D" but cheaper than scanning all history into a
-    per-pair minimum: pairs with an app order on D, minus pairs with one before D. The history
-    side is reduced to distinct pairs map-side first, so a customer with a huge order history
-    contributes one row per task to the shuffle.
+    Equivalent to "earliest app pickup date = D" but cheaper than reducing all history to a
+    per-pair minimum: the earliest date of pairs with an app order in the range, minus pairs
+    with one before the range. The history side is reduced to distinct pairs map-side first, so
+    a customer with a huge order history contributes one row per task to the shuffle.
     """
     keys = ["customer_id", "geo_region_id"]
     app = app_completed_orders(ctx.tables.spot_orders, ctx.cfg).select(*keys, "pickup_time")
-    on_day = app.filter(in_day(F.col("pickup_time"), ctx.lo, ctx.hi)).select(*keys).distinct()
+    in_range = (app.filter(in_day(F.col("pickup_time"), ctx.lo, ctx.hi)).groupBy(*keys)
+                .agg(F.min(epoch_to_date(F.col("pickup_time"), ctx.cfg.zone)).alias("report_date")))
     earlier = app.filter(F.col("pickup_time") < ctx.lo).select(*keys).distinct()
-    return on_day.join(earlier.join(on_day, keys, "left_semi"), keys, "left_anti")
+    return in_range.join(earlier.join(in_range, keys, "left_semi"), keys, "left_anti")

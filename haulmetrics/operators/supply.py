@@ -32,7 +32,7 @@ def order_tiers(ctx: ReportContext, completed: DataFrame | None = None) -> DataF
     per_driver = with_driver_flags(driver_order_counts(completed), ctx, completed)
     elig = F.col("is_eligible")
     n = F.col("n")
-    return per_driver.groupBy("geo_region_id").agg(
+    return per_driver.groupBy("report_date", "geo_region_id").agg(
         F.count(F.lit(1)).alias("unique_drivers_on_orders"),
         count_when(elig & (n == 1)).alias("with_1_order"),
         count_when(elig & (n == 2)).alias("with_2_orders"),
@@ -41,10 +41,9 @@ def order_tiers(ctx: ReportContext, completed: DataFrame | None = None) -> DataF
 
 
 def new_drivers(ctx: ReportContext) -> DataFrame:
-    """Per home city: eligible drivers who joined on the report date."""
-    joined = eligible_drivers(ctx.tables.drivers, ctx.cfg).filter(
-        F.col("date_of_join") == F.lit(ctx.cfg.report_date))
-    return (joined.groupBy(F.col("home_region").alias("geo_region_id"))
+    """Per join date and home city: eligible drivers who joined on a covered date."""
+    joined = eligible_drivers(ctx.tables.drivers, ctx.cfg).filter(ctx.date_in_range("date_of_join"))
+    return (joined.groupBy(F.col("date_of_join").alias("report_date"), F.col("home_region").alias("geo_region_id"))
             .agg(F.count_distinct("driver_id").alias("new_drivers")))
 
 
@@ -59,7 +58,7 @@ def login_tiers(ctx: ReportContext, completed: DataFrame | None = None) -> DataF
     aggs = [F.sum(h).alias("_hours_total"), F.count(F.lit(1)).alias("logged_in_drivers")]
     aggs += [count_when(h >= t).alias(f"logged_in_{t}hours") for t in ctx.cfg.login_tiers]
     aggs += [count_when(F.col("is_idle") & (h > t)).alias(f"loggedin{t}hrs_zero_orders") for t in ctx.cfg.idle_tiers]
-    return rows.groupBy("geo_region_id").agg(*aggs)
+    return rows.groupBy("report_date", "geo_region_id").agg(*aggs)
 
 
 def finish_supply(raw: DataFrame, ctx: ReportContext, columns: list[str]) -> DataFrame:
@@ -69,12 +68,12 @@ def finish_supply(raw: DataFrame, ctx: ReportContext, columns: list[str]) -> Dat
               for name in ORDER_COUNTS + ["new_drivers"] + LOGIN_COUNTS if name in raw.columns}
     if "_hours_total" in raw.columns:
         finals["avg_login_hrs"] = round2(mean_of(F.col("_hours_total"), F.col("logged_in_drivers")))
-    head = [F.col("geo_region_id"), F.col("city_name"), F.lit(ctx.cfg.report_date).alias("report_date")]
+    head = [F.col("geo_region_id"), F.col("city_name"), F.col("report_date")]
     return named.select(*head, *[finals[name].alias(name) for name in columns])
 
 
 def supply_raw(ctx: ReportContext, orders: bool = True, joined: bool = True, logins: bool = True) -> DataFrame:
-    """Outer join on the city of the requested region-level supply aggregates."""
+    """Outer join on (report_date, city) of the requested supply aggregates."""
     completed = completed_orders(ctx) if (orders or logins) else None
     parts = []
     if orders:
@@ -85,5 +84,5 @@ def supply_raw(ctx: ReportContext, orders: bool = True, joined: bool = True, log
         parts.append(login_tiers(ctx, completed))
     raw = parts[0]
     for part in parts[1:]:
-        raw = raw.join(part, "geo_region_id", "full")
+        raw = raw.join(part, ["report_date", "geo_region_id"], "full")
     return raw

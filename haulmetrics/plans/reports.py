@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReportConfig
 from ..functions import epoch_to_date, round2
-from ..operators.context import ReportContext
+from ..operators.context import ReportContext, as_date
 from ..operators.demand import DEMAND_COLUMNS, demand_raw, finish_demand
 from ..operators.drivers import (day_logins, driver_order_counts, idle_tier, in_shift, latest_region_shifts,
                                  login_hours, valid_logins, with_driver_flags)
@@ -22,9 +22,11 @@ from ..operators.supply import SUPPLY_COLUMNS, finish_supply, supply_raw
 from ..sources import Tables
 
 
-def context(spark: SparkSession, base: str, report_date=None, cfg: ReportConfig = DEFAULT) -> ReportContext:
+def context(spark: SparkSession, base: str, report_date=None, cfg: ReportConfig = DEFAULT,
+            last=None) -> ReportContext:
+    """Inputs for one report date, or for the range ``report_date .. last``."""
     cfg = cfg.with_date(report_date) if report_date is not None else cfg
-    return ReportContext(Tables(spark, base), cfg)
+    return ReportContext(Tables(spark, base), cfg, cfg.report_date, as_date(last) if last else None)
 
 
 # ---------------------------------------------------------------- order relations
@@ -44,7 +46,7 @@ def completed_order_customer_flags(spark: SparkSession, base: str, report_date=N
                                    cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Each completed order of the date flagged ``is_new`` / ``is_old`` by its customer."""
     ctx = context(spark, base, report_date, cfg)
-    done = completed_orders(ctx).select("id", "geo_region_id", "customer_id")
+    done = completed_orders(ctx).select("id", "geo_region_id", "customer_id", "report_date")
     return with_customer_flags(done, ctx).select(
         F.col("id").alias("order_id"), "geo_region_id", "customer_id", "is_new", "is_old")
 
@@ -57,7 +59,7 @@ def delayed_trips(spark: SparkSession, base: str, report_date=None, cfg: ReportC
     bucket = F.lit(None).cast("string")
     for _name, label, lo, hi in reversed(c.delay_buckets):
         bucket = F.when((late >= lo) & (late < hi), F.lit(label)).otherwise(bucket)
-    return (completed_orders(ctx)
+    return (completed_orders(ctx).drop("report_date")
             .filter((F.col("accept_vicinity_timestamp") - F.col("trip_accepted_time")) >= c.slow_departure_seconds)
             .select(F.col("id").alias("order_id"), "geo_region_id", late.alias("late_seconds"),
                     bucket.alias("bucket")))
@@ -152,7 +154,7 @@ def latest_region_shifts_query(spark: SparkSession, base: str, cfg: ReportConfig
 def in_shift_logins(spark: SparkSession, base: str, report_date=None, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Login slots of the date lying wholly inside their city's current shift (null drivers kept)."""
     ctx = context(spark, base, report_date, cfg)
-    logins = day_logins(ctx.tables.driver_logins, ctx.cfg, keep_null_drivers=True)
+    logins = day_logins(ctx, keep_null_drivers=True)
     return in_shift(logins, ctx.shifts).select(
         "geo_region_id", "driver_id", "login_date", "start_interval", "end_interval", "total_login")
 
@@ -191,7 +193,8 @@ def driver_daily_activity(spark: SparkSession, base: str, report_date=None, cfg:
     """Per (city, driver) with an order or a counted login: orders, in-shift hours, eligibility, idleness."""
     ctx = context(spark, base, report_date, cfg)
     completed = completed_orders(ctx)
-    activity = driver_order_counts(completed).join(login_hours(ctx), ["geo_region_id", "driver_id"], "full")
+    activity = driver_order_counts(completed).join(login_hours(ctx), ["report_date", "geo_region_id", "driver_id"],
+                                                   "full")
     flagged = with_driver_flags(activity, ctx, completed)
     return flagged.select(
         "geo_region_id", "driver_id", F.coalesce("n", F.lit(0)).cast("long").alias("completed_orders"),
