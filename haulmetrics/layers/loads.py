@@ -13,12 +13,12 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .contracts import (ACCOUNT_HISTORIES, ADMINISTRATORS, AWARD_RUNS, BANNERS, COMPLETED_SPOT_ORDERS, CONTRACTS,
                         ORDER_VALUE_SOURCE_COLUMNS, PUBLIC_METADATA, VP_METADATA, EntityContract)
+from ..sinks.versioned import VersionedTable, newest_versions
 from .staging import PAYLOAD, REASONS, accepted, rejected, stage, with_payload
 
 AUDIT = ["_etl_batch_id", "_etl_insert_date_time", "_etl_update_date_time"]
@@ -127,60 +127,14 @@ def all_rejects(spark: SparkSession, raw_payloads: DataFrame, root: str,
 
 # ---------------------------------------------------------------- newest version per key
 
-def version_order(*cols: str):
-    """A sort key that ranks nulls lowest, column by column."""
-    parts = []
-    for c in cols:
-        parts += [F.col(c).isNotNull(), F.col(c)]
-    return F.struct(*parts)
-
-
-def newest_versions(rows: DataFrame, key: str, order_columns: list[str]) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order_columns`` (nulls lowest).
-
-    A max-by aggregation: partial per task before the shuffle, so a key with many versions
-    never gathers all of them in one place, and merging is order-free and idempotent.
-    """
-    cols = rows.columns
-    best = rows.groupBy(key).agg(F.max_by(F.struct(*cols), version_order(*order_columns)).alias("_row"))
-    return best.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
-
-
-class MergedTable:
-    """A curated table holding only the newest version of each key, updated by merges.
-
-    Each merge reduces the current table plus the incoming rows to the newest version per key
-    and writes the result as the next numbered version folder; a version becomes current only
-    once it is recorded in the commit log, so a merge stopped half way leaves the table as it
-    was. Earlier versions stay in place for audit and time travel.
-    """
+class MergedTable(VersionedTable):
+    """A curated table holding only the newest version of each key, updated by merges."""
 
     def __init__(self, spark: SparkSession, root: str, key: str, order_columns: list[str]):
-        self.spark, self.root, self.key, self.order_columns = spark, root.rstrip("/"), key, order_columns
-        self.log_path = f"{self.root}/_commits"
-
-    def current_version(self) -> int | None:
-        try:
-            log = self.spark.read.schema("version int, committed_at timestamp").parquet(self.log_path)
-        except AnalysisException:
-            return None
-        return log.agg(F.max("version")).first()[0]
-
-    def read(self) -> DataFrame | None:
-        version = self.current_version()
-        return None if version is None else self.spark.read.parquet(f"{self.root}/v={version}")
+        super().__init__(spark, root, key, order_columns)
 
     def merge(self, incoming: DataFrame) -> DataFrame:
-        """Upsert ``incoming``: afterwards each key holds its newest version over all merges."""
-        version = self.current_version()
-        current = None if version is None else self.spark.read.parquet(f"{self.root}/v={version}")
-        rows = incoming if current is None else current.unionByName(incoming)
-        target = f"{self.root}/v={0 if version is None else version + 1}"
-        newest_versions(rows, self.key, self.order_columns).write.mode("overwrite").parquet(target)
-        (self.spark.createDataFrame([(0 if version is None else version + 1,)], "version int")
-         .withColumn("committed_at", F.current_timestamp())
-         .write.mode("append").parquet(self.log_path))
-        return self.spark.read.parquet(target)
+        return self.upsert(incoming)
 
 
 ADMIN_VERSION_ORDER = ["updated_at", "_raw_update_date_time", "_etl_batch_id"]

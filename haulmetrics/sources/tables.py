@@ -7,6 +7,8 @@ prune columns and push filters into the Parquet reader. A table lives at
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Input schemas of the report and telemetry tables, as Spark DDL.
@@ -66,11 +68,19 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table folder as a stream of Parquet files with the declared schema."""
+    """Read a table as a stream of Parquet files with the declared schema.
+
+    A table stored as a folder streams its part files as they arrive; a table stored as a
+    single local file streams that file through its folder with a file-name filter.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base, name))
+    path = table_path(base, name)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
+        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(local))
+    return reader.parquet(path)
 
 
 class Tables:
@@ -86,4 +96,7 @@ class Tables:
         raise AttributeError(name)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base, name)
+        """A declared table with its schema, or any other Parquet table under the folder as stored."""
+        if name in SCHEMAS:
+            return read_table(self.spark, self.base, name)
+        return self.spark.read.parquet(table_path(self.base, name))
