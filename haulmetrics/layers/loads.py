@@ -116,11 +116,16 @@ REJECT_SOURCES = [ADMINISTRATORS, ACCOUNT_HISTORIES, BANNERS, AWARD_RUNS, COMPLE
 
 def all_rejects(spark: SparkSession, raw_payloads: DataFrame, root: str,
                 load_time: dt.datetime | None = None) -> DataFrame:
-    """Every refused raw row of the curated loads, as a quarantine table with its reasons."""
-    loads = [curate(spark, raw_payloads, c, root, load_time) for c in REJECT_SOURCES]
-    union = loads[0].rejects(spark)
-    for load in loads[1:]:
-        union = union.unionByName(load.rejects(spark))
+    """Every refused raw row of the curated loads, as one quarantine table with its reasons.
+
+    Each entity is typed exactly as its curated load types it; the refused rows of all
+    entities are unioned and written by a single job.
+    """
+    load_time = load_time or load_clock()
+    parts = [rejected(stage(entity_rows(raw_payloads, c.entity), c, load_time)) for c in REJECT_SOURCES]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
     union.write.mode("overwrite").parquet(f"{root}/quarantine")
     return spark.read.parquet(f"{root}/quarantine")
 

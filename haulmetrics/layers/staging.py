@@ -42,46 +42,26 @@ def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def typed_value(spec: ColumnSpec, payload: Column) -> Column:
-    """The column's value converted to its type, null when it does not convert."""
-    path = _path(spec.name)
-    v = F.variant_get(payload, path, "variant")
+def typed_value(spec: ColumnSpec, v: Column) -> Column:
+    """The value ``v`` (the column's part of the record) converted to its type, null when it does not convert."""
     if spec.type == "timestamp_ntz":
-        return F.try_to_timestamp(F.try_variant_get(payload, path, "string"), F.lit(TIMESTAMP_TEXT)) \
-            .cast("timestamp_ntz")
+        return F.try_to_timestamp(F.try_variant_get(v, "$", "string"), F.lit(TIMESTAMP_TEXT)).cast("timestamp_ntz")
     if spec.type == "date":
-        return F.try_to_date(F.try_variant_get(payload, path, "string"), DATE_TEXT)
+        return F.try_to_date(F.try_variant_get(v, "$", "string"), DATE_TEXT)
     if spec.type == "boolean":
-        return F.when(_kind(v) == "BOOLEAN", F.try_variant_get(payload, path, "boolean"))
+        return F.when(_kind(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
     if spec.type.startswith("decimal") or spec.type == "bigint":
-        return F.when(_kind(v) != "BOOLEAN", F.try_variant_get(payload, path, spec.type))
+        return F.when(_kind(v) != "BOOLEAN", F.try_variant_get(v, "$", spec.type))
     if spec.type == "point":
-        coords = F.try_variant_get(payload, f"{path}.coordinates", "array<double>")
-        geojson = F.when((F.try_variant_get(payload, f"{path}.type", "string") == "Point")
-                         & (F.size(coords) == 2), F.struct(coords[0].alias("lon"), coords[1].alias("lat")))
-        text = F.try_variant_get(payload, path, "string")
+        coords = F.try_variant_get(v, "$.coordinates", "array<double>")
+        geojson = F.when((F.try_variant_get(v, "$.type", "string") == "Point") & (F.size(coords) == 2),
+                         F.struct(coords[0].alias("lon"), coords[1].alias("lat")))
+        text = F.try_variant_get(v, "$", "string")
         wkt = F.when(text.rlike(_WKT_POINT), F.struct(
             F.regexp_extract(text, _WKT_POINT, 1).cast("double").alias("lon"),
             F.regexp_extract(text, _WKT_POINT, 2).cast("double").alias("lat")))
         return F.when(_kind(v).startswith("OBJECT"), geojson).otherwise(wkt)
-    return F.try_variant_get(payload, path, spec.spark_type)
-
-
-def column_checks(spec: ColumnSpec, payload: Column) -> tuple[Column, list[Column]]:
-    """``(value, reasons)`` of one contract column."""
-    v = F.variant_get(payload, _path(spec.name), "variant")
-    present = v.isNotNull()
-    json_null = F.coalesce(F.is_variant_null(v), F.lit(False))
-    typed = typed_value(spec, payload)
-    default = F.lit(spec.default).cast(spec.spark_type) if spec.has_default else F.lit(None).cast(spec.spark_type)
-    value = F.when(present, typed).otherwise(default)
-    type_fail = present & ~json_null & typed.isNull()
-    reasons = [F.when(type_fail, F.lit(f"type:{spec.name}"))]
-    if spec.required:
-        reasons.append(F.when(value.isNull() & ~type_fail, F.lit(f"required:{spec.name}")))
-    if spec.max_length is not None:
-        reasons.append(F.when(F.char_length(value) > spec.max_length, F.lit(f"length:{spec.name}")))
-    return value, reasons
+    return F.try_variant_get(v, "$", spec.spark_type)
 
 
 def stage(raw: DataFrame, contract: EntityContract, load_time) -> DataFrame:
@@ -91,24 +71,42 @@ def stage(raw: DataFrame, contract: EntityContract, load_time) -> DataFrame:
     batch id is copied from the raw row; both audit times are the load's own ``load_time``.
     The raw row's text and times are kept as ``raw_data``, ``_raw_insert_date_time`` and
     ``_raw_update_date_time`` for quarantine and version ordering.
+
+    Three projections: each column's part of the record is looked up once; then converted and
+    checked; then the reasons are gathered.
     """
-    rows = with_payload(raw)
+    keep = [F.col("_etl_batch_id"), F.col("entity"), F.col("raw_data"),
+            F.col("_etl_insert_date_time").alias("_raw_insert_date_time"),
+            F.col("_etl_update_date_time").alias("_raw_update_date_time")]
     payload = F.col(PAYLOAD)
-    values, checks = [], []
-    for spec in contract.columns:
-        value, reasons = column_checks(spec, payload)
-        values.append(value.alias(spec.name))
-        checks.extend(reasons)
+    parts = with_payload(raw).select(
+        *keep, payload, *[F.variant_get(payload, _path(c.name), "variant").alias(f"_v{i}")
+                          for i, c in enumerate(contract.columns)])
+    values, flags = [], []
+    for i, spec in enumerate(contract.columns):
+        v = F.col(f"_v{i}")
+        present = v.isNotNull()
+        json_null = F.coalesce(F.is_variant_null(v), F.lit(False))
+        typed = typed_value(spec, v)
+        default = F.lit(spec.default if spec.has_default else None).cast(spec.spark_type)
+        values.append(F.when(present, typed).otherwise(default).alias(spec.name))
+        flags.append((present & ~json_null & typed.isNull()).alias(f"_t{i}"))
+    typed_rows = parts.select(*[c for c in parts.columns if not c.startswith("_v")], *values, *flags)
+    checks = []
+    for i, spec in enumerate(contract.columns):
+        type_fail = F.col(f"_t{i}")
+        checks.append(F.when(type_fail, F.lit(f"type:{spec.name}")))
+        if spec.required:
+            checks.append(F.when(F.col(spec.name).isNull() & ~type_fail, F.lit(f"required:{spec.name}")))
+        if spec.max_length is not None:
+            checks.append(F.when(F.char_length(spec.name) > spec.max_length, F.lit(f"length:{spec.name}")))
     found = F.array_sort(F.array_distinct(F.array_compact(F.array(*checks))))
     reasons = F.when(payload.isNull(), F.array(F.lit("malformed"))).otherwise(found)
     stamp = F.lit(load_time).cast("timestamp_ntz")
-    return rows.select(
-        *values,
+    return typed_rows.select(
+        *contract.names,
         F.col("_etl_batch_id"), stamp.alias("_etl_insert_date_time"), stamp.alias("_etl_update_date_time"),
-        reasons.alias(REASONS), F.col("entity"), F.col("raw_data"),
-        F.col("_etl_insert_date_time").alias("_raw_insert_date_time"),
-        F.col("_etl_update_date_time").alias("_raw_update_date_time"),
-    )
+        reasons.alias(REASONS), "entity", "raw_data", "_raw_insert_date_time", "_raw_update_date_time")
 
 
 def accepted(staged: DataFrame, contract: EntityContract) -> DataFrame:
