@@ -304,6 +304,86 @@ order_date date
 msisdn varchar(255)
 """)
 
+# Curated driver app events: device and session columns, then one column per attribute key
+# (``a_`` + key, text) and per measure key (``m_`` + key) of the event's JSON fields.
+APP_EVENT_COLUMNS = contract("redshift_awsma.driver_app_events", "driver_app_events", """
+event_type string !
+event_timestamp timestamp_ntz !
+arrival_timestamp timestamp_ntz !
+event_version string !
+application_version_name string
+application_version_code string
+client_id string !
+client_cognito_id string
+device_model string
+device_make string
+device_platform_name string
+device_platform_version string
+session_id string
+session_start_timestamp timestamp_ntz
+session_stop_timestamp timestamp_ntz
+driver_id decimal(38,0) !
+upload_tag string !
+a_msisdn string
+a_order_id string
+a_session_id string
+a_order_session_id string
+a_state string
+a_tag string
+a_timestamp string
+a_time string
+a_time_spent string
+a_guide_id string
+a_slide_id string
+a_button string
+a_amazon_id string
+a_bucket string
+a_key string
+a_progress_event string
+a_progress string
+a_error_message string
+a_uri string
+a_method string
+a_error_code string
+a_receiver string
+a_action string
+a_type string
+a_location string
+a_request_code string
+a_result_code string
+a_reason string
+a_has_resolution string
+a_showing_layout string
+a_order_details string
+a_check string
+a_cycle_type string
+a_period_str string
+a_cache_key string
+a_cache_status string
+a_cache_event string
+a_job_tag string
+a_allowed string
+a_slide_rank string
+a_inited string
+a_error_stacktrace string
+a_desc string
+a_granted string
+a_retry_request string
+a_ref string
+m_payload_size bigint
+m_time_taken bigint
+a_is_online string
+a_new_order_id string
+a_retry_count decimal(38,0)
+a_source string
+a_zombie_identifier string
+a_success string
+a_connectivity_manager_present string
+a_network_info_present string
+a_is_network_connected string
+a_network_type string
+""")
+
 # The curated completed orders narrowed to what lifetime order and value figures read.
 ORDER_VALUE_SOURCE_COLUMNS = ["id", "customer_id", "vehicle_id", "geo_region_id",
                               "customer_fare_without_previous_due", "order_date", "updated_at"]

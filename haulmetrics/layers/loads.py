@@ -130,6 +130,35 @@ def all_rejects(spark: SparkSession, raw_payloads: DataFrame, root: str,
     return spark.read.parquet(f"{root}/quarantine")
 
 
+def flatten_app_events(events: DataFrame, contract: EntityContract, load_time) -> DataFrame:
+    """App events with their JSON attributes and measures spread into typed columns, plus ``reasons``.
+
+    Each JSON field is parsed once per row into a map; ``a_<key>`` takes the attribute's text and
+    ``m_<key>`` the measure cast to the column type. A row missing a required column, or whose
+    attribute or measure does not convert, is refused with its reasons.
+    """
+    rows = events.select("*", F.from_json("attributes", "map<string,string>").alias("_a"),
+                         F.from_json("metrics", "map<string,string>").alias("_m"))
+    values, checks = [], []
+    for spec in contract.columns:
+        if spec.name.startswith(("a_", "m_")):
+            text = F.element_at(F.col("_a" if spec.name.startswith("a_") else "_m"), spec.name[2:])
+            value = text.try_cast(spec.spark_type) if spec.spark_type != "string" else text
+            checks.append(F.when(text.isNotNull() & value.isNull(), F.lit(f"type:{spec.name}")))
+        elif spec.name in events.columns:
+            value = F.col(spec.name).cast(spec.spark_type)
+        else:
+            value = F.lit(None).cast(spec.spark_type)
+        if spec.required:
+            checks.append(F.when(value.isNull(), F.lit(f"required:{spec.name}")))
+        values.append(value.alias(spec.name))
+    stamp = F.lit(load_time).cast("timestamp_ntz")
+    reasons = F.array_sort(F.array_distinct(F.array_compact(F.array(*checks))))
+    return rows.select(*values, F.lit(None).cast("string").alias("_etl_batch_id"),
+                       stamp.alias("_etl_insert_date_time"), stamp.alias("_etl_update_date_time"),
+                       reasons.alias(REASONS))
+
+
 # ---------------------------------------------------------------- newest version per key
 
 class MergedTable(VersionedTable):

@@ -13,10 +13,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..layers.contracts import ACCOUNT_HISTORIES, ADMINISTRATORS, AWARD_RUNS, BANNERS, COMPLETED_SPOT_ORDERS, \
-    CONTRACTS, EntityContract
+from ..layers.contracts import ACCOUNT_HISTORIES, ADMINISTRATORS, APP_EVENT_COLUMNS, AWARD_RUNS, BANNERS, \
+    COMPLETED_SPOT_ORDERS, CONTRACTS, EntityContract
 from ..layers.loads import (ADMIN_VERSION_ORDER, AUDIT, MergedTable, accepted_versions, all_rejects, curate,
-                            land_raw, load_clock, metadata_tables, newest_versions, order_value_sources)
+                            flatten_app_events, land_raw, load_clock, metadata_tables, newest_versions,
+                            order_value_sources)
 from ..layers.staging import REASONS, stage
 from ..session import work_dir
 from ..sources import Tables
@@ -72,6 +73,19 @@ def curate_order_value_sources(spark: SparkSession, base: str, root: str | None
     return spark.read.parquet(f"{root}/intermediate/order_value_sources")
 
 
+def curate_driver_app_events(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Curated driver app events with attribute and measure columns; refused rows kept with reasons."""
+    root = _root(spark, "curate-app-events", root)
+    flat = flatten_app_events(Tables(spark, base).driver_app_events, APP_EVENT_COLUMNS, load_clock())
+    flat.write.mode("overwrite").parquet(f"{root}/staged/driver_app_events")
+    staged = spark.read.parquet(f"{root}/staged/driver_app_events")
+    names = APP_EVENT_COLUMNS.names + AUDIT
+    staged.filter(F.size(REASONS) == 0).select(*names).write.mode("overwrite") \
+        .parquet(f"{root}/curated/driver_app_events")
+    staged.filter(F.size(REASONS) > 0).write.mode("overwrite").parquet(f"{root}/rejects/driver_app_events")
+    return spark.read.parquet(f"{root}/curated/driver_app_events")
+
+
 def curate_ar_internal_metadata(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Key/value metadata of the two schemas, each in its own table, with ``schema_name``."""
     return metadata_tables(spark, _raw(spark, base), _root(spark, "curate-metadata", root))
