@@ -114,15 +114,28 @@ REJECT_SOURCES = [ADMINISTRATORS, ACCOUNT_HISTORIES, BANNERS, AWARD_RUNS, COMPLE
                   VP_METADATA]
 
 
+def land_parsed(raw_payloads: DataFrame, path: str) -> DataFrame:
+    """Parse every raw row once and write it partitioned by entity, text and payload side by side.
+
+    Later per-entity loads read only their entity's partition, so the raw table is scanned and
+    parsed a single time however many entities are loaded from it.
+    """
+    with_payload(raw_payloads).write.mode("overwrite").partitionBy("entity").parquet(path)
+    return raw_payloads.sparkSession.read.parquet(path)
+
+
 def all_rejects(spark: SparkSession, raw_payloads: DataFrame, root: str,
                 load_time: dt.datetime | None = None) -> DataFrame:
     """Every refused raw row of the curated loads, as one quarantine table with its reasons.
 
-    Each entity is typed exactly as its curated load types it; the refused rows of all
-    entities are unioned and written by a single job.
+    The raw rows are parsed and landed by entity once; each entity is then typed exactly as its
+    curated load types it, reading only its own partition, and the refused rows of all
+    entities are written by a single job.
     """
     load_time = load_time or load_clock()
-    parts = [rejected(stage(entity_rows(raw_payloads, c.entity), c, load_time)) for c in REJECT_SOURCES]
+    landed = land_parsed(raw_payloads.filter(F.col("entity").isin(*[c.entity for c in REJECT_SOURCES])),
+                         f"{root}/landed")
+    parts = [rejected(stage(entity_rows(landed, c.entity), c, load_time)) for c in REJECT_SOURCES]
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part)

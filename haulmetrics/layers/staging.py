@@ -73,13 +73,15 @@ def stage(raw: DataFrame, contract: EntityContract, load_time) -> DataFrame:
     ``_raw_update_date_time`` for quarantine and version ordering.
 
     Three projections: each column's part of the record is looked up once; then converted and
-    checked; then the reasons are gathered.
+    checked; then the reasons are gathered. Rows that already carry the parsed ``_payload``
+    (landed rows) are not parsed again.
     """
     keep = [F.col("_etl_batch_id"), F.col("entity"), F.col("raw_data"),
             F.col("_etl_insert_date_time").alias("_raw_insert_date_time"),
             F.col("_etl_update_date_time").alias("_raw_update_date_time")]
     payload = F.col(PAYLOAD)
-    parts = with_payload(raw).select(
+    rows = raw if PAYLOAD in raw.columns else with_payload(raw)
+    parts = rows.select(
         *keep, payload, *[F.variant_get(payload, _path(c.name), "variant").alias(f"_v{i}")
                           for i, c in enumerate(contract.columns)])
     values, flags = [], []
