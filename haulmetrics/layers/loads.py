@@ -46,7 +46,7 @@ def land_raw(raw_payloads: DataFrame, root: str) -> DataFrame:
     rows = with_payload(raw_payloads)
     (rows.filter(F.col(PAYLOAD).isNotNull())
      .select("entity", F.col(PAYLOAD).alias("raw_data"), *AUDIT)
-     .write.mode("overwrite").partitionBy("entity").parquet(f"{root}/raw"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("entity").parquet(f"{root}/raw"))
     (rows.filter(F.col(PAYLOAD).isNull()).select("entity", "raw_data", *AUDIT)
      .write.mode("overwrite").parquet(f"{root}/raw_quarantine"))
     return raw_payloads.groupBy("entity").agg(
@@ -120,8 +120,9 @@ def land_parsed(raw_payloads: DataFrame, path: str) -> DataFrame:
     Later per-entity loads read only their entity's partition, so the raw table is scanned and
     parsed a single time however many entities are loaded from it.
     """
-    with_payload(raw_payloads).write.mode("overwrite").partitionBy("entity").parquet(path)
-    return raw_payloads.sparkSession.read.parquet(path)
+    parsed = with_payload(raw_payloads)
+    parsed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("entity").parquet(path)
+    return raw_payloads.sparkSession.read.schema(parsed.schema).parquet(path)
 
 
 def all_rejects(spark: SparkSession, raw_payloads: DataFrame, root: str,

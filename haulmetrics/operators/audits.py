@@ -17,9 +17,15 @@ def order_rule_flags(orders: DataFrame, regions: DataFrame) -> DataFrame:
     Nulls never break a rule unless the rule is about the null itself.
     """
     known = regions.select(F.col("geo_region_id").alias("_known_region")).distinct()
-    ids = orders.select(F.col("id").alias("_ref_id"))
-    flagged = (orders.join(known, orders["geo_region_id"] == known["_known_region"], "left")
-               .join(ids, F.col("reference_order_id") == F.col("_ref_id"), "left"))
+    # Most orders carry no reference; only the distinct referenced ids take part in the
+    # shuffle against all ids, so rows with a null reference never pile up in one task.
+    referenced = orders.select(F.col("reference_order_id").alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
+    missing = referenced.join(orders.select(F.col("id").alias("_ref")), "_ref", "left_anti") \
+        .select(F.col("_ref").alias("_missing_ref"))
+    has_ref = F.col("reference_order_id").isNotNull()
+    with_ref = orders.filter(has_ref).join(missing, F.col("reference_order_id") == F.col("_missing_ref"), "left")
+    without_ref = orders.filter(~has_ref).withColumn("_missing_ref", F.lit(None).cast("long"))
+    flagged = with_ref.unionByName(without_ref).join(known, F.col("geo_region_id") == known["_known_region"], "left")
     completed = F.col("status") == 4
     rules = {
         "null_region": F.col("geo_region_id").isNull(),
@@ -30,7 +36,7 @@ def order_rule_flags(orders: DataFrame, regions: DataFrame) -> DataFrame:
         "completed_no_fare": completed & F.col("customer_fare_without_previous_due").isNull(),
         "arrival_over_year": (F.col("trip_start_entry_timestamp") - F.col("pickup_time")) >= YEAR_SECONDS,
         "address_over_limit": F.char_length("from_address") > ADDRESS_LIMIT,
-        "rebook_missing": F.col("reference_order_id").isNotNull() & F.col("_ref_id").isNull(),
+        "rebook_missing": F.col("_missing_ref").isNotNull(),
     }
     return flagged.select(*orders.columns, *[F.coalesce(c, F.lit(False)).alias(n) for n, c in rules.items()])
 

@@ -10,14 +10,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..layers.contracts import ACCOUNT_HISTORIES, ADMINISTRATORS, APP_EVENT_COLUMNS, AWARD_RUNS, BANNERS, \
     COMPLETED_SPOT_ORDERS, CONTRACTS, EntityContract
 from ..layers.loads import (ADMIN_VERSION_ORDER, AUDIT, MergedTable, accepted_versions, all_rejects, curate,
-                            flatten_app_events, land_raw, load_clock, metadata_tables, newest_versions,
-                            order_value_sources)
+                            flatten_app_events, land_parsed, land_raw, load_clock, metadata_tables,
+                            newest_versions, order_value_sources)
 from ..layers.staging import REASONS, stage
 from ..session import work_dir
 from ..sources import Tables
@@ -161,34 +161,34 @@ def load_pending_batches(spark: SparkSession, raw_payloads: DataFrame, root: str
                          contracts: list[EntityContract] = INCREMENTAL_CONTRACTS) -> int:
     """Curate every (entity, batch) not yet in the ledger; returns how many batches were loaded.
 
-    Per entity, all pending batches are typed in one job and written by a dynamic partition
-    overwrite keyed on the batch id, then recorded. A run stopped before recording only causes
-    the same batch partitions to be rewritten, never appended twice. ``max_batches`` bounds the
-    batches taken per entity in this call (oldest insert time first).
+    The pending raw rows are found with one anti join against the ledger, parsed once and
+    landed by entity; each entity is then typed from its own partition and written by a dynamic
+    partition overwrite keyed on the batch id, and the batches are recorded last. A run stopped
+    before recording only causes the same batch partitions to be rewritten, never appended
+    twice. ``max_batches`` bounds the batches taken per entity in this call (oldest first).
     """
     ledger = BatchLedger(spark, f"{root}/_batches")
-    done = ledger.finished()
-    loaded = 0
+    entities = [c.entity for c in contracts]
+    pending = (raw_payloads.filter(F.col("entity").isin(*entities))
+               .join(ledger.finished(), ["entity", "_etl_batch_id"], "left_anti"))
+    if max_batches is not None:
+        firsts = pending.groupBy("entity", "_etl_batch_id").agg(F.min("_etl_insert_date_time").alias("_t"))
+        order = Window.partitionBy("entity").orderBy("_t", "_etl_batch_id")
+        chosen = firsts.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= max_batches)
+        pending = pending.join(chosen.select("entity", "_etl_batch_id"), ["entity", "_etl_batch_id"], "left_semi")
+    landed = land_parsed(pending, f"{root}/incoming")
+    batches = landed.select("entity", "_etl_batch_id").distinct()
+    loaded = batches.count()
+    if loaded == 0:
+        return 0
+    stamp = load_clock()
     for contract in contracts:
-        rows = raw_payloads.filter(F.col("entity") == contract.entity)
-        pending = rows.join(done, ["entity", "_etl_batch_id"], "left_anti")
-        if max_batches is not None:
-            firsts = (pending.groupBy("_etl_batch_id").agg(F.min("_etl_insert_date_time").alias("t"))
-                      .orderBy("t", "_etl_batch_id").limit(max_batches))
-            pending = pending.join(firsts.select("_etl_batch_id"), "_etl_batch_id", "left_semi")
-        staged_path = f"{root}/incoming/{contract.table}"
-        stage(pending, contract, load_clock()).write.mode("overwrite").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
-        batches = staged.select("entity", "_etl_batch_id").distinct()
-        n = batches.count()
-        if n == 0:
-            continue
+        staged = stage(landed.filter(F.col("entity") == contract.entity), contract, stamp)
         out = staged.select(*contract.names, "_etl_insert_date_time", "_etl_update_date_time", REASONS,
                             "raw_data", "entity", "_etl_batch_id")
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_etl_batch_id").parquet(f"{root}/loaded/{contract.table}"))
-        ledger.record(batches)
-        loaded += n
+    ledger.record(batches)
     return loaded
 
 
