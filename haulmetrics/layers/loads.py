@@ -95,6 +95,21 @@ def curate(spark: SparkSession, raw_payloads: DataFrame, contract: EntityContrac
     return paths
 
 
+def create_layer_tables(spark: SparkSession, contract: EntityContract, root: str) -> dict[str, str]:
+    """Create or replace the entity's empty raw, staging and curated tables under ``root``.
+
+    The raw table holds the payload as a variant plus the audit columns; staging and curated
+    share the contract's typed schema.
+    """
+    raw_schema = "raw_data variant, _etl_batch_id string, _etl_insert_date_time timestamp_ntz, " \
+                 "_etl_update_date_time timestamp_ntz"
+    paths = {layer: f"{root}/{layer}/{contract.table}" for layer in ("raw", "staging", "curated")}
+    spark.createDataFrame([], raw_schema).write.mode("overwrite").parquet(paths["raw"])
+    for layer in ("staging", "curated"):
+        spark.createDataFrame([], contract.schema_ddl()).write.mode("overwrite").parquet(paths[layer])
+    return paths
+
+
 def order_value_sources(completed_orders: DataFrame) -> DataFrame:
     """Curated completed orders narrowed to the columns lifetime order and value figures read."""
     return completed_orders.select(*ORDER_VALUE_SOURCE_COLUMNS, *AUDIT)

@@ -21,6 +21,7 @@ from ..operators.supply import SUPPLY_COLUMNS
 from ..session import work_dir
 from ..sinks.csv import export_csv
 from ..sinks.history import HistoryTable
+from ..sinks.labels import DEMAND_LABELS, SUPPLY_LABELS, with_display_labels
 from ..sources import Tables
 from ..sources.csv import read_typed_csv
 from .reports import daily_demand_report, daily_supply_report
@@ -63,11 +64,16 @@ class ReportHistory:
          .withColumn("finished_at", F.current_timestamp())
          .write.mode("append").parquet(self.ledger_path))
 
-    def export(self, export_root: str, day: dt.date) -> tuple[str, str]:
-        """Write both whole histories as header CSV to ``<export_root>/<day>/{demand,supply}``."""
+    def export(self, export_root: str, day: dt.date, labelled: bool = False) -> tuple[str, str]:
+        """Write both whole histories as header CSV to ``<export_root>/<day>/{demand,supply}``.
+
+        Headers are the column names; ``labelled`` writes the reader-facing labels instead.
+        """
         folder = f"{export_root.rstrip('/')}/{day.isoformat()}"
-        return (export_csv(self.demand.read(), f"{folder}/demand"),
-                export_csv(self.supply.read(), f"{folder}/supply"))
+        demand, supply = self.demand.read(), self.supply.read()
+        if labelled:
+            demand, supply = with_display_labels(demand, DEMAND_LABELS), with_display_labels(supply, SUPPLY_LABELS)
+        return export_csv(demand, f"{folder}/demand"), export_csv(supply, f"{folder}/supply")
 
     def rows_per_date(self) -> DataFrame:
         demand = self.demand.rows_per_date().select(F.lit("demand").alias("report"), "report_date", "rows")

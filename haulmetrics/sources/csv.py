@@ -31,3 +31,13 @@ def read_typed_csv(spark: SparkSession, path: str, schema_ddl: str, staging_path
     parsed = rows.filter(F.col(CORRUPT).isNull()).select(*names)
     quarantined = rows.filter(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"), "source_file", *names)
     return parsed, quarantined
+
+
+def read_csv(spark: SparkSession, path: str, schema_ddl: str | None = None) -> DataFrame:
+    """Header CSV files as a table: with the declared schema when given, else with inferred types.
+
+    Inference reads the data an extra time to guess types; declare the schema for large inputs.
+    """
+    reader = spark.read.option("header", True)
+    reader = reader.schema(schema_ddl) if schema_ddl else reader.option("inferSchema", True)
+    return reader.csv(path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from haulmetrics.plans import daily_run as D
 from haulmetrics.plans import reports as R
+from haulmetrics.sources.csv import read_csv
 
 from conftest import canonical, sf_dir
 
@@ -93,3 +94,12 @@ def test_csv_round_trip_and_quarantine(spark, scratch):
                                            os.path.join(scratch, "parsed-bad"))
     assert parsed.count() == 1
     assert sorted(r.line for r in quarantined.collect()) == sorted([short, wrong])
+
+
+def test_labelled_export_uses_display_names(spark, scratch):
+    history = D.backfill(spark, BASE, "2024-03-15", "2024-03-15", os.path.join(scratch, "h"))
+    demand_path, supply_path = history.export(os.path.join(scratch, "export"), dt.date(2024, 3, 15), labelled=True)
+    header = spark.read.option("header", True).csv(demand_path).columns
+    assert header[:6] == ["GeoRegion", "City", "Report Date", "Completed", "Cancelled", "Platform Cancellations"]
+    inferred = read_csv(spark, supply_path)
+    assert dict(inferred.dtypes)["Avg Login Hrs"] == "double"

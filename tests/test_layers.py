@@ -186,3 +186,11 @@ def test_rejects_cover_every_refused_row(spark, scratch):
                 want.append((contract.entity, batch, text, tuple(reasons)))
     got = [tuple(r) for r in rejects.filter(F.col("entity") != "oms_agg.completed_spot_orders").collect()]
     assert canonical(got) == canonical(want)
+
+
+def test_empty_layer_tables_have_contract_schemas(spark, scratch):
+    paths = loads.create_layer_tables(spark, ADMINISTRATORS, os.path.join(scratch, "t"))
+    assert spark.read.parquet(paths["raw"]).columns[0] == "raw_data"
+    curated = spark.read.parquet(paths["curated"])
+    assert curated.columns == ADMINISTRATORS.names + loads.AUDIT
+    assert dict(curated.dtypes)["id"] == "decimal(38,0)" and curated.count() == 0
