@@ -66,3 +66,26 @@ class VersionedTable:
         (self.spark.createDataFrame([(nxt,)], "version int").withColumn("committed_at", F.current_timestamp())
          .write.mode("append").parquet(self.log_path))
         return self.spark.read.parquet(target)
+
+
+class ChangelogTable:
+    """A keyed result kept as an append-only log of updates, one folder per micro-batch.
+
+    Writing costs only the rows a micro-batch changed, however large the result grows; a
+    replayed micro-batch replaces its own folder, so replays never duplicate. Reading reduces
+    the log to the newest row per key (greatest ``_epoch``) with one partial aggregation.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys, order_columns: list[str] | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = [keys] if isinstance(keys, str) else list(keys)
+        self.order_columns = order_columns or ["_epoch"]
+
+    def write_batch(self, rows: DataFrame, epoch_id: int) -> None:
+        rows.withColumn("_epoch", F.lit(epoch_id).cast("long")) \
+            .write.mode("overwrite").parquet(f"{self.root}/batch={epoch_id}")
+
+    def read(self) -> DataFrame:
+        log = self.spark.read.parquet(self.root).drop("batch")
+        return newest_versions(log, self.keys, self.order_columns)
