@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import ReportConfig
-from ..functions import round2, time_of_day
+from ..functions import time_of_day
 from .context import ReportContext
 
 
@@ -97,7 +97,3 @@ def idle_tier(h, tiers=(8, 6, 4)):
     for t in sorted(tiers):
         expr = F.when(h > t, F.lit(f"{t}h")).otherwise(expr)
     return expr
-
-
-def login_hours_rounded(h):
-    return round2(h)

@@ -17,9 +17,10 @@ from ..layers.contracts import ACCOUNT_HISTORIES, ADMINISTRATORS, APP_EVENT_COLU
     COMPLETED_SPOT_ORDERS, CONTRACTS, EntityContract
 from ..layers.loads import (ADMIN_VERSION_ORDER, AUDIT, MergedTable, accepted_versions, all_rejects, curate,
                             flatten_app_events, land_parsed, land_raw, load_clock, metadata_tables,
-                            newest_versions, order_value_sources)
+                            order_value_sources)
 from ..layers.staging import REASONS, stage
 from ..session import work_dir
+from ..sinks.versioned import newest_versions
 from ..sources import Tables
 
 

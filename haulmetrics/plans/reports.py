@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReportConfig
-from ..functions import epoch_to_date, round2
+from ..functions import round2, sum_terms_or_zero
 from ..operators.context import ReportContext, as_date
 from ..operators.demand import DEMAND_COLUMNS, demand_raw, finish_demand
 from ..operators.drivers import (day_logins, driver_order_counts, idle_tier, in_shift, latest_region_shifts,
@@ -71,11 +71,11 @@ def order_gross_fares(spark: SparkSession, base: str, report_date=None, cfg: Rep
     done = completed_orders(ctx).select(F.col("id").alias("order_id"), "geo_region_id",
                                         F.col("customer_fare_without_previous_due").alias("fare"))
     fares = current_final_fares(ctx.tables.order_fares)
-    terms = F.col("fare") + F.col("premium_discount") + F.col("return_discount") + F.col("referral_discount") \
-        + F.col("coupon_discount")
+    gross = sum_terms_or_zero(F.col("fare"), F.col("premium_discount"), F.col("return_discount"),
+                              F.col("referral_discount"), F.col("coupon_discount"))
     return (done.join(fares, "order_id", "inner")
             .select("order_id", F.col("id").alias("fare_id"), "geo_region_id", "fare",
-                    F.coalesce(terms, F.lit(0)).cast("decimal(23,2)").alias("gross_fare")))
+                    gross.cast("decimal(23,2)").alias("gross_fare")))
 
 
 def cancellations_by_reason(spark: SparkSession, base: str, report_date=None,
@@ -199,7 +199,3 @@ def driver_daily_activity(spark: SparkSession, base: str, report_date=None, cfg:
     return flagged.select(
         "geo_region_id", "driver_id", F.coalesce("n", F.lit(0)).cast("long").alias("completed_orders"),
         F.coalesce(round2(F.col("h")), F.lit(0.0)).alias("login_hours"), "is_eligible", "is_idle")
-
-
-def pickup_date(zone: str = "UTC"):
-    return epoch_to_date(F.col("pickup_time"), zone)
