@@ -61,16 +61,34 @@ def violating_rows(flagged: DataFrame) -> DataFrame:
     return flagged.select(F.explode(names).alias("rule"), *[c for c in flagged.columns if c not in RULES])
 
 
-def orphan_counts(reference: str, child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
-    """``reference, child_rows, orphan_rows, orphan_keys`` for one child column and its parent key."""
-    rows = child.select(F.col(column).alias("_k")).filter(F.col("_k").isNotNull())
-    keys = parent_keys.select(F.col(parent_keys.columns[0]).alias("_k")).distinct()
-    marked = rows.join(keys.withColumn("_hit", F.lit(True)), "_k", "left")
-    return marked.agg(
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count_if(F.col("_hit").isNull()).alias("orphan_rows"),
-        F.count_distinct(F.when(F.col("_hit").isNull(), F.col("_k"))).alias("orphan_keys"),
-    ).select(F.lit(reference).alias("reference"), "child_rows", "orphan_rows", "orphan_keys")
+def orphan_references(children: list[tuple[str, DataFrame, list[tuple[str, str]]]],
+                      parents: list[tuple[DataFrame, str, list[str]]]) -> DataFrame:
+    """``reference, child_rows, orphan_rows, orphan_keys`` for many references in one join.
+
+    ``children`` lists (table name, table, [(column, reference name)]); every child table is
+    scanned once and its set keys are counted per distinct (reference, key) before the shuffle,
+    so a key used by millions of rows travels as one row. ``parents`` lists (table, key column,
+    [reference names it serves]); their distinct keys are tagged with each reference. One join
+    on (reference, key) then marks the keys that point at nothing.
+    """
+    child_keys = None
+    for _, table, columns in children:
+        tagged = table.select(F.explode(F.array(*[
+            F.struct(F.lit(ref).alias("reference"), F.col(col).alias("_k")) for col, ref in columns])).alias("c"))
+        part = tagged.select("c.reference", "c._k").filter(F.col("_k").isNotNull())
+        child_keys = part if child_keys is None else child_keys.unionByName(part)
+    counted = child_keys.groupBy("reference", "_k").agg(F.count(F.lit(1)).alias("_n"))
+    parent_keys = None
+    for table, key, refs in parents:
+        tagged = table.select(F.col(key).alias("_k")).distinct().select(
+            F.explode(F.array(*[F.lit(r) for r in refs])).alias("reference"), "_k")
+        parent_keys = tagged if parent_keys is None else parent_keys.unionByName(tagged)
+    marked = counted.join(parent_keys.withColumn("_hit", F.lit(True)), ["reference", "_k"], "left")
+    orphan = F.col("_hit").isNull()
+    return marked.groupBy("reference").agg(
+        F.sum("_n").alias("child_rows"),
+        F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_keys"))
 
 
 def completions_issues(completions: DataFrame, orders: DataFrame, zone: str = "UTC") -> DataFrame:
