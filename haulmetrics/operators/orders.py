@@ -1,4 +1,4 @@
-"""Order-side relations of a report date: day orders, completions, customer flags, fares and locations."""
+"""Order-side relations of the covered report dates: day orders, completions, customer flags, fares, locations."""
 
 from __future__ import annotations
 
