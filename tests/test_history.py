@@ -103,3 +103,13 @@ def test_labelled_export_uses_display_names(spark, scratch):
     assert header[:6] == ["GeoRegion", "City", "Report Date", "Completed", "Cancelled", "Platform Cancellations"]
     inferred = read_csv(spark, supply_path)
     assert dict(inferred.dtypes)["Avg Login Hrs"] == "double"
+
+
+def test_command_line_daily_run_and_backfill(spark, scratch):
+    from haulmetrics.__main__ import main
+    out = main(["daily-run", "--base", BASE, "--date", "2024-03-15", "--history", os.path.join(scratch, "h"),
+                "--exports", os.path.join(scratch, "x")])
+    assert out == {"demand": R.daily_demand_report(spark, BASE).count(),
+                   "supply": R.daily_supply_report(spark, BASE).count()}
+    assert main(["backfill", "--base", BASE, "--first", "2024-03-01", "--last", "2024-03-03",
+                 "--history", os.path.join(scratch, "b")]) == {"dates": 3}
