@@ -306,7 +306,7 @@ msisdn varchar(255)
 
 # Curated driver app events: device and session columns, then one column per attribute key
 # (``a_`` + key, text) and per measure key (``m_`` + key) of the event's JSON fields.
-APP_EVENT_COLUMNS = contract("redshift_awsma.driver_app_events", "driver_app_events", """
+APP_EVENT_COLUMNS = contract("app_telemetry.driver_app_events", "driver_app_events", """
 event_type string !
 event_timestamp timestamp_ntz !
 arrival_timestamp timestamp_ntz !
