@@ -50,7 +50,7 @@ def new_drivers(ctx: ReportContext) -> DataFrame:
 def login_tiers(ctx: ReportContext, completed: DataFrame | None = None) -> DataFrame:
     """Per login city: valid logins, their mean hours (exact sum and count), hour tiers and idle tiers.
 
-    Login tiers use ``h >= t``; idle tiers use ``h > t``, as the production report does.
+    Login tiers count ``h >= t``; idle tiers count ``h > t``.
     """
     completed = completed if completed is not None else completed_orders(ctx)
     rows = with_driver_flags(valid_logins(ctx), ctx, completed)

@@ -2,8 +2,8 @@
 
 A daily run replaces exactly one date: ``INSERT OVERWRITE ... PARTITION (report_date = D)``
 rewrites that partition and leaves every other date untouched, and an empty report leaves the
-date empty. A range is replaced in one job by a dynamic partition overwrite. ``append`` keeps
-the production report's plain-append behaviour for callers that want it.
+date empty. A range is replaced in one job by a dynamic partition overwrite. ``append`` adds rows
+as they come, for callers that keep every run (a date run twice then holds two copies).
 """
 
 from __future__ import annotations
