@@ -113,3 +113,30 @@ def test_command_line_daily_run_and_backfill(spark, scratch):
                    "supply": R.daily_supply_report(spark, BASE).count()}
     assert main(["backfill", "--base", BASE, "--first", "2024-03-01", "--last", "2024-03-03",
                  "--history", os.path.join(scratch, "b")]) == {"dates": 3}
+
+
+def test_report_invariants_over_a_quarter(spark, scratch):
+    history = D.backfill(spark, BASE, "2024-01-01", "2024-03-31", os.path.join(scratch, "q"))
+    demand = history.demand.read()
+    broken = demand.filter(
+        (F.col("fos_customer_orders") + F.col("organic_customer_orders") != F.col("completed"))
+        | (F.col("by_old_customer") + F.col("by_new_customer") < F.col("completed"))
+        | (F.col("delayed_0_15_mins") + F.col("delayed_15_30_mins") + F.col("delayed_30_60_mins")
+           + F.col("delayed_by_1_hour") > F.col("completed"))
+        | (F.col("cc_orders") + F.col("app_orders") > F.col("completed"))
+        | (F.col("platform_cancellations") > F.col("cancelled"))
+        | (F.col("unique_customers") > F.col("completed"))
+        | (F.col("cancellation_percentage") < 0) | (F.col("cancellation_percentage") > 100))
+    assert broken.count() == 0
+    supply = history.supply.read()
+    broken = supply.filter(
+        (F.col("with_1_order") + F.col("with_2_orders") + F.col("with_3_and_more_orders")
+         > F.col("unique_drivers_on_orders"))
+        | (F.col("logged_in_4hours") < F.col("logged_in_6hours"))
+        | (F.col("logged_in_6hours") < F.col("logged_in_8hours"))
+        | (F.col("logged_in_drivers") < F.col("logged_in_4hours"))
+        | (F.col("loggedin4hrs_zero_orders") < F.col("loggedin6hrs_zero_orders"))
+        | (F.col("loggedin6hrs_zero_orders") < F.col("loggedin8hrs_zero_orders"))
+        | (F.col("loggedin4hrs_zero_orders") > F.col("logged_in_4hours")))
+    assert broken.count() == 0
+    assert demand.select("report_date").distinct().count() == 91
