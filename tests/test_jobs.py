@@ -165,3 +165,14 @@ def test_results_do_not_depend_on_partition_count(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert three == seventeen
+
+
+def test_history_scans_get_runtime_filters_at_scale(spark):
+    key = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "1")
+        plan = R.demand_revenue_and_trip(spark, BASE)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert "might_contain" in plan
