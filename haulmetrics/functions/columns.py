@@ -83,3 +83,48 @@ def sum_terms_or_zero(*terms: Column) -> Column:
     for term in terms[1:]:
         total = total + term
     return F.coalesce(total, F.lit(0))
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def ntz_micros(col: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp, read as UTC wall-clock time.
+
+    Built from the date, hour, minute and second fields, which zone-less timestamps carry as
+    they are, so no session time zone (or its daylight-saving gaps) enters the arithmetic.
+    """
+    col = F.col(col) if isinstance(col, str) else col
+    seconds = F.extract(F.lit("SECOND"), col)
+    return (F.unix_date(F.to_date(col)).cast("long") * MICROS_PER_DAY
+            + F.hour(col).cast("long") * 3_600_000_000 + F.minute(col).cast("long") * 60_000_000
+            + (seconds * 1_000_000).cast("long"))
+
+
+def ntz_from_micros(micros: Column) -> Column:
+    """The zone-less timestamp ``micros`` after 1970-01-01 00:00 (inverse of :func:`ntz_micros`)."""
+    day = F.date_from_unix_date(F.floor(micros / MICROS_PER_DAY).cast("int"))
+    of_day = micros - F.floor(micros / MICROS_PER_DAY).cast("long") * MICROS_PER_DAY
+    secs = (of_day % 60_000_000).cast("decimal(16,6)") / 1_000_000
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
+                                (of_day / 3_600_000_000).cast("int"), ((of_day / 60_000_000) % 60).cast("int"), secs)
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in whole microseconds for zone-less timestamps (negative when end comes first)."""
+    return ntz_micros(end) - ntz_micros(start)
+
+
+def ntz_as_instant(col: Column | str) -> Column:
+    """A zone-less timestamp read as a UTC instant, whatever the session time zone.
+
+    Streaming watermarks and windows need instants; going through epoch microseconds keeps the
+    conversion free of the session zone and its daylight-saving gaps.
+    """
+    return F.timestamp_micros(ntz_micros(col))
+
+
+def instant_as_ntz(col: Column | str) -> Column:
+    """The UTC wall-clock time of an instant, as a zone-less timestamp."""
+    col = F.col(col) if isinstance(col, str) else col
+    return ntz_from_micros(F.unix_micros(col))

@@ -181,7 +181,7 @@ def flatten_app_events(events: DataFrame, contract: EntityContract, load_time) -
         if spec.required:
             checks.append(F.when(value.isNull(), F.lit(f"required:{spec.name}")))
         values.append(value.alias(spec.name))
-    stamp = F.lit(load_time).cast("timestamp_ntz")
+    stamp = F.lit(load_time.isoformat(sep=" ")).cast("timestamp_ntz")
     reasons = F.array_sort(F.array_distinct(F.array_compact(F.array(*checks))))
     return rows.select(*values, F.lit(None).cast("string").alias("_etl_batch_id"),
                        stamp.alias("_etl_insert_date_time"), stamp.alias("_etl_update_date_time"),

@@ -22,8 +22,9 @@ from .contracts import ColumnSpec, EntityContract
 
 PAYLOAD = "_payload"
 REASONS = "reasons"
-TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
-DATE_TEXT = "yyyy-MM-dd"
+# Accepted text forms: 'yyyy-MM-dd HH:mm:ss' with up to six fraction digits, and 'yyyy-MM-dd'.
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 _WKT_POINT = r"^\s*POINT\s*\(\s*(-?[0-9]+(?:\.[0-9]+)?)\s+(-?[0-9]+(?:\.[0-9]+)?)\s*\)\s*$"
 
 
@@ -45,9 +46,11 @@ def _kind(v: Column) -> Column:
 def typed_value(spec: ColumnSpec, v: Column) -> Column:
     """The value ``v`` (the column's part of the record) converted to its type, null when it does not convert."""
     if spec.type == "timestamp_ntz":
-        return F.try_to_timestamp(F.try_variant_get(v, "$", "string"), F.lit(TIMESTAMP_TEXT)).cast("timestamp_ntz")
+        text = F.try_variant_get(v, "$", "string")
+        return F.when(text.rlike(TIMESTAMP_TEXT), F.try_variant_get(v, "$", "timestamp_ntz"))
     if spec.type == "date":
-        return F.try_to_date(F.try_variant_get(v, "$", "string"), DATE_TEXT)
+        text = F.try_variant_get(v, "$", "string")
+        return F.when(text.rlike(DATE_TEXT), F.try_variant_get(v, "$", "date"))
     if spec.type == "boolean":
         return F.when(_kind(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
     if spec.type.startswith("decimal") or spec.type == "bigint":
@@ -104,7 +107,7 @@ def stage(raw: DataFrame, contract: EntityContract, load_time) -> DataFrame:
             checks.append(F.when(F.char_length(spec.name) > spec.max_length, F.lit(f"length:{spec.name}")))
     found = F.array_sort(F.array_distinct(F.array_compact(F.array(*checks))))
     reasons = F.when(payload.isNull(), F.array(F.lit("malformed"))).otherwise(found)
-    stamp = F.lit(load_time).cast("timestamp_ntz")
+    stamp = F.lit(load_time.isoformat(sep=" ")).cast("timestamp_ntz")
     return typed_rows.select(
         *contract.names,
         F.col("_etl_batch_id"), stamp.alias("_etl_insert_date_time"), stamp.alias("_etl_update_date_time"),

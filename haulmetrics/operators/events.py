@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import EVENTS, EventConfig
+from ..functions import micros_between
 
 EVENT_COLUMNS = [
     "event_type", "event_timestamp", "arrival_timestamp", "event_version", "application_version_name",
@@ -37,8 +38,8 @@ def utc_date(ts: str) -> Column:
 
 
 def delay_micros(start: str, end: str) -> Column:
-    """``end - start`` in whole microseconds (negative when ``end`` comes first)."""
-    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end))
+    """``end - start`` in whole microseconds (negative when ``end`` comes first), zone-free."""
+    return micros_between(start, end)
 
 
 def floor_seconds(micros: Column) -> Column:

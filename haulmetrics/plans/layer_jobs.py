@@ -126,7 +126,7 @@ def account_field_history_asof(spark: SparkSession, base: str, asof="2024-03-01
     changes = newest_versions(accepted_versions(load, spark).select("id", "account_salesforce_id", "field",
                                                                      "new_value", "created_date", "updated_at"),
                               "id", ["updated_at"])
-    upto = changes.filter(F.col("created_date") <= F.lit(asof).cast("timestamp_ntz"))
+    upto = changes.filter(F.col("created_date") <= F.lit(asof.isoformat(sep=" ")).cast("timestamp_ntz"))
     latest = F.max_by(F.struct(F.col("new_value").alias("value"), F.col("created_date").alias("changed_at")),
                       F.struct("created_date", "id"))
     return (upto.groupBy("account_salesforce_id", "field")

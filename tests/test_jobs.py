@@ -176,3 +176,25 @@ def test_history_scans_get_runtime_filters_at_scale(spark):
     finally:
         spark.conf.set(key, before)
     assert "might_contain" in plan
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, scratch):
+    from haulmetrics.plans import layer_jobs as L
+
+    def run(tag):
+        demand = canonical(R.daily_demand_report(spark, BASE).collect())
+        admins = canonical(L.curate_administrators(spark, BASE, root=os.path.join(scratch, tag))
+                           .drop("_etl_insert_date_time", "_etl_update_date_time").collect())
+        minutes = canonical(S.app_events_per_minute_stream(spark, BASE, root=os.path.join(scratch, tag + "m")).collect())
+        late = canonical(E.late_event_audit(spark, BASE).collect())
+        sessions = canonical(E.app_sessions(spark, BASE).collect())
+        return demand, admins, minutes, late, sessions
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    utc = run("utc")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        shifted = run("ny")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == shifted
