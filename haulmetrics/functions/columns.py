@@ -28,14 +28,16 @@ def in_day(col: Column, lo: int, hi: int) -> Column:
 
 
 def epoch_to_date(col: Column | str, zone: str = "UTC") -> Column:
-    """Calendar day of an epoch-seconds column.
+    """Calendar day in ``zone`` of an epoch-seconds column, independent of the session time zone.
 
-    In UTC this is plain integer arithmetic, independent of the session time zone.
+    In UTC this is plain integer arithmetic; elsewhere the UTC wall-clock time is converted to
+    the zone's wall-clock time with both zones named explicitly.
     """
     col = F.col(col) if isinstance(col, str) else col
     if zone == "UTC":
         return F.date_from_unix_date(F.floor(col / SECONDS_PER_DAY).cast("int"))
-    return F.to_date(F.from_utc_timestamp(F.timestamp_seconds(col), zone))
+    utc_wall = ntz_from_micros(col.cast("long") * 1_000_000)
+    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall))
 
 
 def time_of_day(hour: Column | str, minute: Column | str) -> Column:

@@ -189,3 +189,13 @@ def test_empty_inputs_give_empty_reports_with_schemas(spark, folder):
     assert demand.count() == 0 and supply.count() == 0
     assert len(demand.columns) == 26 and len(supply.columns) == 16
     assert dict(demand.dtypes)["completed"] == "bigint" and dict(demand.dtypes)["net_revenue"] == "double"
+
+
+def test_epoch_dates_in_other_zones(spark):
+    from pyspark.sql import functions as F
+
+    from haulmetrics.functions import epoch_to_date
+    lo = day_bounds(dt.date(2021, 9, 17), "Asia/Kolkata")[0]
+    df = spark.createDataFrame([(lo - 1,), (lo,)], "t long")
+    got = [r.d for r in df.select(epoch_to_date(F.col("t"), "Asia/Kolkata").alias("d")).collect()]
+    assert got == [dt.date(2021, 9, 16), dt.date(2021, 9, 17)]
