@@ -1,4 +1,4 @@
-"""Column-level helpers: dates and day bounds, rounding, ratios, dimension joins and JSON fields."""
+"""Column-level helpers: day bounds, epoch dates, zone-free timestamp arithmetic, rounding, ratios, dimension joins."""
 
 from .columns import (count_when, day_bounds, epoch_to_date, in_day, instant_as_ntz, mean_of, micros_between,
                       ntz_as_instant, ntz_from_micros, ntz_micros, percentage, ratio, round2, sum_terms_or_zero,

@@ -1,6 +1,6 @@
 """The daily run and the history backfill: build reports, replace dates in history, export CSV.
 
-``daily_report_run`` is the production entry point for one date. ``backfill`` fills a date
+``run_day`` (job ``daily_report_run``) is the entry point for one date. ``backfill`` fills a date
 range in chunks of consecutive days, each chunk one Spark job per report, and records finished
 dates in a ledger so that a stopped run resumes at the first unfinished date. Re-running a
 date replaces it whole, so repeating any step never duplicates rows.
