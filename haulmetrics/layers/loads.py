@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .contracts import (ACCOUNT_HISTORIES, ADMINISTRATORS, AWARD_RUNS, BANNERS, COMPLETED_SPOT_ORDERS, CONTRACTS,
                         ORDER_VALUE_SOURCE_COLUMNS, PUBLIC_METADATA, VP_METADATA, EntityContract)
-from ..sinks.versioned import VersionedTable
+from ..sinks.versioned import BucketedVersionedTable
 from .staging import PAYLOAD, REASONS, accepted, rejected, stage, with_payload
 
 AUDIT = ["_etl_batch_id", "_etl_insert_date_time", "_etl_update_date_time"]
@@ -190,11 +190,15 @@ def flatten_app_events(events: DataFrame, contract: EntityContract, load_time) -
 
 # ---------------------------------------------------------------- newest version per key
 
-class MergedTable(VersionedTable):
-    """A curated table holding only the newest version of each key, updated by merges."""
+class MergedTable(BucketedVersionedTable):
+    """A curated table holding only the newest version of each key, updated by merges.
 
-    def __init__(self, spark: SparkSession, root: str, key: str, order_columns: list[str]):
-        super().__init__(spark, root, key, order_columns)
+    The table is split into hash buckets of the key, so a merge rewrites only the buckets its
+    incoming keys fall in.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, order_columns: list[str], buckets: int = 64):
+        super().__init__(spark, root, key, order_columns, buckets)
 
     def merge(self, incoming: DataFrame) -> DataFrame:
         return self.upsert(incoming)

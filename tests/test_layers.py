@@ -194,3 +194,19 @@ def test_empty_layer_tables_have_contract_schemas(spark, scratch):
     curated = spark.read.parquet(paths["curated"])
     assert curated.columns == ADMINISTRATORS.names + loads.AUDIT
     assert dict(curated.dtypes)["id"] == "decimal(38,0)" and curated.count() == 0
+
+
+def test_merge_rewrites_only_touched_buckets(spark, scratch):
+    docs = [json.dumps(dict(BASE_ADMIN, id=i, updated_at="2024-01-01 00:00:00")) for i in range(40)]
+    staged = stage(_records(spark, docs), ADMINISTRATORS, CLOCK).filter(F.size("reasons") == 0)
+    rows = staged.select(*ADMINISTRATORS.names, *loads.AUDIT, "_raw_update_date_time")
+    root = os.path.join(scratch, "m")
+    table = loads.MergedTable(spark, root, "id", loads.ADMIN_VERSION_ORDER, buckets=8)
+    table.merge(rows)
+    newer = stage(_records(spark, [json.dumps(dict(BASE_ADMIN, id=3, first_name="x",
+                                                   updated_at="2024-02-01 00:00:00"))]),
+                  ADMINISTRATORS, CLOCK).select(*ADMINISTRATORS.names, *loads.AUDIT, "_raw_update_date_time")
+    merged = table.merge(newer)
+    assert len([d for d in os.listdir(os.path.join(root, "v=1")) if d.startswith("bucket=")]) == 1
+    assert merged.count() == 40
+    assert merged.filter("id = 3").first().first_name == "x"
