@@ -1,10 +1,10 @@
-"""A keyed table updated by upserts: each version keeps the newest row of every key.
+"""Keyed tables kept at the newest row of every key, without a table format that has MERGE.
 
-Every upsert reduces the current version plus the incoming rows to one row per key (the row
-with the greatest ordering columns, nulls lowest) and writes the next numbered version. A
-version becomes current only when it is appended to the commit log, so an upsert stopped part
-way leaves readers on the previous version, and re-applying the same rows is harmless: the
-reduction is order-free and idempotent. Earlier versions stay in place for audit.
+``newest_versions`` reduces rows to one per key (the row with the greatest ordering columns,
+nulls lowest); the reduction is order-free and idempotent, so applying the same rows twice or
+in another order gives the same table. ``BucketedVersionedTable`` stores the result in hash
+buckets with a commit log; ``ChangelogTable`` appends updates per micro-batch and reduces on
+read.
 """
 
 from __future__ import annotations
@@ -34,40 +34,6 @@ def newest_versions(rows: DataFrame, keys, order_columns: list[str]) -> DataFram
     return best.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-class VersionedTable:
-    """Keyed Parquet table with numbered versions under ``root`` and a commit log."""
-
-    def __init__(self, spark: SparkSession, root: str, keys, order_columns: list[str]):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = [keys] if isinstance(keys, str) else list(keys)
-        self.order_columns = order_columns
-        self.log_path = f"{self.root}/_commits"
-
-    def current_version(self) -> int | None:
-        try:
-            log = self.spark.read.schema("version int, committed_at timestamp").parquet(self.log_path)
-        except AnalysisException:
-            return None
-        return log.agg(F.max("version")).first()[0]
-
-    def read(self) -> DataFrame | None:
-        version = self.current_version()
-        return None if version is None else self.spark.read.parquet(f"{self.root}/v={version}")
-
-    def upsert(self, incoming: DataFrame) -> DataFrame:
-        """Afterwards each key holds its newest row over everything upserted so far."""
-        version = self.current_version()
-        current = None if version is None else self.spark.read.parquet(f"{self.root}/v={version}")
-        rows = incoming if current is None else current.unionByName(incoming)
-        nxt = 0 if version is None else version + 1
-        target = f"{self.root}/v={nxt}"
-        newest_versions(rows, self.keys, self.order_columns).write.mode("overwrite").parquet(target)
-        (self.spark.createDataFrame([(nxt,)], "version int").withColumn("committed_at", F.current_timestamp())
-         .write.mode("append").parquet(self.log_path))
-        return self.spark.read.parquet(target)
-
-
 class ChangelogTable:
     """A keyed result kept as an append-only log of updates, one folder per micro-batch.
 
