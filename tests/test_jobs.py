@@ -173,9 +173,11 @@ def test_history_scans_get_runtime_filters_at_scale(spark):
     try:
         spark.conf.set(key, "1")
         plan = R.demand_revenue_and_trip(spark, BASE)._jdf.queryExecution().optimizedPlan().toString()
+        history = R.demand_customer_counts(spark, BASE)._jdf.queryExecution().optimizedPlan().toString()
     finally:
         spark.conf.set(key, before)
     assert "might_contain" in plan
+    assert "might_contain(scalar-subquery" in history and "xxhash64(customer_id" in history
 
 
 def test_results_do_not_depend_on_session_time_zone(spark, scratch):
