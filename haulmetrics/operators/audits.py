@@ -57,7 +57,7 @@ def rule_counts(flagged: DataFrame) -> DataFrame:
 
 def violating_rows(flagged: DataFrame) -> DataFrame:
     """Each order breaking a rule, once per rule it breaks, with the rule's name."""
-    names = F.filter(F.array(*[F.when(F.col(r), F.lit(r)) for r in RULES]), lambda x: x.isNotNull())
+    names = F.array_compact(F.array(*[F.when(F.col(r), F.lit(r)) for r in RULES]))
     return flagged.select(F.explode(names).alias("rule"), *[c for c in flagged.columns if c not in RULES])
 
 
@@ -106,7 +106,7 @@ def completions_issues(completions: DataFrame, orders: DataFrame, zone: str = "U
         F.when(F.col("_exists").isNull(), F.lit("no_order")),
         F.when(F.col("_exists") & (F.col("status") != 4), F.lit("not_completed")),
         F.when(F.col("_mismatch") > 0, F.lit("date_mismatch")))
-    found = per_id.select("order_id", F.explode(F.filter(issue, lambda x: x.isNotNull())).alias("issue"), "listings")
+    found = per_id.select("order_id", F.explode(F.array_compact(issue)).alias("issue"), "listings")
     unlisted = (orders.filter((F.col("status") == 4) & F.col("trip_ended_time").isNotNull())
                 .select(F.col("id").alias("order_id"))
                 .join(completions.select("order_id"), "order_id", "left_anti")

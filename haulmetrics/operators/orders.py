@@ -35,10 +35,9 @@ def dated_orders(orders: DataFrame, cfg: ReportConfig, lo: int, hi: int) -> Data
     An order picked up on one day and ended on the next is a row of each day.
     """
     pickup, ended = F.col("pickup_time"), F.col("trip_ended_time")
-    dates = F.array_distinct(F.filter(
+    dates = F.array_distinct(F.array_compact(
         F.array(F.when(in_day(pickup, lo, hi), epoch_to_date(pickup, cfg.zone)),
-                F.when(in_day(ended, lo, hi), epoch_to_date(ended, cfg.zone))),
-        lambda d: d.isNotNull()))
+                F.when(in_day(ended, lo, hi), epoch_to_date(ended, cfg.zone)))))
     return day_orders(orders, cfg, lo, hi).withColumn("report_date", F.explode(dates))
 
 
