@@ -59,14 +59,28 @@ class HistoryTable:
         finally:
             self.spark.catalog.dropTempView(view)
 
+    def existing_dates(self, first: dt.date, last: dt.date) -> set[dt.date]:
+        """Dates of ``first .. last`` that hold a partition (catalog metadata, no data scan)."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        dates = {dt.date.fromisoformat(r[0].split("=", 1)[1]) for r in rows}
+        return {d for d in dates if first <= d <= last}
+
     def replace_range(self, report: DataFrame, first: dt.date, last: dt.date) -> None:
         """Replace every date in ``first .. last`` with the rows of ``report`` for it.
 
-        One dynamic partition overwrite writes all dates that have rows; dates of the range with
-        an empty report are then emptied one by one, so no stale rows survive.
+        The report is written once to a work folder, which fixes its content and cuts its
+        lineage; one dynamic partition overwrite then replaces every date that has rows, and
+        dates of the range that held rows before but have none now are emptied one by one.
         """
-        in_range = report.filter(F.col("report_date").between(F.lit(first), F.lit(last)))
-        view = self._view(in_range)
+        from ..session import work_dir
+
+        staged_path = f"{work_dir(self.spark, 'history-range')}/report"
+        report.filter(F.col("report_date").between(F.lit(first), F.lit(last))) \
+            .select(*self.value_columns, "report_date").write.mode("overwrite").parquet(staged_path)
+        staged = self.spark.read.parquet(staged_path)
+        present = {r[0] for r in staged.select("report_date").distinct().collect()}
+        stale = self.existing_dates(first, last) - present
+        view = self._view(staged)
         cols = ", ".join(f"`{c}`" for c in self.value_columns + ["report_date"])
         previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -75,14 +89,9 @@ class HistoryTable:
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
             self.spark.catalog.dropTempView(view)
+        for day in sorted(stale):
+            self.replace_day(staged.limit(0), day)
         self.recover_partitions()
-        present = {r[0] for r in self.read().filter(F.col("report_date").between(F.lit(first), F.lit(last)))
-                   .select("report_date").distinct().collect()}
-        day = first
-        while day <= last:
-            if day not in present:
-                self.replace_day(report.limit(0), day)
-            day += dt.timedelta(days=1)
 
     def append(self, report: DataFrame) -> None:
         """Append rows as they are; running a date twice doubles its rows."""

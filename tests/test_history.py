@@ -140,3 +140,16 @@ def test_report_invariants_over_a_quarter(spark, scratch):
         | (F.col("loggedin4hrs_zero_orders") > F.col("logged_in_4hours")))
     assert broken.count() == 0
     assert demand.select("report_date").distinct().count() == 91
+
+
+def test_replace_range_clears_dates_that_became_empty(spark, scratch):
+    history = D.ReportHistory(spark, os.path.join(scratch, "h"))
+    first, last = dt.date(2024, 3, 10), dt.date(2024, 3, 12)
+    ctx = R.context(spark, BASE, first, last=last)
+    report = R.daily_demand_report(spark, BASE, ctx=ctx)
+    history.demand.replace_range(report, first, last)
+    gone = dt.date(2024, 3, 11)
+    history.demand.replace_range(report.filter(F.col("report_date") != gone), first, last)
+    dates = {r[0] for r in history.demand.read().select("report_date").distinct().collect()}
+    assert dates == {first, last}
+    assert history.demand.read().count() == report.filter(F.col("report_date") != gone).count()
