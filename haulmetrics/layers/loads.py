@@ -41,7 +41,7 @@ def land_raw(raw_payloads: DataFrame, root: str) -> DataFrame:
 
     One folder per entity under ``<root>/raw`` holds ``raw_data`` as a variant plus the three
     audit columns; repeated rows are landed each time. Returns per entity the landed and
-    quarantined row counts and the number of distinct batches.
+    quarantined row counts and the number of distinct batches, counted from what was written.
     """
     rows = with_payload(raw_payloads)
     (rows.filter(F.col(PAYLOAD).isNotNull())
@@ -49,11 +49,16 @@ def land_raw(raw_payloads: DataFrame, root: str) -> DataFrame:
      .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("entity").parquet(f"{root}/raw"))
     (rows.filter(F.col(PAYLOAD).isNull()).select("entity", "raw_data", *AUDIT)
      .write.mode("overwrite").parquet(f"{root}/raw_quarantine"))
-    return raw_payloads.groupBy("entity").agg(
-        F.count_if(F.ltrim("raw_data").startswith("{") & F.try_parse_json("raw_data").isNotNull()).alias("landed"),
-        F.count_if(~F.coalesce(F.ltrim("raw_data").startswith("{") & F.try_parse_json("raw_data").isNotNull(),
-                               F.lit(False))).alias("quarantined"),
-        F.count_distinct("_etl_batch_id").alias("batches"))
+    spark = raw_payloads.sparkSession
+    landed = spark.read.schema("raw_data variant, _etl_batch_id string, _etl_insert_date_time timestamp_ntz, "
+                               "_etl_update_date_time timestamp_ntz, entity string").parquet(f"{root}/raw")
+    quarantined = spark.read.schema("entity string, raw_data string, _etl_batch_id string, "
+                                    "_etl_insert_date_time timestamp_ntz, _etl_update_date_time timestamp_ntz") \
+        .parquet(f"{root}/raw_quarantine")
+    both = (landed.select("entity", "_etl_batch_id", F.lit(1).alias("_l"), F.lit(0).alias("_q"))
+            .unionByName(quarantined.select("entity", "_etl_batch_id", F.lit(0).alias("_l"), F.lit(1).alias("_q"))))
+    return both.groupBy("entity").agg(F.sum("_l").cast("long").alias("landed"), F.sum("_q").cast("long").alias("quarantined"),
+                                      F.count_distinct("_etl_batch_id").alias("batches"))
 
 
 # ---------------------------------------------------------------- curated loads
