@@ -203,6 +203,8 @@ def batch_counts(spark: SparkSession, root: str, contracts: list[EntityContract]
             continue
         parts.append(loaded.groupBy("entity", "_etl_batch_id").agg(
             F.count_if(F.size(REASONS) == 0).alias("accepted"), F.count_if(F.size(REASONS) > 0).alias("rejected")))
+    if not parts:
+        return spark.createDataFrame([], "entity string, _etl_batch_id string, accepted long, rejected long")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -42,18 +42,26 @@ class ChangelogTable:
     the log to the newest row per key (greatest ``_epoch``) with one partial aggregation.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys, order_columns: list[str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, keys, order_columns: list[str] | None = None,
+                 schema=None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = [keys] if isinstance(keys, str) else list(keys)
         self.order_columns = order_columns or ["_epoch"]
+        self.schema = schema
 
     def write_batch(self, rows: DataFrame, epoch_id: int) -> None:
         rows.withColumn("_epoch", F.lit(epoch_id).cast("long")) \
             .write.mode("overwrite").parquet(f"{self.root}/batch={epoch_id}")
 
     def read(self) -> DataFrame:
-        log = self.spark.read.parquet(self.root).drop("batch")
+        """Newest row per key; empty (with the row schema given at creation) before any batch."""
+        try:
+            log = self.spark.read.parquet(self.root).drop("batch")
+        except AnalysisException:
+            if self.schema is None:
+                raise
+            log = self.spark.createDataFrame([], self.schema).withColumn("_epoch", F.lit(None).cast("long"))
         return newest_versions(log, self.keys, self.order_columns)
 
 
@@ -98,7 +106,8 @@ class BucketedVersionedTable:
         rows = incoming.withColumn("bucket", self._bucket())
         touched = [r[0] for r in rows.select("bucket").distinct().collect()]
         if not touched:
-            return self.read()
+            current = self.read()
+            return current if current is not None else incoming.limit(0)
         current = self._current()
         paths = self._paths(current, touched)
         if paths:

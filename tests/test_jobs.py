@@ -209,3 +209,16 @@ def test_per_minute_stream_ignores_batch_sizes(spark, scratch):
     piecewise = S.app_events_per_minute_stream(spark, folder, root=os.path.join(scratch, "p"), max_files_per_trigger=1)
     whole = S.app_events_per_minute_stream(spark, BASE, root=os.path.join(scratch, "w"))
     assert canonical(piecewise.collect()) == canonical(whole.collect())
+
+
+def test_streams_over_a_source_folder_without_files(spark, scratch):
+    folder = os.path.join(scratch, "tables")
+    os.makedirs(folder)
+    for name in os.listdir(BASE):
+        if name in ("spot_orders.parquet", "driver_app_events.parquet"):
+            os.makedirs(os.path.join(folder, name))
+        elif name.endswith(".parquet"):
+            os.symlink(os.path.join(BASE, name), os.path.join(folder, name))
+    assert S.streaming_demand_counts(spark, folder, root=os.path.join(scratch, "a")).count() == 0
+    assert S.app_events_per_minute_stream(spark, folder, root=os.path.join(scratch, "b")).count() == 0
+    assert S.driver_online_state_stream(spark, folder, root=os.path.join(scratch, "c")).count() == 0
