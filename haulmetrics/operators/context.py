@@ -35,6 +35,18 @@ class ReportContext:
         self.lo, _ = day_bounds(self.first, cfg.zone)
         _, self.hi = day_bounds(self.last, cfg.zone)
 
+    day_orders_table: DataFrame | None = None
+
+    def materialize_day_orders(self, path: str) -> None:
+        """Write this range's day orders (with their completion flag) once and read them from ``path``.
+
+        Both reports of a run then share one scan and join of orders and completions, and the
+        lineage behind them is cut at the written table.
+        """
+        from .orders import region_day_orders
+        region_day_orders(self).write.mode("overwrite").parquet(path)
+        self.day_orders_table = self.spark.read.parquet(path)
+
     def for_range(self, first, last) -> "ReportContext":
         """The same inputs over another date range, reusing the already checked dimensions."""
         other = ReportContext(self.tables, self.cfg.with_date(as_date(first)), first, last)

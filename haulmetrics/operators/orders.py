@@ -62,8 +62,11 @@ def region_day_orders(ctx: ReportContext) -> DataFrame:
 
     An order is completed on a date when the completions list names it for that date; the list
     may repeat a listing, which is made distinct first, so each order counts once. Order status
-    is not checked: being listed is what makes an order completed.
+    is not checked: being listed is what makes an order completed. A context whose day orders
+    were materialized returns the written table.
     """
+    if ctx.day_orders_table is not None:
+        return ctx.day_orders_table
     orders = in_known_region(dated_orders(ctx.tables.spot_orders, ctx.cfg, ctx.lo, ctx.hi), ctx.regions)
     listed = completion_keys(ctx).withColumn("is_completed", F.lit(True))
     cond = (orders["id"] == listed["order_id"]) & (orders["report_date"] == listed["order_date"])

@@ -128,6 +128,7 @@ def backfill(spark: SparkSession, base: str, first, last, history_root: str, cfg
         if stop_after_chunks is not None and n >= stop_after_chunks:
             break
         ctx = shared.for_range(lo, hi)
+        ctx.materialize_day_orders(f"{work_dir(spark, 'backfill-orders')}/day_orders")
         history.demand.replace_range(daily_demand_report(spark, base, ctx=ctx), lo, hi)
         history.supply.replace_range(daily_supply_report(spark, base, ctx=ctx), lo, hi)
         history.mark_finished([lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)])
