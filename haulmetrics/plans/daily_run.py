@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, ReportConfig
 from ..operators.context import ReportContext, as_date
 from ..operators.demand import DEMAND_COLUMNS
+from ..operators.orders import region_day_orders
 from ..operators.supply import SUPPLY_COLUMNS
 from ..session import work_dir
 from ..sinks.csv import export_csv
@@ -87,8 +89,13 @@ def run_day(spark: SparkSession, base: str, report_date, history_root: str, expo
     day = as_date(report_date)
     ctx = ReportContext(Tables(spark, base), cfg.with_date(day))
     history = ReportHistory(spark, history_root)
-    history.demand.replace_day(daily_demand_report(spark, base, ctx=ctx), day)
-    history.supply.replace_day(daily_supply_report(spark, base, ctx=ctx), day)
+    shared = region_day_orders(ctx).persist(StorageLevel.MEMORY_AND_DISK)
+    ctx.day_orders_table = shared
+    try:
+        history.demand.replace_day(daily_demand_report(spark, base, ctx=ctx), day)
+        history.supply.replace_day(daily_supply_report(spark, base, ctx=ctx), day)
+    finally:
+        shared.unpersist()
     history.export(export_root, day)
     return history
 
