@@ -32,6 +32,15 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def multi_file_tables(spark):
+    """A copy of the sf0.01 tables stored as folders of several part files, as on a cluster."""
+    folder = tempfile.mkdtemp(prefix="run-multi-")
+    for path in sorted(Path(sf_dir("0.01")).glob("*.parquet")):
+        spark.read.parquet(str(path)).repartition(4).write.parquet(os.path.join(folder, path.name))
+    return folder
+
+
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="run-")
@@ -41,7 +50,8 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in sorted(Path(base).glob("*.parquet")):
-        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
+        source = f"{path}/*.parquet" if path.is_dir() else str(path)
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{source}')")
     return con
 
 
