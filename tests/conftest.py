@@ -72,6 +72,16 @@ def canonical(rows):
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
 
 
+def plan_text(df, mode: str = "extended") -> str:
+    """The text ``DataFrame.explain`` prints (logical and physical plans for ``extended``)."""
+    import contextlib
+    import io
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode=mode)
+    return out.getvalue()
+
+
 def assert_matches_sql(df, sql: str, base: str):
     """The Spark result equals the DuckDB result: same columns, same rows (any order)."""
     con = duck(base)

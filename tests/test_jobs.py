@@ -15,7 +15,7 @@ from haulmetrics.plans import order_jobs as O
 from haulmetrics.plans import reports as R
 from haulmetrics.streaming import jobs as S
 
-from conftest import canonical, sf_dir
+from conftest import canonical, plan_text, sf_dir
 
 BASE = sf_dir("0.01")
 
@@ -149,9 +149,9 @@ def test_long_chain_resolves_in_few_passes(spark):
 
 
 def test_report_plan_shape(spark):
-    plan = R.daily_demand_report(spark, BASE)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(R.daily_demand_report(spark, BASE), "formatted")
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    explained = R.day_orders(spark, BASE)._jdf.queryExecution().executedPlan().toString()
+    explained = plan_text(R.day_orders(spark, BASE), "formatted")
     assert "PushedFilters: [IsNotNull(order_type), EqualTo(order_type,0), IsNull(deleted_at)" in explained
 
 
@@ -172,8 +172,8 @@ def test_history_scans_get_runtime_filters_at_scale(spark):
     before = spark.conf.get(key)
     try:
         spark.conf.set(key, "1")
-        plan = R.demand_revenue_and_trip(spark, BASE)._jdf.queryExecution().optimizedPlan().toString()
-        history = R.demand_customer_counts(spark, BASE)._jdf.queryExecution().optimizedPlan().toString()
+        plan = plan_text(R.demand_revenue_and_trip(spark, BASE))
+        history = plan_text(R.demand_customer_counts(spark, BASE))
     finally:
         spark.conf.set(key, before)
     assert "might_contain" in plan
