@@ -8,6 +8,7 @@ depends on the parse that produced it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -141,21 +142,30 @@ INCREMENTAL_CONTRACTS = [ADMINISTRATORS, ACCOUNT_HISTORIES, BANNERS, AWARD_RUNS,
 
 
 class BatchLedger:
-    """The (entity, batch) pairs already curated, kept as an append-only Parquet table."""
+    """The (entity, batch) pairs already curated and the run that wrote them, append-only."""
+
+    SCHEMA = "entity string, _etl_batch_id string, run_id string, finished_at timestamp"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def finished(self) -> DataFrame:
+    def entries(self) -> DataFrame:
         try:
-            return self.spark.read.schema("entity string, _etl_batch_id string, finished_at timestamp") \
-                .parquet(self.path).select("entity", "_etl_batch_id").distinct()
+            return self.spark.read.schema(self.SCHEMA).parquet(self.path)
         except AnalysisException:
-            return self.spark.createDataFrame([], "entity string, _etl_batch_id string")
+            return self.spark.createDataFrame([], self.SCHEMA)
+
+    def finished(self) -> DataFrame:
+        return self.entries().select("entity", "_etl_batch_id").distinct()
+
+    def committed_runs(self) -> list[str]:
+        """Runs whose output is visible; at most one entry per run (a small list)."""
+        return [r[0] for r in self.entries().select("run_id").distinct().collect()]
 
-    def record(self, batches: DataFrame) -> None:
-        batches.select("entity", "_etl_batch_id").distinct().withColumn("finished_at", F.current_timestamp()) \
-            .write.mode("append").parquet(self.path)
+    def record(self, batches: DataFrame, run_id: str) -> None:
+        (batches.select("entity", "_etl_batch_id").distinct()
+         .withColumn("run_id", F.lit(run_id)).withColumn("finished_at", F.current_timestamp())
+         .write.mode("append").parquet(self.path))
 
 
 def load_pending_batches(spark: SparkSession, raw_payloads: DataFrame, root: str, max_batches: int | None = None,
@@ -163,10 +173,11 @@ def load_pending_batches(spark: SparkSession, raw_payloads: DataFrame, root: str
     """Curate every (entity, batch) not yet in the ledger; returns how many batches were loaded.
 
     The pending raw rows are found with one anti join against the ledger, parsed once and
-    landed by entity; each entity is then typed from its own partition and written by a dynamic
-    partition overwrite keyed on the batch id, and the batches are recorded last. A run stopped
-    before recording only causes the same batch partitions to be rewritten, never appended
-    twice. ``max_batches`` bounds the batches taken per entity in this call (oldest first).
+    landed by entity; each entity is typed from its own partition and written to a folder
+    named for this run. Recording the run's batches in the ledger is the commit: readers see
+    only committed runs, so a run stopped before recording leaves no visible rows and its
+    batches are simply loaded again by the next run. ``max_batches`` bounds the batches taken
+    per entity in this call (oldest first).
     """
     ledger = BatchLedger(spark, f"{root}/_batches")
     entities = [c.entity for c in contracts]
@@ -177,7 +188,8 @@ def load_pending_batches(spark: SparkSession, raw_payloads: DataFrame, root: str
         order = Window.partitionBy("entity").orderBy("_t", "_etl_batch_id")
         chosen = firsts.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= max_batches)
         pending = pending.join(chosen.select("entity", "_etl_batch_id"), ["entity", "_etl_batch_id"], "left_semi")
-    landed = land_parsed(pending, f"{root}/incoming")
+    run_id = uuid.uuid4().hex
+    landed = land_parsed(pending, f"{root}/incoming/run={run_id}")
     batches = landed.select("entity", "_etl_batch_id").distinct()
     loaded = batches.count()
     if loaded == 0:
@@ -185,21 +197,26 @@ def load_pending_batches(spark: SparkSession, raw_payloads: DataFrame, root: str
     stamp = load_clock()
     for contract in contracts:
         staged = stage(landed.filter(F.col("entity") == contract.entity), contract, stamp)
-        out = staged.select(*contract.names, "_etl_insert_date_time", "_etl_update_date_time", REASONS,
-                            "raw_data", "entity", "_etl_batch_id")
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_etl_batch_id").parquet(f"{root}/loaded/{contract.table}"))
-    ledger.record(batches)
+        (staged.select(*contract.names, "_etl_batch_id", "_etl_insert_date_time", "_etl_update_date_time", REASONS,
+                       "raw_data", "entity")
+         .write.mode("overwrite").parquet(f"{root}/loaded/{contract.table}/run={run_id}"))
+    ledger.record(batches, run_id)
     return loaded
 
 
+def loaded_rows(spark: SparkSession, root: str, contract: EntityContract) -> DataFrame | None:
+    """Every committed row loaded for one entity (rows of uncommitted runs are not visible)."""
+    runs = BatchLedger(spark, f"{root}/_batches").committed_runs()
+    paths = [f"{root}/loaded/{contract.table}/run={r}" for r in sorted(runs)]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def batch_counts(spark: SparkSession, root: str, contracts: list[EntityContract] = INCREMENTAL_CONTRACTS) -> DataFrame:
-    """Accepted and refused rows per (entity, batch) over everything loaded so far."""
+    """Accepted and refused rows per (entity, batch) over everything committed so far."""
     parts = []
     for contract in contracts:
-        try:
-            loaded = spark.read.parquet(f"{root}/loaded/{contract.table}")
-        except AnalysisException:
+        loaded = loaded_rows(spark, root, contract)
+        if loaded is None:
             continue
         parts.append(loaded.groupBy("entity", "_etl_batch_id").agg(
             F.count_if(F.size(REASONS) == 0).alias("accepted"), F.count_if(F.size(REASONS) > 0).alias("rejected")))

@@ -210,3 +210,25 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch):
     assert len([d for d in os.listdir(os.path.join(root, "v=1")) if d.startswith("bucket=")]) == 1
     assert merged.count() == 40
     assert merged.filter("id = 3").first().first_name == "x"
+
+
+def test_stopped_batch_run_leaves_nothing_visible(spark, scratch, monkeypatch):
+    import pytest
+
+    root = os.path.join(scratch, "inc")
+    raw = spark.read.parquet(os.path.join(BASE, "raw_payloads.parquet"))
+
+    def stop(self, batches, run_id):
+        raise RuntimeError("stopped before the ledger entry")
+
+    monkeypatch.setattr(L.BatchLedger, "record", stop)
+    with pytest.raises(RuntimeError):
+        L.load_pending_batches(spark, raw, root, max_batches=3)
+    monkeypatch.undo()
+    assert L.batch_counts(spark, root).count() == 0
+    L.load_pending_batches(spark, raw, root)
+    counts = L.batch_counts(spark, root)
+    per_batch = raw.groupBy("entity", "_etl_batch_id").count()
+    joined = counts.join(per_batch, ["entity", "_etl_batch_id"], "full")
+    assert joined.filter(F.col("count").isNull() | F.col("accepted").isNull()
+                         | (F.col("accepted") + F.col("rejected") != F.col("count"))).count() == 0
