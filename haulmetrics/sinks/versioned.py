@@ -39,30 +39,70 @@ class ChangelogTable:
 
     Writing costs only the rows a micro-batch changed, however large the result grows; a
     replayed micro-batch replaces its own folder, so replays never duplicate. Reading reduces
-    the log to the newest row per key (greatest ``_epoch``) with one partial aggregation.
+    the log to the newest row per key (greatest ``_epoch``) with one partial aggregation. Every
+    ``compact_every`` batches the newest rows so far are written as a snapshot, and readers
+    start from the latest snapshot, so a long-running stream's reads stay proportional to the
+    result plus the recent batches rather than to its whole history.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys, order_columns: list[str] | None = None,
-                 schema=None):
+                 schema=None, compact_every: int = 100):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = [keys] if isinstance(keys, str) else list(keys)
         self.order_columns = order_columns or ["_epoch"]
         self.schema = schema
+        self.compact_every = compact_every
 
     def write_batch(self, rows: DataFrame, epoch_id: int) -> None:
         rows.withColumn("_epoch", F.lit(epoch_id).cast("long")) \
-            .write.mode("overwrite").parquet(f"{self.root}/batch={epoch_id}")
+            .write.mode("overwrite").parquet(f"{self.root}/log/batch={epoch_id}")
+        if self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
+            self.compact(epoch_id)
 
-    def read(self) -> DataFrame:
-        """Newest row per key; empty (with the row schema given at creation) before any batch."""
+    def _latest_snapshot(self) -> int | None:
         try:
-            log = self.spark.read.parquet(self.root).drop("batch")
+            marks = self.spark.read.schema("upto long").parquet(f"{self.root}/_snapshots")
         except AnalysisException:
-            if self.schema is None:
-                raise
-            log = self.spark.createDataFrame([], self.schema).withColumn("_epoch", F.lit(None).cast("long"))
-        return newest_versions(log, self.keys, self.order_columns)
+            return None
+        return marks.agg(F.max("upto")).first()[0]
+
+    def _empty(self) -> DataFrame:
+        if self.schema is None:
+            raise ValueError(f"no rows written under {self.root} yet and no row schema given")
+        return self.spark.createDataFrame([], self.schema).withColumn("_epoch", F.lit(None).cast("long"))
+
+    def _rows(self, upto: int | None = None) -> DataFrame:
+        """Snapshot rows plus logged rows after it (up to ``upto`` when given), before reduction."""
+        snap = self._latest_snapshot()
+        try:
+            log = self.spark.read.parquet(f"{self.root}/log")
+        except AnalysisException:
+            log = None
+        parts = []
+        if snap is not None:
+            parts.append(self.spark.read.parquet(f"{self.root}/snapshot/upto={snap}"))
+        if log is not None:
+            recent = log if snap is None else log.filter(F.col("batch") > snap)
+            if upto is not None:
+                recent = recent.filter(F.col("batch") <= upto)
+            parts.append(recent.drop("batch"))
+        if not parts:
+            return self._empty()
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
+        return rows
+
+    def compact(self, upto: int) -> None:
+        """Write the newest rows of batches up to ``upto`` as a snapshot and mark it readable."""
+        newest_versions(self._rows(upto), self.keys, self.order_columns) \
+            .write.mode("overwrite").parquet(f"{self.root}/snapshot/upto={upto}")
+        self.spark.createDataFrame([(upto,)], "upto long").write.mode("append").parquet(f"{self.root}/_snapshots")
+
+    def read(self) -> DataFrame:
+        """Newest row per key; empty (with the row schema given at creation) before any batch."""
+        return newest_versions(self._rows(), self.keys, self.order_columns)
 
 
 class BucketedVersionedTable:

@@ -222,3 +222,16 @@ def test_streams_over_a_source_folder_without_files(spark, scratch):
     assert S.streaming_demand_counts(spark, folder, root=os.path.join(scratch, "a")).count() == 0
     assert S.app_events_per_minute_stream(spark, folder, root=os.path.join(scratch, "b")).count() == 0
     assert S.driver_online_state_stream(spark, folder, root=os.path.join(scratch, "c")).count() == 0
+
+
+def test_changelog_compaction_keeps_the_newest_rows(spark, scratch):
+    from haulmetrics.sinks.versioned import ChangelogTable
+
+    table = ChangelogTable(spark, os.path.join(scratch, "log"), ["k"], compact_every=2,
+                           schema="k long, v long")
+    for epoch in range(5):
+        rows = spark.createDataFrame([(epoch % 3, epoch), (9, epoch)], "k long, v long")
+        table.write_batch(rows, epoch)
+    got = {r.k: r.v for r in table.read().collect()}
+    assert got == {0: 3, 1: 4, 2: 2, 9: 4}
+    assert os.path.isdir(os.path.join(scratch, "log", "snapshot", "upto=4"))
