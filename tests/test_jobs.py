@@ -205,7 +205,9 @@ def test_results_do_not_depend_on_session_time_zone(spark, scratch):
 def test_per_minute_stream_ignores_batch_sizes(spark, scratch):
     folder, dest, files = _split_copy(spark, scratch, "driver_app_events", 4)
     for i, path in enumerate(files):
-        shutil.copy(path, os.path.join(dest, f"part-{i}.parquet"))
+        target = os.path.join(dest, f"part-{i}.parquet")
+        shutil.copy(path, target)
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))  # files arrive in arrival order
     piecewise = S.app_events_per_minute_stream(spark, folder, root=os.path.join(scratch, "p"), max_files_per_trigger=1)
     whole = S.app_events_per_minute_stream(spark, BASE, root=os.path.join(scratch, "w"))
     assert canonical(piecewise.collect()) == canonical(whole.collect())
