@@ -33,7 +33,7 @@ doc = st.fixed_dictionaries({
 })
 
 
-@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(docs=st.lists(doc, min_size=1, max_size=40))
 def test_typing_matches_plain_python(spark, docs):
     texts = [json.dumps({k: v for k, v in d.items() if v is not ABSENT}) for d in docs]

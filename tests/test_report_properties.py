@@ -88,7 +88,7 @@ def build(spark, folder, orders, fares, logins, drivers, new_customers):
                         for r in range(1, 5)])
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(orders=st.lists(order, min_size=1, max_size=12), fares=st.lists(fare, max_size=10),
        logins=st.lists(login, max_size=10), drivers=st.sets(st.integers(1, 6)),
        new_customers=st.sets(st.integers(1, 8)))
