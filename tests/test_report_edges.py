@@ -199,3 +199,11 @@ def test_epoch_dates_in_other_zones(spark):
     df = spark.createDataFrame([(lo - 1,), (lo,)], "t long")
     got = [r.d for r in df.select(epoch_to_date(F.col("t"), "Asia/Kolkata").alias("d")).collect()]
     assert got == [dt.date(2021, 9, 16), dt.date(2021, 9, 17)]
+
+
+def test_time_of_day_display(spark):
+    from haulmetrics.functions import time_of_day, time_of_day_text
+    df = spark.createDataFrame([(8, 30), (24, 0), (0, 5)], "h int, m int")
+    got = [(r.s, r.t) for r in df.select(time_of_day("h", "m").alias("s"),
+                                         time_of_day_text(time_of_day("h", "m")).alias("t")).collect()]
+    assert got == [(30600, "08:30:00"), (86400, "24:00:00"), (300, "00:05:00")]
