@@ -232,3 +232,13 @@ def test_stopped_batch_run_leaves_nothing_visible(spark, scratch, monkeypatch):
     joined = counts.join(per_batch, ["entity", "_etl_batch_id"], "full")
     assert joined.filter(F.col("count").isNull() | F.col("accepted").isNull()
                          | (F.col("accepted") + F.col("rejected") != F.col("count"))).count() == 0
+
+
+def test_command_line_curate(spark, scratch):
+    from haulmetrics.__main__ import main
+    out = main(["curate", "--base", sf_dir("0.001"), "--root", os.path.join(scratch, "layers")])
+    raw = pq.read_table(os.path.join(sf_dir("0.001"), "raw_payloads.parquet")).to_pandas()
+    want = sum(1 for e, t in zip(raw.entity, raw.raw_data)
+               if e in CONTRACTS and _python_reasons(t, CONTRACTS[e]) and e != "oms_agg.completed_spot_orders")
+    assert out["rejected"] >= want
+    assert os.path.isdir(os.path.join(scratch, "layers", "curated", "administrators"))
