@@ -86,13 +86,39 @@ def _storage(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder)
 
 
+class StemEncoder:
+    """Encodes words, asking the tokenizer once for all that differ in case or a last comma or full stop.
+
+    That holds for tokenizers that lower-case text and keep letters and signs apart. Only ASCII
+    words are looked at in this way; all others are encoded as they stand.
+    """
+
+    def __init__(self, tokenizer, most: int = 1_000_000):
+        self.tokenizer, self.most = tokenizer, most
+        self.stems: dict[str, list[int]] = {}
+
+    @staticmethod
+    def split(word: str) -> tuple[str, str]:
+        if not word.isascii() or "<" in word:
+            return word, ""
+        word = word.lower()
+        return (word[:-1], word[-1]) if word[-1:] in (".", ",") and word[-2:-1].isalpha() else (word, "")
+
+    def __call__(self, words: list[str]) -> list[list[int]]:
+        if len(self.stems) > self.most:
+            self.stems.clear()
+        parts = [self.split(word) for word in words]
+        new = list({x for part in parts for x in part} - self.stems.keys())
+        self.stems.update(zip(new, (x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        return [self.stems[stem] + self.stems[sign] if sign else self.stems[stem] for stem, sign in parts]
+
+
 @lru_cache(maxsize=1)
 def _memo(tokenizer_file: str) -> WordMemo:
     """One memory of word ids for all tasks of a Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    return WordMemo(lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    return WordMemo(StemEncoder(Tokenizer.from_file(tokenizer_file)))
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, *, id_col: str = "doc_id",
@@ -103,8 +129,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     storage that all executors share. A file's name is new for every attempt of a task, so what
     a lost executor left is never read.
 
-    The tokenizer must treat what stands between blanks on its own, as tokenizers do that drop
-    white space; each such stretch is then encoded once per task. Null and empty texts have the
+    The tokenizer must lower-case text, drop white space and keep letters and signs apart; what
+    stands between blanks is then encoded once per worker. Null and empty texts have the
     end id alone. Missing ids come first.
     """
     def write(batches):
@@ -113,8 +139,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         name = f"{path}/{uuid.uuid4().hex}.ids"
         out, doc_ids, rows, held, first, n_docs, n_ids = None, [], [], 0, None, 0, 0
         for batch in batches:
-            for k in range(0, batch.num_rows, 256):
-                part = batch.slice(k, 256)
+            for k in range(0, batch.num_rows, 1024):
+                part = batch.slice(k, 1024)
                 texts = [(x.as_py() or "").replace("\n", " ").split(" ") for x in part["text"]]
                 for doc_id, ids in zip(part["doc_id"].to_pylist(), memo.ids(texts)):
                     if out is None:

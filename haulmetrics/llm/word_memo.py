@@ -13,7 +13,7 @@ class WordMemo:
     At most about ``most`` words are remembered; then the memory starts afresh.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 700_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 1_200_000):
         self.encode, self.most = encode, most
         self._clear()
 
