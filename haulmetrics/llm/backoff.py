@@ -90,11 +90,18 @@ def backoff_scores(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
         if held:
             yield out()
 
+    def score_pairs(batches):
+        for batch in batches:
+            pair, n = batch["pair"].to_numpy(), batch["n"].to_numpy()
+            yield pa.RecordBatch.from_arrays([batch["pair"], batch["n"], pa.array(np.log(n / seen[pair >> 16]))],
+                                             ["pair", "n", "known"])
+
     table = written(texts.select("text").mapInArrow(count_pairs, "pair long, n long").groupBy("pair")
-                    .agg(F.sum("n").alias("n")).where(F.col("n") >= least_count), "pair-counts")
+                    .agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+                    .mapInArrow(score_pairs, "pair long, n long, known double"), "pair-scores")
     often = table.where(F.col("n") > FREQUENT * total).orderBy("pair").toArrow()
     frequent = often["pair"].to_numpy()
-    frequent_score = np.log(often["n"].to_numpy() / seen[frequent >> 16])
+    frequent_score = often["known"].to_numpy()
 
     def explode_pairs(batches):
         """A row per document with its sum over frequent pairs, and one per other pair and document."""
@@ -109,21 +116,19 @@ def backoff_scores(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
                 sums = np.bincount(owner[hit], frequent_score[at[hit]], len(rows))
                 left, times = np.unique(owner[~hit] << 32 | pairs[~hit], return_counts=True)
                 pair, owner = left & 0xFFFFFFFF, left >> 32
-                # What the pair scores if the table has it, but for its own count, and if not.
-                first, other = -np.log(seen[pair >> 16]), single[pair & 0xFFFF]
-                none = np.zeros(len(rows))
                 doc_ids = part["doc_id"].take(pa.array(np.concatenate([np.arange(len(rows)), owner])))
                 yield pa.RecordBatch.from_arrays([
                     doc_ids, pa.array(np.concatenate([np.full(len(rows), -1), pair])),
                     pa.array(np.concatenate([sizes, times]).astype(np.int32)),
-                    pa.array(np.concatenate([none, first]).astype(np.float32)),
-                    pa.array(np.concatenate([sums, other]).astype(np.float32))], ["doc_id", "pair", "n", "first", "other"])
+                    # What the pair scores if the table doesn't have it.
+                    pa.array(np.concatenate([sums, single[pair & 0xFFFF]]).astype(np.float32))],
+                    ["doc_id", "pair", "n", "other"])
 
-    exploded = texts.mapInArrow(explode_pairs, "doc_id long, pair long, n int, first float, other float")
+    exploded = texts.mapInArrow(explode_pairs, "doc_id long, pair long, n int, other float")
     whole = F.col("pair") == -1
-    scored = exploded.join(table.select("pair", F.col("n").alias("seen")), "pair", "left")
+    scored = exploded.join(table.select("pair", "known"), "pair", "left")
     score = F.when(whole, F.col("other")).otherwise(
-        F.col("n") * F.coalesce(F.log("seen") + F.col("first"), F.col("other")))
+        F.col("n") * F.coalesce("known", "other"))
     return (scored.groupBy("doc_id").agg(F.sum(F.when(whole, F.col("n")).otherwise(0)).cast("long").alias("n_pairs"),
                                          F.sum(score.cast("double")).alias("log_sum"))
             .select("doc_id", "n_pairs", F.when(F.col("n_pairs") > 0, F.col("log_sum") / F.col("n_pairs")).alias("score")))
