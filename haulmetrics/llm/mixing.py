@@ -152,7 +152,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     rest = F.col(taken) - F.col(passes) * F.col(size)
     copies = F.concat(F.array_repeat(F.col(size), F.col(passes)),
                       F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<bigint>")))
-    copied = mixed.withColumn(copy, F.explode(copies))
+    copied = mixed.where(F.col(taken) > 0).withColumn(copy, F.explode(copies))
     # The first words of a text: everything up to the blank after the last of them.
     words = F.slice(F.regexp_extract_all(F.col(text_col), F.lit(rf"(\s*{WORD_PATTERN})"), F.lit(1)), 1,
                     F.col(copy).cast("int"))
