@@ -46,8 +46,6 @@ class ReportConfig:
     min_login_minutes: int = 30
     login_tiers: tuple = (4, 6, 8)
     idle_tiers: tuple = (4, 6, 8)
-    # largest dimension table (regions, reasons, shifts) that may be broadcast
-    max_broadcast_rows: int = 1_000_000
 
     def with_date(self, report_date) -> "ReportConfig":
         if isinstance(report_date, str):

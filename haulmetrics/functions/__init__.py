@@ -3,10 +3,10 @@
 from .columns import (count_when, day_bounds, epoch_to_date, in_day, instant_as_ntz, mean_of, micros_between,
                       ntz_as_instant, ntz_from_micros, ntz_micros, percentage, ratio, round2, sum_terms_or_zero,
                       time_of_day, time_of_day_text)
-from .dimensions import has_at_most, small_or_shuffled, unique_by
+from .dimensions import unique_by
 
 __all__ = [
     "count_when", "day_bounds", "epoch_to_date", "in_day", "instant_as_ntz", "mean_of", "micros_between",
     "ntz_as_instant", "ntz_from_micros", "ntz_micros", "percentage", "ratio", "round2", "sum_terms_or_zero",
-    "time_of_day", "time_of_day_text", "has_at_most", "small_or_shuffled", "unique_by",
+    "time_of_day", "time_of_day_text", "unique_by",
 ]

@@ -1,26 +1,8 @@
-"""Joining facts to small dimension tables without trusting that they stay small."""
+"""Dimension tables with repeated rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` is proven to hold at most ``max_rows`` rows.
-
-    Runs one bounded job: at most ``max_rows + 1`` rows are counted, whatever the table size.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def small_or_shuffled(dim: DataFrame, max_rows: int) -> DataFrame:
-    """``dim`` marked for broadcast when its size is proven bounded, otherwise unchanged.
-
-    An unmarked side is joined by a shuffle join, which adaptive execution may still turn
-    into a broadcast once the real size of the shuffled stage is known.
-    """
-    return F.broadcast(dim) if has_at_most(dim, max_rows) else dim
 
 
 def unique_by(dim: DataFrame, *keys: str) -> DataFrame:

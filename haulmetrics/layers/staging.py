@@ -24,15 +24,24 @@ PAYLOAD = "_payload"
 REASONS = "reasons"
 # Accepted text forms: 'yyyy-MM-dd HH:mm:ss' with up to six fraction digits, and 'yyyy-MM-dd'.
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+# Zoned times are ISO 8601 text with date, time and an offset or Z.
+ZONED_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:?\d{2})$"
 DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 _WKT_POINT = r"^\s*POINT\s*\(\s*(-?[0-9]+(?:\.[0-9]+)?)\s+(-?[0-9]+(?:\.[0-9]+)?)\s*\)\s*$"
 
 
 def with_payload(raw: DataFrame) -> DataFrame:
-    """Adds ``_payload``: the parsed record when ``raw_data`` is a JSON object, else null."""
-    parsed = F.try_parse_json(F.col("raw_data"))
-    is_object = F.ltrim(F.col("raw_data")).startswith("{")
-    return raw.withColumn(PAYLOAD, F.when(is_object, parsed))
+    """Adds ``_payload``: the parsed record when ``raw_data`` is a JSON object, else null.
+
+    The parser stops after the first value, so text behind an object would go unseen. Inside a
+    list and inside another object such text breaks the syntax or shows as a second member.
+    """
+    text = F.col("raw_data")
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"r":'), text, F.lit("}")))
+    alone = (listed.isNotNull() & held.isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull()
+             & text.rlike(r"^\s*\{"))
+    return raw.withColumn(PAYLOAD, F.when(alone, F.variant_get(listed, "$[0]", "variant")))
 
 
 def _path(name: str) -> str:
@@ -48,6 +57,9 @@ def typed_value(spec: ColumnSpec, v: Column) -> Column:
     if spec.type == "timestamp_ntz":
         text = F.try_variant_get(v, "$", "string")
         return F.when(text.rlike(TIMESTAMP_TEXT), F.try_variant_get(v, "$", "timestamp_ntz"))
+    if spec.type == "timestamp":
+        text = F.when(_kind(v) == "STRING", F.try_variant_get(v, "$", "string"))
+        return F.when(text.rlike(ZONED_TEXT), F.try_variant_get(v, "$", "timestamp"))
     if spec.type == "date":
         text = F.try_variant_get(v, "$", "string")
         return F.when(text.rlike(DATE_TEXT), F.try_variant_get(v, "$", "date"))

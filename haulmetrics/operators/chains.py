@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def resolve_chains(orders: DataFrame, max_passes: int = 64) -> DataFrame:
+def resolve_chains(orders: DataFrame) -> DataFrame:
     """``order_id, root_order_id, depth, root_status`` for every order with a reference.
 
     A chain is followed while the referenced id exists and has a reference of its own; the
@@ -21,18 +21,17 @@ def resolve_chains(orders: DataFrame, max_passes: int = 64) -> DataFrame:
     references followed. Orders whose chain never ends (a cycle) get null root and depth.
     """
     edges = (orders.filter(F.col("reference_order_id").isNotNull())
-             .select(F.col("id").alias("x"), F.col("reference_order_id").alias("t"), F.lit(1).alias("d")))
+             .select(F.col("id").alias("x"), F.col("reference_order_id").alias("t"), F.lit(1).cast("long").alias("d")))
     jump = edges.checkpoint()
-    covered, passes = 1, 0
+    covered = 1
     longest = jump.count()
-    while passes < max_passes:
+    while True:
         a, b = jump.alias("a"), jump.alias("b")
         step = (a.join(b, F.col("a.t") == F.col("b.x"), "left")
                 .select(F.col("a.x").alias("x"), F.coalesce(F.col("b.t"), F.col("a.t")).alias("t"),
                         (F.col("a.d") + F.coalesce(F.col("b.d"), F.lit(0))).alias("d"),
                         F.col("b.x").isNotNull().alias("_moved")))
         step = step.checkpoint()
-        passes += 1
         covered *= 2
         jump = step.drop("_moved")
         if step.filter("_moved").isEmpty() or covered > longest:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReportConfig
-from ..functions import day_bounds, small_or_shuffled, unique_by
+from ..functions import day_bounds, unique_by
 from ..sources import Tables
 
 
@@ -68,7 +68,7 @@ class ReportContext:
         """``geo_region_id, city_name``: one row per known city (repeated rows are copies)."""
         regions = unique_by(self.tables.geo_regions, "id").select(
             F.col("id").alias("geo_region_id"), F.col("name").alias("city_name"))
-        return small_or_shuffled(regions, self.cfg.max_broadcast_rows)
+        return regions
 
     @cached_property
     def reasons(self) -> DataFrame:
@@ -76,10 +76,9 @@ class ReportContext:
         reasons = unique_by(self.tables.cancel_reasons, "id").select(
             F.col("id").alias("cancel_reason_id"), F.col("name").alias("reason_name"),
             F.col("status").alias("reason_status"), "platform_accountable")
-        return small_or_shuffled(reasons, self.cfg.max_broadcast_rows)
+        return reasons
 
     @cached_property
     def shifts(self) -> DataFrame:
         from .drivers import latest_region_shifts
-        return small_or_shuffled(latest_region_shifts(self.tables.shift_timings, self.cfg),
-                                 self.cfg.max_broadcast_rows)
+        return latest_region_shifts(self.tables.shift_timings, self.cfg)

@@ -27,7 +27,7 @@ def latest_region_shifts(shift_timings: DataFrame, cfg: ReportConfig) -> DataFra
     """The current shift window of every city: its newest trip-based shift row.
 
     Newest is the greatest ``created_at`` with nulls last; ties go to the earlier start, then the
-    earlier end. A max-by over a sort key aggregates partially per task instead of sorting.
+    earlier end. A max-by over a sort key aggregates partially per task before the shuffle.
     Columns: ``geo_region_id, created_at, shift_start, shift_end, is_overnight``.
     """
     start = time_of_day("engagement_start_hour", "engagement_start_minutes")

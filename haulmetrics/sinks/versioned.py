@@ -43,11 +43,15 @@ class ChangelogTable:
     ``compact_every`` batches the newest rows so far are written as a snapshot, and readers
     start from the latest snapshot, so a long-running stream's reads stay proportional to the
     result plus the recent batches rather than to its whole history.
+
+    With ``summed``, the batches hold parts of a total: that column is added up over all rows of
+    a key, in snapshots and on reading, instead of taking the newest row.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys, order_columns: list[str] | None = None,
-                 schema=None, compact_every: int = 100):
+                 schema=None, compact_every: int = 100, summed: str | None = None):
         self.spark = spark
+        self.summed = summed
         self.root = root.rstrip("/")
         self.keys = [keys] if isinstance(keys, str) else list(keys)
         self.order_columns = order_columns or ["_epoch"]
@@ -94,15 +98,26 @@ class ChangelogTable:
             rows = rows.unionByName(part)
         return rows
 
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        if self.summed is None:
+            return newest_versions(rows, self.keys, self.order_columns)
+        return rows.groupBy(*self.keys).agg(F.sum(self.summed).alias(self.summed), F.max("_epoch").alias("_epoch"))
+
     def compact(self, upto: int) -> None:
-        """Write the newest rows of batches up to ``upto`` as a snapshot and mark it readable."""
-        newest_versions(self._rows(upto), self.keys, self.order_columns) \
+        """Write the reduced rows of batches up to ``upto`` as a snapshot and mark it readable.
+
+        A snapshot that is marked already stays as it is: readers, and this call when a
+        micro-batch is replayed, start from its files.
+        """
+        if (self._latest_snapshot() or 0) >= upto:
+            return
+        self._reduced(self._rows(upto)) \
             .write.mode("overwrite").parquet(f"{self.root}/snapshot/upto={upto}")
         self.spark.createDataFrame([(upto,)], "upto long").write.mode("append").parquet(f"{self.root}/_snapshots")
 
     def read(self) -> DataFrame:
-        """Newest row per key; empty (with the row schema given at creation) before any batch."""
-        return newest_versions(self._rows(), self.keys, self.order_columns)
+        """One row per key; empty (with the row schema given at creation) before any batch."""
+        return self._reduced(self._rows())
 
 
 class BucketedVersionedTable:

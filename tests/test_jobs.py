@@ -207,7 +207,7 @@ def test_per_minute_stream_ignores_batch_sizes(spark, scratch):
     for i, path in enumerate(files):
         target = os.path.join(dest, f"part-{i}.parquet")
         shutil.copy(path, target)
-        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))  # files arrive in arrival order
+        os.utime(target, (1_700_000_000 - i, 1_700_000_000 - i))  # the newest rows are read first
     piecewise = S.app_events_per_minute_stream(spark, folder, root=os.path.join(scratch, "p"), max_files_per_trigger=1)
     whole = S.app_events_per_minute_stream(spark, BASE, root=os.path.join(scratch, "w"))
     assert canonical(piecewise.collect()) == canonical(whole.collect())
@@ -237,3 +237,22 @@ def test_changelog_compaction_keeps_the_newest_rows(spark, scratch):
     got = {r.k: r.v for r in table.read().collect()}
     assert got == {0: 3, 1: 4, 2: 2, 9: 4}
     assert os.path.isdir(os.path.join(scratch, "log", "snapshot", "upto=4"))
+
+
+def test_summed_changelog_survives_a_replayed_compaction(spark, scratch):
+    from haulmetrics.sinks.versioned import ChangelogTable
+
+    table = ChangelogTable(spark, os.path.join(scratch, "log"), ["k"], compact_every=2, schema="k long, n long", summed="n")
+    for epoch in (0, 1, 2, 2, 3):
+        table.write_batch(spark.createDataFrame([(epoch % 2, 1), (9, 10)], "k long, n long"), epoch)
+    assert {r.k: r.n for r in table.read().collect()} == {0: 2, 1: 2, 9: 40}
+
+
+def test_raw_ingest_counts_unknown_entities(spark, scratch):
+    # Made-up records of an entity that has no curated table; one of them isn't JSON.
+    when = dt.datetime(2024, 4, 1)
+    rows = [("other.things", text, "b1", when, when) for text in ('{"id": 1}', "nothing")]
+    schema = "entity string, raw_data string, _etl_batch_id string, _etl_insert_date_time timestamp_ntz, _etl_update_date_time timestamp_ntz"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(scratch, "in", "raw_payloads.parquet"))
+    got = S.streaming_raw_ingest(spark, os.path.join(scratch, "in"), root=os.path.join(scratch, "out"), load_time=when)
+    assert [tuple(r) for r in got.where("entity = 'other.things'").collect()] == [("other.things", 0, 2, 1)]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from haulmetrics.layers import loads
 from haulmetrics.layers.contracts import ADMINISTRATORS, AWARD_RUNS, CONTRACTS
-from haulmetrics.layers.staging import stage
+from haulmetrics.layers.staging import stage, with_payload
 from haulmetrics.plans import layer_jobs as L
 
 from conftest import canonical, sf_dir
@@ -242,3 +242,29 @@ def test_command_line_curate(spark, scratch):
                if e in CONTRACTS and _python_reasons(t, CONTRACTS[e]) and e != "oms_agg.completed_spot_orders")
     assert out["rejected"] >= want
     assert os.path.isdir(os.path.join(scratch, "layers", "curated", "administrators"))
+
+
+def test_text_around_an_object_is_malformed(spark):
+    # Made-up records: the object alone is accepted after blanks and line breaks, nothing may follow it.
+    good = ['{"id": 1}', ' \n\t{"id": 1}\n ']
+    bad = ['{"id": 1} junk', '{"id": 1}, {"id": 2}', '{"id": 1}] []', '{"id": 1}, "b": 2', '[1]', '"x"', '7', '']
+    rows = spark.createDataFrame([(x,) for x in good + bad], "raw_data string")
+    assert {r.raw_data for r in with_payload(rows).where("_payload IS NOT NULL").collect()} == set(good)
+
+
+def test_zoned_times_need_date_time_and_offset(spark):
+    # Made-up banner times; each bad one lacks a part or isn't text.
+    good = ["2024-01-03T11:30:43+05:30", "2024-01-03T06:00:43Z"]
+    bad = [1704280243, "2024", "2024-01-03", "2024-01-03 11:30:43", "2024-01-03T11:30:43"]
+    docs = [json.dumps({"id": k, "created_at": t, "updated_at": good[1]}) for k, t in enumerate(good + bad)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            rows = stage(_records(spark, docs, "commons_crm.banners"), CONTRACTS["commons_crm.banners"], CLOCK)
+            got = {r.id: (r.micros, r.bad) for r in rows.selectExpr(
+                "id", "unix_micros(created_at) AS micros", "array_contains(reasons, 'type:created_at') AS bad").collect()}
+            assert [got[k] for k in range(2)] == [(1_704_261_643_000_000, False)] * 2
+            assert all(got[k] == (None, True) for k in range(2, len(docs)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
