@@ -100,9 +100,9 @@ def test_labelled_export_uses_display_names(spark, scratch):
     history = D.backfill(spark, BASE, "2024-03-15", "2024-03-15", os.path.join(scratch, "h"))
     demand_path, supply_path = history.export(os.path.join(scratch, "export"), dt.date(2024, 3, 15), labelled=True)
     header = spark.read.option("header", True).csv(demand_path).columns
-    assert header[:6] == ["GeoRegion", "City", "Report Date", "Completed", "Cancelled", "Platform Cancellations"]
+    assert header[:6] == ["City id", "City", "Date", "Completed orders", "Cancelled orders", "Cancelled through the platform's fault"]
     inferred = read_csv(spark, supply_path)
-    assert dict(inferred.dtypes)["Avg Login Hrs"] == "double"
+    assert dict(inferred.dtypes)["Mean hours logged in"] == "double"
 
 
 def test_command_line_daily_run_and_backfill(spark, scratch):
