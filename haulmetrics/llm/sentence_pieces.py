@@ -29,21 +29,36 @@ def piece_table(spark: SparkSession, pieces: Pieces) -> DataFrame:
     return spark.createDataFrame(rows)
 
 
-def _best_ids(edges: Column) -> Column:
-    """Folds edges (to, start, score, ids), sorted by end and start, to the ids of the best path."""
-    node = "struct<score: double, ids: array<int>>"
-    start = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
+def _best_ids(word: Column, edges: Column, first_byte: int) -> Column:
+    """Folds edges (place, score), sorted by place, to the ids of the best path through a word.
+
+    A place holds the edge's end, start and piece id + 1, in 21 bits each from the top; 0 stands
+    for a character without a piece, which becomes the pieces of its UTF-8 bytes.
+    """
+    part = F.lit((1 << 21) - 1)
+    nothing = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
+
+    def spelled(start: Column) -> Column:
+        in_hex = F.hex(F.encode(F.substr(word, start + 1, F.lit(1)), "UTF-8"))
+        return F.transform(F.sequence(F.lit(1), F.length(in_hex) - 1, F.lit(2)), lambda k: (
+            F.conv(F.substr(in_hex, k, F.lit(2)), 16, 10).cast("int") + first_byte))
 
     def step(nodes: Column, edge: Column) -> Column:
-        before = F.get(nodes, edge["start"])
+        place = edge["place"]
+        end = F.shiftright(place, 42).cast("int")
+        start = F.shiftright(place, 21).bitwiseAND(part).cast("int")
+        piece = place.bitwiseAND(part).cast("int")
+        before = F.get(nodes, start)
+        ids = F.when(piece == 0, spelled(start)).otherwise(F.array(piece - 1))
         score = before["score"] + edge["score"]
-        reached = F.array(F.struct(score.alias("score"), F.concat(before["ids"], edge["ids"]).alias("ids")))
-        last = F.get(nodes, edge["to"])
+        reached = F.array(F.struct(score.alias("score"), F.concat(before["ids"], ids).alias("ids")))
+        last = F.get(nodes, end)
         return (F.when(last.isNull(), F.concat(nodes, reached))
-                .when(score > last["score"], F.concat(F.slice(nodes, 1, edge["to"]), reached))
+                .when(score > last["score"], F.concat(F.slice(nodes, 1, end), reached))
                 .otherwise(nodes))
 
-    return F.aggregate(edges, start.cast(f"array<{node}>"), step, lambda nodes: F.element_at(nodes, -1)["ids"])
+    return F.aggregate(edges, nothing.cast("array<struct<score: double, ids: array<int>>>"), step,
+                       lambda nodes: F.element_at(nodes, -1)["ids"])
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
@@ -60,14 +75,12 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
                         F.when((F.col("start") == 0) & (F.col("to") == 1), F.col("asked")).alias("asked"))
     # The piece table is as large as the vocabulary, never as the corpus.
     edges = spans.join(F.broadcast(table), "piece", "left").where("piece_id IS NOT NULL OR to = start + 1")
-    in_hex = F.hex(F.encode("piece", "UTF-8"))
-    as_bytes = F.transform(F.sequence(F.lit(1), F.length(in_hex) - 1, F.lit(2)), lambda k: (
-        F.conv(F.substr(in_hex, k, F.lit(2)), 16, 10).cast("int") + pieces.first_byte))
-    edge = F.struct("to", "start", F.coalesce("score", F.lit(pieces.unknown_score)).alias("score"),
-                    F.when(F.col("piece_id").isNull(), as_bytes).otherwise(F.array("piece_id")).alias("ids"))
+    place = (F.shiftleft(F.col("to").cast("long"), 42) + F.shiftleft(F.col("start").cast("long"), 21)
+             + F.coalesce(F.col("piece_id") + 1, F.lit(0)))
+    edge = F.struct(place.alias("place"), F.coalesce("score", F.lit(pieces.unknown_score)).alias("score"))
     return (edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"),
                                       F.first("asked", ignorenulls=True).alias("asked"))
-            .select("word", "asked", _best_ids(F.col("edges")).alias("ids")))
+            .select("word", "asked", _best_ids(F.col("word"), F.col("edges"), pieces.first_byte).alias("ids")))
 
 
 def encoded(docs: DataFrame, pieces: Pieces, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
