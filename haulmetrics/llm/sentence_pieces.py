@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from haulmetrics.llm.pieces import Pieces, words_of
 
 CHUNK_DOCS = 4000
+# Tasks that build the lattice, for each chunk of documents.
+WORD_TASKS = 3
 
 
 def piece_table(spark: SparkSession, pieces: Pieces) -> DataFrame:
@@ -102,8 +104,9 @@ def encoded(docs: DataFrame, pieces: Pieces, *, id_col: str = "doc_id", text_col
         return pa.table({"chunk": pa.array(np.full(len(words), chunk["chunk"][0].as_py(), np.int64)),
                          "word": pa.array(words, pa.string())})
 
+    # A word has many times its own size in edges, so words are dealt to more tasks than their size calls for.
     asked = (rows.groupBy("chunk").applyInArrow(distinct_words, "chunk long, word string")
-             .groupBy("word").agg(F.collect_list("chunk").alias("asked")))
+             .repartition(WORD_TASKS * n_chunks, "word").groupBy("word").agg(F.collect_list("chunk").alias("asked")))
     answers = encode_words(asked, pieces).select(F.explode("asked").alias("chunk"), "word", "ids")
 
     def fill_in(texts: pa.Table, answers: pa.Table) -> pa.Table:
