@@ -2,9 +2,9 @@
 
 Each re-booked order points at the booking it replaces. Following those pointers one hop at a
 time would take as many passes as the longest chain; pointer jumping doubles the distance
-covered by every pass (``jump(x) = jump(jump(x))``), so chains of length ``L`` resolve in about
-``log2(L)`` joins. Lineage is cut after every pass with a reliable checkpoint, so a lost executor
-only recomputes the current pass.
+covered by every pass, so chains of length ``L`` resolve in about ``log2(L)`` joins. Orders whose
+root is found leave the loop, so every pass moves fewer of them. Lineage is cut after every pass
+with a reliable checkpoint, so a lost executor only recomputes the current pass.
 """
 
 from __future__ import annotations
@@ -22,24 +22,21 @@ def resolve_chains(orders: DataFrame) -> DataFrame:
     """
     edges = (orders.filter(F.col("reference_order_id").isNotNull())
              .select(F.col("id").alias("x"), F.col("reference_order_id").alias("t"), F.lit(1).cast("long").alias("d")))
-    jump = edges.checkpoint()
-    covered = 1
-    longest = jump.count()
-    while True:
-        a, b = jump.alias("a"), jump.alias("b")
-        step = (a.join(b, F.col("a.t") == F.col("b.x"), "left")
-                .select(F.col("a.x").alias("x"), F.coalesce(F.col("b.t"), F.col("a.t")).alias("t"),
-                        (F.col("a.d") + F.coalesce(F.col("b.d"), F.lit(0))).alias("d"),
-                        F.col("b.x").isNotNull().alias("_moved")))
-        step = step.checkpoint()
-        covered *= 2
-        jump = step.drop("_moved")
-        if step.filter("_moved").isEmpty() or covered > longest:
+    goes_on = edges.select(F.col("x").alias("t"), F.lit(True).alias("_on")).distinct()
+    first = edges.join(goes_on, "t", "left").select("x", "t", "d", F.col("_on").isNull().alias("ended")).checkpoint()
+    ended, going = first.filter("ended"), first.filter("NOT ended")
+    while not going.isEmpty():
+        a, b = going.alias("a"), ended.unionAll(going).alias("b")
+        moved = (a.join(b, F.col("a.t") == F.col("b.x"))
+                 .select("a.x", "b.t", (F.col("a.d") + F.col("b.d")).alias("d"), "b.ended").checkpoint())
+        found = moved.filter("ended")
+        # A chain with an end has orders at every distance from it, so each pass finds the end of some.
+        # If a pass finds none, all that is left runs into a cycle.
+        if found.isEmpty():
             break
-    open_ends = jump.select(F.col("x").alias("_open"))
-    resolved = (jump.join(open_ends, jump["t"] == open_ends["_open"], "left")
-                .select("x", F.when(F.col("_open").isNull(), F.col("t")).alias("root_order_id"),
-                        F.when(F.col("_open").isNull(), F.col("d")).cast("int").alias("depth")))
+        ended, going = ended.unionAll(found), moved.filter("NOT ended")
+    endless = going.select("x", F.lit(None).cast("long").alias("root_order_id"), F.lit(None).cast("int").alias("depth"))
+    resolved = ended.select("x", F.col("t").alias("root_order_id"), F.col("d").cast("int").alias("depth")).unionAll(endless)
     status = orders.select(F.col("id").alias("root_order_id"), F.col("status").alias("root_status"))
     return (resolved.join(status, "root_order_id", "left")
             .select(F.col("x").alias("order_id"), "root_order_id", "depth", "root_status"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReportConfig
 from ..functions import day_bounds, unique_by
+from ..session import work_dir
 from ..sources import Tables
 
 
@@ -37,15 +38,25 @@ class ReportContext:
 
     day_orders_table: DataFrame | None = None
 
-    def materialize_day_orders(self, path: str) -> None:
-        """Write this range's day orders (with their completion flag) once and read them from ``path``.
+    def written(self, df: DataFrame, name: str) -> DataFrame:
+        """The rows of ``df``, written once to the work folder and read back.
 
-        Both reports of a run then share one scan and join of orders and completions, and the
-        lineage behind them is cut at the written table.
+        Spark then knows their size and can filter the tables of all history by a day's few keys
+        before it shuffles them.
+        """
+        path = f"{work_dir(self.spark, name)}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def materialize_day_orders(self) -> "ReportContext":
+        """Write this range's day orders (with their completion flag) once, if that isn't done yet.
+
+        All parts of the reports then share one scan and join of orders and completions.
         """
         from .orders import region_day_orders
-        region_day_orders(self).write.mode("overwrite").parquet(path)
-        self.day_orders_table = self.spark.read.parquet(path)
+        if self.day_orders_table is None:
+            self.day_orders_table = self.written(region_day_orders(self), "day-orders")
+        return self
 
     def for_range(self, first, last) -> "ReportContext":
         """The same inputs over another date range, reusing the already checked dimensions."""

@@ -103,6 +103,8 @@ def demand_raw(ctx: ReportContext, customers: bool = True, fault: bool = True, f
     A (date, city) is present when it has a completed or cancelled order, or (with
     ``first_app``) a first-time app user.
     """
+    if fares or locations:
+        ctx.materialize_day_orders()
     base = demand_base(ctx, customers, fault, fares, locations)
     keys = ["report_date", "geo_region_id"]
     raw = base.groupBy(*keys).agg(*_order_metrics(ctx, customers, fault, fares, locations))

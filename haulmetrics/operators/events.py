@@ -28,6 +28,21 @@ def dedup_events(events: DataFrame) -> DataFrame:
     return events.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def row_digest(columns: list[str] = EVENT_COLUMNS) -> Column:
+    """A 256-bit digest that two rows share only if they are equal in every column, nulls equal."""
+    texts = [F.col(c).cast("string") for c in columns]
+    return F.unhex(F.sha2(F.concat(*(
+        F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts)), 256))
+
+
+def distinct_rows(events: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns`` of every distinct event row.
+
+    Only they and a digest of the row are shuffled, not its stack traces and other long texts.
+    """
+    return events.select(*columns, row_digest().alias("_row")).distinct().drop("_row")
+
+
 def attribute(name: str, attributes: str = "attributes") -> Column:
     """A key of the JSON attributes object as text; null when absent or the text is not JSON."""
     return F.get_json_object(F.col(attributes), f"$.{name}")
@@ -53,7 +68,8 @@ def platform(col: str = "device_platform_name") -> Column:
 
 def sessions(events: DataFrame, cfg: EventConfig = EVENTS) -> DataFrame:
     """Per (driver, session): first and last event, distinct rows and event types, span, stop seen."""
-    rows = dedup_events(events).filter(F.col("session_id").isNotNull())
+    rows = distinct_rows(events.filter(F.col("session_id").isNotNull()),
+                         "driver_id", "session_id", "event_timestamp", "event_type")
     return (rows.groupBy("driver_id", "session_id")
             .agg(F.min("event_timestamp").alias("first_event"), F.max("event_timestamp").alias("last_event"),
                  F.count(F.lit(1)).alias("events"), F.count_distinct("event_type").alias("event_types"),
@@ -75,11 +91,13 @@ def late_events(events: DataFrame, cfg: EventConfig = EVENTS) -> DataFrame:
 
 def error_summary(events: DataFrame, cfg: EventConfig = EVENTS) -> DataFrame:
     """Daily API errors per (error code, app version): distinct error rows, drivers, highest retry count."""
-    errors = dedup_events(events).filter(F.col("event_type") == cfg.error_event)
-    return (errors.groupBy(utc_date("event_timestamp").alias("event_date"),
-                           attribute("error_code").alias("error_code"), "application_version_name")
+    errors = distinct_rows(events.filter(F.col("event_type") == cfg.error_event),
+                           utc_date("event_timestamp").alias("event_date"), attribute("error_code").alias("error_code"),
+                           "application_version_name", "driver_id",
+                           attribute("retry_count").try_cast("bigint").alias("retries"))
+    return (errors.groupBy("event_date", "error_code", "application_version_name")
             .agg(F.count(F.lit(1)).alias("errors"), F.count_distinct("driver_id").alias("drivers"),
-                 F.max(attribute("retry_count").try_cast("bigint")).alias("max_retry")))
+                 F.max("retries").alias("max_retry")))
 
 
 def version_adoption(events: DataFrame) -> DataFrame:

@@ -52,9 +52,9 @@ def completion_keys(ctx: ReportContext) -> DataFrame:
             .select("order_id", "order_date").distinct())
 
 
-def completion_ids(ctx: ReportContext) -> DataFrame:
-    """Distinct order ids listed as completed on some covered date."""
-    return completion_keys(ctx).select("order_id").distinct()
+def completed_ids(ctx: ReportContext) -> DataFrame:
+    """Distinct ids of the orders completed on some covered date."""
+    return completed_orders(ctx.materialize_day_orders()).select(F.col("id").alias("order_id")).distinct()
 
 
 def region_day_orders(ctx: ReportContext) -> DataFrame:
@@ -126,7 +126,7 @@ def fare_totals(ctx: ReportContext) -> DataFrame:
     and counts of distance and duration. Pre-aggregating per order keeps the later join one row
     per order, so an order with two current fares does not inflate the other metrics.
     """
-    listed = completion_ids(ctx)
+    listed = completed_ids(ctx)
     fares = current_final_fares(ctx.tables.order_fares).join(listed, "order_id", "left_semi")
     full = F.lit(True)
     for d in DISCOUNTS:
@@ -145,7 +145,7 @@ def fare_totals(ctx: ReportContext) -> DataFrame:
 
 def location_totals(ctx: ReportContext) -> DataFrame:
     """Per completed order of the covered dates: sum and count of non-null approach distances."""
-    listed = completion_ids(ctx)
+    listed = completed_ids(ctx)
     locations = ctx.tables.order_locations.join(listed, "order_id", "left_semi")
     return locations.groupBy("order_id").agg(
         F.sum("accept_start_trip_distance").alias("dry_run_total"),
@@ -172,14 +172,13 @@ def first_app_orders(orders: DataFrame, cfg: ReportConfig) -> DataFrame:
 def first_time_app_pairs(ctx: ReportContext) -> DataFrame:
     """(customer, city, report_date) of pairs whose first app order was picked up on a covered date.
 
-    Equivalent to "earliest app pickup date = D" but cheaper than reducing all history to a
-    per-pair minimum: the earliest date of pairs with an app order in the range, minus pairs
-    with one before the range. The history side is reduced to distinct pairs map-side first, so
-    a customer with a huge order history contributes one row per task to the shuffle.
+    These are the pairs with an app order in the range and none before it. The few pairs of the
+    range are written first; of all earlier orders only theirs are then shuffled, as distinct pairs.
     """
     keys = ["customer_id", "geo_region_id"]
     app = app_completed_orders(ctx.tables.spot_orders, ctx.cfg).select(*keys, "pickup_time")
-    in_range = (app.filter(in_day(F.col("pickup_time"), ctx.lo, ctx.hi)).groupBy(*keys)
-                .agg(F.min(epoch_to_date(F.col("pickup_time"), ctx.cfg.zone)).alias("report_date")))
-    earlier = app.filter(F.col("pickup_time") < ctx.lo).select(*keys).distinct()
-    return in_range.join(earlier.join(in_range, keys, "left_semi"), keys, "left_anti")
+    in_range = ctx.written(
+        app.filter(in_day(F.col("pickup_time"), ctx.lo, ctx.hi)).groupBy(*keys)
+        .agg(F.min(epoch_to_date(F.col("pickup_time"), ctx.cfg.zone)).alias("report_date")), "app-pairs")
+    earlier = app.filter(F.col("pickup_time") < ctx.lo).join(in_range, keys, "left_semi").select(*keys).distinct()
+    return in_range.join(earlier, keys, "left_anti")

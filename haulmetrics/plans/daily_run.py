@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, ReportConfig
 from ..operators.context import ReportContext, as_date
 from ..operators.demand import DEMAND_COLUMNS
-from ..operators.orders import region_day_orders
 from ..operators.supply import SUPPLY_COLUMNS
 from ..session import work_dir
 from ..sinks.csv import export_csv
@@ -89,13 +87,9 @@ def run_day(spark: SparkSession, base: str, report_date, history_root: str, expo
     day = as_date(report_date)
     ctx = ReportContext(Tables(spark, base), cfg.with_date(day))
     history = ReportHistory(spark, history_root)
-    shared = region_day_orders(ctx).persist(StorageLevel.MEMORY_AND_DISK)
-    ctx.day_orders_table = shared
-    try:
-        history.demand.replace_day(daily_demand_report(spark, base, ctx=ctx), day)
-        history.supply.replace_day(daily_supply_report(spark, base, ctx=ctx), day)
-    finally:
-        shared.unpersist()
+    ctx.materialize_day_orders()
+    history.demand.replace_day(daily_demand_report(spark, base, ctx=ctx), day)
+    history.supply.replace_day(daily_supply_report(spark, base, ctx=ctx), day)
     history.export(export_root, day)
     return history
 
@@ -116,29 +110,38 @@ def date_chunks(dates: list[dt.date], days_per_job: int) -> list[tuple[dt.date,
     return chunks
 
 
+def fill_dates(spark: SparkSession, base: str, history: ReportHistory, dates: list[dt.date], cfg: ReportConfig = DEFAULT,
+               days_per_job: int = 92, stop_after_chunks: int | None = None, tables: Tables | None = None) -> None:
+    """Compute both reports for ``dates``, replace these dates in the histories and record them as finished."""
+    if not dates:
+        return
+    shared = ReportContext(tables or Tables(spark, base), cfg.with_date(min(dates)), min(dates), max(dates))
+    for lo, hi in date_chunks(dates, days_per_job)[:stop_after_chunks]:
+        ctx = shared.for_range(lo, hi)
+        ctx.materialize_day_orders()
+        history.demand.replace_range(daily_demand_report(spark, base, ctx=ctx), lo, hi)
+        history.supply.replace_range(daily_supply_report(spark, base, ctx=ctx), lo, hi)
+        history.mark_finished([lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)])
+
+
 def backfill(spark: SparkSession, base: str, first, last, history_root: str, cfg: ReportConfig = DEFAULT,
-             days_per_job: int = 92, stop_after_chunks: int | None = None) -> ReportHistory:
+             days_per_job: int = 92, stop_after_chunks: int | None = None, redo: bool = False,
+             tables: Tables | None = None) -> ReportHistory:
     """Fill both histories for every date of ``first .. last``, resuming after finished dates.
 
     Each chunk of consecutive unfinished dates is computed as one range plan per report and
     written by one dynamic partition overwrite, then recorded in the ledger. A stop between
     the writes and the ledger entry only means the chunk is redone, replacing the same dates.
-    ``stop_after_chunks`` ends the run early, as an interrupted run would.
+    ``stop_after_chunks`` ends the run early, as an interrupted run would. ``redo`` computes
+    finished dates again as well, for orders completed late or fares corrected since. ``tables``
+    are those under ``base`` if not given.
     """
     first, last = as_date(first), as_date(last)
     history = ReportHistory(spark, history_root)
-    done = history.finished_dates()
+    done = set() if redo else history.finished_dates()
     pending = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     pending = [d for d in pending if d not in done]
-    shared = ReportContext(Tables(spark, base), cfg.with_date(first), first, last)
-    for n, (lo, hi) in enumerate(date_chunks(pending, days_per_job)):
-        if stop_after_chunks is not None and n >= stop_after_chunks:
-            break
-        ctx = shared.for_range(lo, hi)
-        ctx.materialize_day_orders(f"{work_dir(spark, 'backfill-orders')}/day_orders")
-        history.demand.replace_range(daily_demand_report(spark, base, ctx=ctx), lo, hi)
-        history.supply.replace_range(daily_supply_report(spark, base, ctx=ctx), lo, hi)
-        history.mark_finished([lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)])
+    fill_dates(spark, base, history, pending, cfg, days_per_job, stop_after_chunks, tables)
     return history
 
 

@@ -11,7 +11,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..layers.contracts import ACCOUNT_HISTORIES, ADMINISTRATORS, APP_EVENT_COLUMNS, AWARD_RUNS, BANNERS, \
@@ -158,9 +158,9 @@ class BatchLedger:
     def finished(self) -> DataFrame:
         return self.entries().select("entity", "_etl_batch_id").distinct()
 
-    def committed_runs(self) -> list[str]:
-        """Runs whose output is visible; at most one entry per run (a small list)."""
-        return [r[0] for r in self.entries().select("run_id").distinct().collect()]
+    def committed_runs(self) -> DataFrame:
+        """Runs whose output is visible, as ``run``."""
+        return self.entries().select(F.col("run_id").alias("run")).distinct()
 
     def record(self, batches: DataFrame, run_id: str) -> None:
         (batches.select("entity", "_etl_batch_id").distinct()
@@ -168,6 +168,16 @@ class BatchLedger:
          .write.mode("append").parquet(self.path))
 
 
+# Batches of every entity that are loaded and committed together.
+BATCHES_PER_COMMIT = 100
+
+
+def _same_batch(left: str, right: str) -> Column:
+    """Whether two rows belong to one entity's batch; rows without a batch id make up a batch too."""
+    return ((F.col(f"{left}.entity") == F.col(f"{right}.entity"))
+            & F.col(f"{left}._etl_batch_id").eqNullSafe(F.col(f"{right}._etl_batch_id")))
+
+
 def load_pending_batches(spark: SparkSession, raw_payloads: DataFrame, root: str, max_batches: int | None = None,
                          contracts: list[EntityContract] = INCREMENTAL_CONTRACTS) -> int:
     """Curate every (entity, batch) not yet in the ledger; returns how many batches were loaded.
@@ -181,14 +191,15 @@ def load_pending_batches(spark: SparkSession, raw_payloads: DataFrame, root: str
     """
     ledger = BatchLedger(spark, f"{root}/_batches")
     entities = [c.entity for c in contracts]
-    pending = (raw_payloads.filter(F.col("entity").isin(*entities))
-               .join(ledger.finished(), ["entity", "_etl_batch_id"], "left_anti"))
+    pending = (raw_payloads.filter(F.col("entity").isin(*entities)).alias("raw")
+               .join(ledger.finished().alias("done"), _same_batch("raw", "done"), "left_anti"))
     if max_batches is not None:
         firsts = pending.groupBy("entity", "_etl_batch_id").agg(F.min("_etl_insert_date_time").alias("_t"))
         order = Window.partitionBy("entity").orderBy("_t", "_etl_batch_id")
         chosen = firsts.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= max_batches)
-        pending = pending.join(chosen.select("entity", "_etl_batch_id"), ["entity", "_etl_batch_id"], "left_semi")
-    run_id = uuid.uuid4().hex
+        pending = pending.alias("raw").join(chosen.alias("chosen"), _same_batch("raw", "chosen"), "left_semi")
+    # The letter in front keeps Spark from reading an id as a number.
+    run_id = f"r{uuid.uuid4().hex}"
     landed = land_parsed(pending, f"{root}/incoming/run={run_id}")
     batches = landed.select("entity", "_etl_batch_id").distinct()
     loaded = batches.count()
@@ -198,17 +209,28 @@ def load_pending_batches(spark: SparkSession, raw_payloads: DataFrame, root: str
     for contract in contracts:
         staged = stage(landed.filter(F.col("entity") == contract.entity), contract, stamp)
         (staged.select(*contract.names, "_etl_batch_id", "_etl_insert_date_time", "_etl_update_date_time", REASONS,
-                       "raw_data", "entity")
-         .write.mode("overwrite").parquet(f"{root}/loaded/{contract.table}/run={run_id}"))
+                       "raw_data", "entity", (F.size(REASONS) > 0).alias("refused"))
+         .write.partitionBy("refused").parquet(f"{root}/loaded/{contract.table}/run={run_id}"))
     ledger.record(batches, run_id)
     return loaded
 
 
 def loaded_rows(spark: SparkSession, root: str, contract: EntityContract) -> DataFrame | None:
-    """Every committed row loaded for one entity (rows of uncommitted runs are not visible)."""
-    runs = BatchLedger(spark, f"{root}/_batches").committed_runs()
-    paths = [f"{root}/loaded/{contract.table}/run={r}" for r in sorted(runs)]
-    return spark.read.parquet(*paths) if paths else None
+    """Every committed row loaded for one entity (rows of uncommitted runs are not visible).
+
+    Accepted and refused rows lie in folders of their own, told apart by ``refused``.
+    """
+    try:
+        rows = spark.read.parquet(f"{root}/loaded/{contract.table}")
+    except AnalysisException:
+        return None
+    return rows.join(BatchLedger(spark, f"{root}/_batches").committed_runs(), "run", "left_semi").drop("run")
+
+
+def curated_rows(spark: SparkSession, root: str, contract: EntityContract) -> DataFrame | None:
+    """The curated table of one entity: the accepted rows of every committed batch."""
+    loaded = loaded_rows(spark, root, contract)
+    return None if loaded is None else loaded.where("NOT refused").select(*contract.names, *AUDIT)
 
 
 def batch_counts(spark: SparkSession, root: str, contracts: list[EntityContract] = INCREMENTAL_CONTRACTS) -> DataFrame:
@@ -219,7 +241,7 @@ def batch_counts(spark: SparkSession, root: str, contracts: list[EntityContract]
         if loaded is None:
             continue
         parts.append(loaded.groupBy("entity", "_etl_batch_id").agg(
-            F.count_if(F.size(REASONS) == 0).alias("accepted"), F.count_if(F.size(REASONS) > 0).alias("rejected")))
+            F.count_if(~F.col("refused")).alias("accepted"), F.count_if("refused").alias("rejected")))
     if not parts:
         return spark.createDataFrame([], "entity string, _etl_batch_id string, accepted long, rejected long")
     out = parts[0]
@@ -229,10 +251,13 @@ def batch_counts(spark: SparkSession, root: str, contracts: list[EntityContract]
 
 
 def incremental_layer_load(spark: SparkSession, base: str, root: str | None = None,
-                           max_batches: int | None = None) -> DataFrame:
-    """Curate raw batches not yet loaded until none remain; counts per (entity, batch)."""
+                           max_batches: int = BATCHES_PER_COMMIT) -> DataFrame:
+    """Curate raw batches not yet loaded until none remain; counts per (entity, batch).
+
+    Every ``max_batches`` batches are committed, so a run that was stopped goes on from there.
+    """
     root = _root(spark, "incremental-load", root)
     raw = _raw(spark, base)
-    while load_pending_batches(spark, raw, root, max_batches) > 0 and max_batches is not None:
+    while load_pending_batches(spark, raw, root, max_batches) > 0:
         pass
     return batch_counts(spark, root)

@@ -35,6 +35,10 @@ SCHEMAS = {
         "return_discount decimal(18,2), referral_discount decimal(18,2), coupon_discount decimal(18,2), "
         "travel_distance decimal(18,3), travel_duration decimal(18,2), created_at timestamp_ntz"
     ),
+    "order_corrections": (
+        "order_id long, changed_at timestamp_ntz, status long, customer_fare_without_previous_due decimal(18,2), "
+        "order_date date, coupon_discount decimal(18,2)"
+    ),
     "order_locations": "id long, order_id long, accept_start_trip_distance decimal(18,3)",
     "drivers": (
         "id long, geo_region_id long, active_status long, intercity_flag long, engagement_type long, "

@@ -172,6 +172,39 @@ def test_incremental_load_resumes_and_loads_each_batch_once(spark, scratch):
                          | (F.col("accepted") + F.col("rejected") != F.col("count"))).count() == 0
 
 
+def test_stopped_load_goes_on_and_equals_one_full_load(spark, scratch, monkeypatch):
+    import pytest
+
+    raw = spark.read.parquet(os.path.join(sf_dir("0.001"), "raw_payloads.parquet"))
+    # Made up for the test: some rows without a batch id.
+    raw = raw.withColumn("_etl_batch_id", F.when(F.crc32("raw_data") % 9 != 0, F.col("_etl_batch_id")))
+    contracts = [ADMINISTRATORS, CONTRACTS["commons_rnr.award_computer_runs"]]
+    one, parts = os.path.join(scratch, "one"), os.path.join(scratch, "parts")
+    L.load_pending_batches(spark, raw, one, contracts=contracts)
+    record, calls = L.BatchLedger.record, []
+
+    def stop_third(self, batches, run_id):
+        calls.append(run_id)
+        if len(calls) == 3:
+            raise RuntimeError("stopped before the third commit")
+        record(self, batches, run_id)
+
+    monkeypatch.setattr(L.BatchLedger, "record", stop_third)
+    with pytest.raises(RuntimeError):
+        for _ in range(3):
+            L.load_pending_batches(spark, raw, parts, max_batches=2, contracts=contracts)
+    monkeypatch.undo()
+    before = L.BatchLedger(spark, f"{parts}/_batches").finished().count()
+    assert before > 0
+    total = raw.where(F.col("entity").isin([c.entity for c in contracts])).select("entity", "_etl_batch_id").distinct().count()
+    assert L.load_pending_batches(spark, raw, parts, contracts=contracts) == total - before
+    assert L.load_pending_batches(spark, raw, parts, contracts=contracts) == 0
+    for contract in contracts:
+        whole, resumed = (L.curated_rows(spark, root, contract).select(*contract.names, "_etl_batch_id") for root in (one, parts))
+        assert whole.count() > 0
+        assert whole.exceptAll(resumed).isEmpty() and resumed.exceptAll(whole).isEmpty()
+
+
 def test_rejects_cover_every_refused_row(spark, scratch):
     rejects = L.layer_rejects(spark, BASE, root=os.path.join(scratch, "r"))
     malformed = rejects.filter(F.array_contains("reasons", "malformed"))
