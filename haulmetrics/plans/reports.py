@@ -1,7 +1,8 @@
 """Daily demand and supply reports and their building blocks, as functions of (spark, tables folder).
 
-Every function reads the tables under ``base`` with declared schemas and returns a lazy
-DataFrame; nothing is collected. ``report_date`` is the one date parameter: it drives every
+Every function reads the tables under ``base`` with declared schemas and returns a DataFrame;
+nothing is collected. Demand reports with fares or first-time users first write the few keys of
+their dates, by which the tables of all history are filtered. ``report_date`` is the one date parameter: it drives every
 filter and the date stamp.
 """
 
