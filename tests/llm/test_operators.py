@@ -209,6 +209,17 @@ def test_backoff_scores_match_plain_counts(docs):
         assert r["score"] == (pytest.approx(np.mean(scores), rel=1e-5) if scores else None)
 
 
+def test_backoff_scores_tell_rare_words_apart(spark):
+    """Made-up words: more than fit in 16 bits, each seen three times and always before the same word."""
+    known = " ".join(f"w{k}" for k in range(70_000))
+    texts = [known, known, known, "w69998 w69999", "w69999 w69998", "new1 new2"]
+    got = {r["doc_id"]: r["score"] for r in backoff_scores(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()}
+    total = 3 * 70_000 + 6
+    assert got[3] == pytest.approx(np.log(4 / 5))
+    assert got[4] == pytest.approx(np.log(0.4 * 5 / total))
+    assert got[5] == pytest.approx(np.log(0.4 / total))
+
+
 def test_empty_tables(spark, docs, vectors, pieces, scratch):
     none, no_vectors = docs.limit(0), vectors.limit(0)
     files = write_token_files(none, scratch, os.path.join(TOKENIZERS, "word_bpe_49k.json"), 2)
