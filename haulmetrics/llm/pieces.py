@@ -9,9 +9,7 @@ import sentencepiece
 
 BLANK = "▁"
 UNKNOWN_PENALTY = 10.0
-# Longer words are encoded in stretches of this many characters.
-LONGEST_WORD = 1000
-WORDS = re.compile(rf"\n|{BLANK}?[^{BLANK}\n]{{1,{LONGEST_WORD - 1}}}|{BLANK}")
+WORDS = re.compile(rf"\n|{BLANK}*[^{BLANK}\n]+|{BLANK}+")
 
 
 @dataclass(frozen=True)
@@ -36,8 +34,8 @@ class Pieces:
 def load_pieces(model_file: str) -> Pieces:
     """Reads a model that has a piece for every byte.
 
-    Pieces with a blank or a line break after their first character are left out: text is
-    encoded word by word, and they never lie in one word. Control pieces match no text.
+    Text is encoded word by word, so a model with pieces that reach from one word into the next
+    is refused. Control pieces match no text.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     scores, ids, spelled, first_byte = {}, {}, [], None
@@ -50,15 +48,16 @@ def load_pieces(model_file: str) -> Pieces:
             spelled.append(b"")
         else:
             spelled.append(piece.replace(BLANK, " ").encode())
-            if BLANK not in piece[1:] and ("\n" not in piece or piece == "\n"):
-                scores[piece], ids[piece] = model.get_score(k), k
+            if WORDS.fullmatch(piece) is None:
+                raise ValueError(f"{model_file} has the piece {piece!r}, which doesn't lie in one word")
+            scores[piece], ids[piece] = model.get_score(k), k
     if first_byte is None:
         raise ValueError(f"{model_file} has no byte pieces, so not every text can be encoded")
     return Pieces(scores, ids, spelled, first_byte)
 
 
 def words_of(text: str | None) -> list[str]:
-    """The words of a text as the pieces spell them: each starts at a blank or a line break.
+    """The words of a text as the pieces spell them, each with all blanks before it; a line break is a word.
 
     A blank goes in front of the text, as in the model's own encoding, so the first word is
     spelled like any other. An empty or missing text has no words.

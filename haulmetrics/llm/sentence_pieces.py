@@ -8,6 +8,8 @@ and ids for every position.
 
 Documents are dealt to chunks. A chunk asks for each of its distinct words once, whatever its
 number of copies, and gets the words' ids back, so that frequent words travel once per chunk.
+The lattice repeats a word for each of its substrings, so very long words are split where their
+text is, by an automaton with the same rules.
 """
 
 from __future__ import annotations
@@ -18,10 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulmetrics.llm.pieces import Pieces, words_of
+from haulmetrics.llm.token_counts import PieceCounter
 
 CHUNK_DOCS = 4000
 # Tasks that build the lattice, for each chunk of documents.
 WORD_TASKS = 3
+# Words of more characters have no lattice.
+LONGEST_WORD = 1000
 
 
 def piece_table(spark: SparkSession, pieces: Pieces) -> DataFrame:
@@ -89,8 +94,7 @@ def encoded(docs: DataFrame, pieces: Pieces, *, id_col: str = "doc_id", text_col
     """Columns ``doc_id``, ``text`` and ``ids`` (array of int) for every row of ``docs``.
 
     A null or empty text has no ids. Repeated rows and null ids are encoded like others; other
-    columns are ignored; an empty table gives an empty result. Words of more than 1,000
-    characters are encoded in stretches of that length. Decoding the ids gives the text back,
+    columns are ignored; an empty table gives an empty result. Decoding the ids gives the text back,
     but for U+2581, the character that pieces write for a blank, which comes back as a blank.
     """
     n_chunks = max(1, -(-docs.count() // CHUNK_DOCS))
@@ -100,7 +104,7 @@ def encoded(docs: DataFrame, pieces: Pieces, *, id_col: str = "doc_id", text_col
     def distinct_words(chunk: pa.Table) -> pa.Table:
         words: set[str] = set()
         for text in chunk["text"]:
-            words.update(words_of(text.as_py()))
+            words.update(word for word in words_of(text.as_py()) if len(word) <= LONGEST_WORD)
         return pa.table({"chunk": pa.array(np.full(len(words), chunk["chunk"][0].as_py(), np.int64)),
                          "word": pa.array(words, pa.string())})
 
@@ -115,6 +119,15 @@ def encoded(docs: DataFrame, pieces: Pieces, *, id_col: str = "doc_id", text_col
         ids = ids.chunk(0) if isinstance(ids, pa.ChunkedArray) and ids.num_chunks else ids
         offsets, values = (ids.offsets.to_numpy(), ids.values.to_numpy()) if len(ids) else (np.zeros(1, int), np.zeros(0, np.int32))
         sizes = np.diff(offsets)
+        long = list({word for text in texts["text"] if len(text.as_py() or "") >= LONGEST_WORD
+                     for word in words_of(text.as_py()) if len(word) > LONGEST_WORD})
+        if long:
+            counter = PieceCounter(pieces)
+            found = [np.array(counter.ids(word), np.int32) for word in long]
+            number.update(zip(long, range(len(number), len(number) + len(long))))
+            sizes = np.concatenate([sizes, [len(x) for x in found]])
+            offsets = np.concatenate([offsets[:-1], offsets[-1] + np.cumsum([0, *map(len, found)])])
+            values = np.concatenate([values[:offsets[len(number) - len(long)]], *found])
         flat, ends = [], [0]
         for text in texts["text"]:
             words = np.fromiter(map(number.__getitem__, words_of(text.as_py())), np.int64)

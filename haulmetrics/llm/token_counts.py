@@ -1,4 +1,4 @@
-"""Token counts of texts under a unigram vocabulary, without building the tokens.
+"""Token counts of texts under a unigram vocabulary, without building the tokens, and the ids of single words.
 
 An Aho-Corasick automaton finds every piece that ends at each character of a word. Walking the
 ends from left to right, the best score and its number of pieces are carried along. The rules
@@ -8,6 +8,8 @@ that starts first; a character without a piece of its own may be spelled in byte
 
 from __future__ import annotations
 
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -19,48 +21,78 @@ from pyspark.sql import functions as F
 from haulmetrics.llm.pieces import Pieces, load_pieces, words_of
 
 MOST_WORDS = 1_000_000
+# Longer words are rarely seen again and not remembered.
+LONGEST_KEPT = 1000
 
 
 class PieceCounter:
     """Counts pieces; remembers the counts of up to a million words between texts."""
 
     def __init__(self, pieces: Pieces):
-        self.unknown = pieces.unknown_score
+        self.pieces, self.unknown, self.longest = pieces, pieces.unknown_score, pieces.longest
         self.found = ahocorasick.Automaton()
         for piece, score in pieces.scores.items():
             self.found.add_word(piece, (len(piece), score))
         self.found.make_automaton()
         self.counts: dict[str, int] = {}
 
-    def word(self, word: str) -> int:
-        """The number of pieces of the best split of one word."""
-        best, counts = [0.0], [0]
-        ending: list[list[tuple[int, float]]] = [[] for _ in word]
-        for end, match in self.found.iter(word):
-            ending[end].append(match)
-        for end, matches in enumerate(ending):
-            top, n, single = None, 0, False
-            for length, score in matches:  # the longest first
-                score += best[end + 1 - length]
+    def steps(self, word: str) -> Iterator[tuple[int, bool]]:
+        """For each character, the length of the last piece of the best split up to it, and whether it is a piece.
+
+        Only the scores that a piece can reach back to are held, so a word may have any length.
+        """
+        size = self.longest + 1
+        best = [0.0] * size
+        matches = self.found.iter(word)
+        at, match = next(matches, (-1, None))
+        for end in range(len(word)):
+            top, last, single = None, 0, False
+            while at == end:  # the longest first
+                length, score = match
+                score += best[(end + 1 - length) % size]
                 single |= length == 1
                 if top is None or score > top:
-                    top, n = score, counts[end + 1 - length] + 1
+                    top, last = score, length
+                at, match = next(matches, (-1, None))
+            known = True
             if not single:
-                score = best[end] + self.unknown
+                score = best[end % size] + self.unknown
                 if top is None or score > top:
-                    top, n = score, counts[end] + len(word[end].encode())
-            best.append(top)
-            counts.append(n)
-        return counts[-1]
+                    top, last, known = score, 1, False
+            best[(end + 1) % size] = top
+            yield last, known
+
+    def word(self, word: str) -> int:
+        """The number of pieces of the best split of one word."""
+        size = self.longest + 1
+        counts = [0] * size
+        for end, (length, known) in enumerate(self.steps(word), 1):
+            counts[end % size] = counts[(end - length) % size] + (1 if known else len(word[end - 1].encode()))
+        return counts[len(word) % size]
+
+    def ids(self, word: str) -> list[int]:
+        """The pieces of the best split of one word; a character without a piece becomes those of its bytes."""
+        lengths = array("h", (length if known else 0 for length, known in self.steps(word)))
+        ids, end = [], len(word)
+        while end:
+            start = end - (lengths[end - 1] or 1)
+            if lengths[end - 1]:
+                ids.append(self.pieces.ids[word[start:end]])
+            else:
+                ids += [self.pieces.first_byte + byte for byte in reversed(word[start].encode())]
+            end = start
+        return ids[::-1]
 
     def text(self, text: str | None) -> int:
         total = 0
         for word in words_of(text):
             n = self.counts.get(word)
             if n is None:
+                n = self.word(word)
                 if len(self.counts) >= MOST_WORDS:
                     self.counts.clear()
-                n = self.counts[word] = self.word(word)
+                if len(word) <= LONGEST_KEPT:
+                    self.counts[word] = n
             total += n
         return total
 

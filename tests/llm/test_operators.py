@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
@@ -17,7 +18,7 @@ from haulmetrics.llm.backoff import backoff_scores
 from haulmetrics.llm.components import connected_components
 from haulmetrics.llm.licenses import NOTICES, PHRASES, Template, find, fold, compile_all
 from haulmetrics.llm.mixing import mixed_documents, with_mix
-from haulmetrics.llm.pieces import load_pieces, words_of
+from haulmetrics.llm.pieces import load_pieces
 from haulmetrics.llm.sentence_pieces import decoded, encoded
 from haulmetrics.llm.simhash import fingerprint, one_per_group, simhash_groups
 from haulmetrics.llm.token_counts import token_count
@@ -111,21 +112,22 @@ def test_language_of_held_out_texts(spark):
     assert lang.train(test.where("text IS NULL")) is None
 
 
-def test_piece_counts_and_ids_match_the_library(docs, pieces):
-    vocabulary = [(f"\0{k}\0", 0.0) for k in range(len(pieces.spelled))]
-    for piece, k in pieces.ids.items():
-        vocabulary[k] = (piece, pieces.scores[piece])
-    for byte in range(256):
-        vocabulary[pieces.first_byte + byte] = (f"<0x{byte:02X}>", 0.0)
-    vocabulary[0] = ("\0unknown", pieces.unknown_score + 10)
+def test_piece_counts_and_ids_match_the_library(spark, docs, pieces):
+    """Whole texts, with every piece of the model in the library's vocabulary."""
+    model = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    vocabulary = [(f"\0{k}\0" if model.is_control(k) or model.is_unknown(k) else model.id_to_piece(k), model.get_score(k))
+                  for k in range(model.get_piece_size())]
     library = Tokenizer(models.Unigram(vocabulary, unk_id=0, byte_fallback=True))
+    spaced = ["def f():\n        return x", " " * 40 + "a    b   c" + " " * 19, "x\n\n   \n y", "a b" + "漢é-ab" * 700 + " c", " " * 2500]
+    more = spark.createDataFrame([(1000 + k, text) for k, text in enumerate(spaced)], "doc_id long, text string")
+    docs = docs.select("doc_id", "text").union(more)
     rows = encoded(docs, pieces).select("text", "ids", decoded(pieces, F.col("ids")).alias("back")).collect()
     assert len(rows) == docs.count()
     for r in rows:
-        assert r["ids"] == [k for word in words_of(r["text"]) for k in library.encode(word).ids]
+        assert r["ids"] == (library.encode("▁" + r["text"].replace(" ", "▁")).ids if r["text"] else [])
         assert r["back"] == (r["text"] or "")
     counts = docs.select("text", token_count(PIECES, F.col("text")).alias("n")).collect()
-    assert sorted(r["n"] for r in counts) == sorted(len(r["ids"]) for r in rows)
+    assert sorted((r["text"] or "", r["n"]) for r in counts) == sorted((r["text"] or "", len(r["ids"])) for r in rows)
 
 
 def test_packed_ids_come_back():
