@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from haulmetrics.llm.backoff import backoff_scores
 from haulmetrics.llm.language import language, train
-from haulmetrics.llm.licenses import NOTICES, PHRASES, license_matches
+from haulmetrics.llm.licenses import LICENSES, NOTICES, PHRASES, license_matches
 from haulmetrics.llm.mixing import with_mix
 from haulmetrics.llm.pieces import load_pieces
 from haulmetrics.llm.sentence_pieces import decoded, encoded
@@ -79,7 +79,7 @@ def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
 def document_licenses(spark: SparkSession, base: str) -> DataFrame:
     """License names and notices in every document."""
     found = _table(spark, base, "documents").select(
-        "doc_id", license_matches(F.col("text"), PHRASES | NOTICES).alias("found"))
+        "doc_id", license_matches(F.col("text"), PHRASES | NOTICES | LICENSES).alias("found"))
     named = F.filter("found.matches", lambda m: m["label"].isin(list(PHRASES)))
     places = F.transform(named, lambda m: m["first_word"])
     # The label of a notice counts beside the name of its license.

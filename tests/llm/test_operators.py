@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer, models
 from haulmetrics.llm import language as lang
 from haulmetrics.llm.backoff import backoff_scores
 from haulmetrics.llm.components import connected_components
-from haulmetrics.llm.licenses import NOTICES, PHRASES, Template, find, fold, compile_all
+from haulmetrics.llm.licenses import LICENSES, MARKUP, NOTICES, PHRASES, Template, find, fold, compile_all
 from haulmetrics.llm.mixing import mixed_documents, with_mix
 from haulmetrics.llm.pieces import load_pieces
 from haulmetrics.llm.sentence_pieces import decoded, encoded
@@ -194,6 +195,36 @@ def test_license_templates_keep_mandatory_words():
     assert find(None, compile_all(PHRASES)) == (0, [])
 
 
+def _original(wording):
+    """A template's wording with the published words in its replaceable regions."""
+    return MARKUP.sub(lambda m: found[1] if (found := re.search('original="([^"]*)"', m[1])) else "", wording)
+
+
+def test_license_templates_read_published_markup():
+    name = '<<var;name="copyright";original="Copyright (c) <year> <holder>";match=".{0,5000}">>'
+    made = Template.compile("n", f'{name} use of <<var;name=a;original=the;match=(?:th(e|is))|an?>> gate by {name} is free')
+    assert made.match(fold("use of this gate by any one of the drivers is free"), 0) == 12
+    assert made.match(fold("use of an gate by is free"), 0) == 7
+    assert made.match(fold("use of that gate by drivers is free"), 0) == 0
+    with pytest.raises(ValueError):
+        Template.compile("n", 'a <<var;name="b";original="b";match="b+">> c')
+
+
+def test_whole_licenses_need_all_their_wording():
+    starts = compile_all(PHRASES | NOTICES | LICENSES)
+    def labels(text):
+        return {m[0] for m in find(text.encode(), starts)[1]}
+    for label, wording in LICENSES.items():
+        text = _original(wording)
+        assert labels(text) & LICENSES.keys() == {label}
+        words = text.split()
+        assert label not in labels(" ".join([*words[:-4], "never", *words[-4:]]))
+    # A made-up condition in the middle makes it another license, which only opens like this one.
+    other = _original(LICENSES["mit-text"]).replace("THE SOFTWARE IS PROVIDED", "Drivers must wait. THE SOFTWARE IS PROVIDED")
+    assert labels(other) == {"mit-grant"}
+    assert labels("Licensed under CC BY 3.0") == {"cc"}
+
+
 def test_backoff_scores_match_plain_counts(docs):
     rows = docs.where("doc_id IS NOT NULL").distinct()
     words = {r["doc_id"]: (r["text"] or "").encode().lower().split() for r in rows.collect()}
