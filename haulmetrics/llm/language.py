@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
@@ -145,13 +145,15 @@ def train(labelled: DataFrame, *, text_col: str = "text", lang_col: str = "lang"
           most_languages: int = 200, **options) -> LanguageModel | None:
     """A model from a bounded sample: about ``per_language`` windows of 64 characters for each language.
 
-    Rows are drawn by a hash of their text and a window by a second hash, so the sample doesn't
-    depend on partitions. Only the ``most_languages`` most frequent languages are learned. Rows
+    Texts are drawn by a hash and a window by a second hash, so the sample doesn't depend on
+    partitions. Copies of a text count once, so they take no other text's place. Only the ``most_languages`` most frequent languages are learned. Rows
     without text, letter or language teach nothing; without any other row there is no model.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
         F.col("lang").isNotNull() & has_letter(F.col("text")))
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    key = F.xxhash64("text")
+    counts = {r["lang"]: r["texts"] for r in rows.groupBy("lang", key.alias("key")).agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("lang").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("texts"))
               .orderBy(F.desc("n"), "lang").limit(most_languages).collect()}
     if not counts:
         return None
@@ -159,8 +161,9 @@ def train(labelled: DataFrame, *, text_col: str = "text", lang_col: str = "lang"
     dice = F.pmod(F.xxhash64(F.lit(1), "text"), F.lit(1_000_003)) / 1_000_003
     start = F.pmod(F.xxhash64(F.lit(2), "text"), F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1) + 1
     sample = (rows.where(F.col("lang").isin(list(counts)) & (dice < F.element_at(parts, F.col("lang"))))
-              .select("lang", F.substr("text", start.cast("int"), F.lit(WINDOW)).alias("window"))
-              .orderBy("lang", "window").limit(2 * per_language * len(counts)).collect())
+              .select("lang", key.alias("key"), F.substr("text", start.cast("int"), F.lit(WINDOW)).alias("window")).distinct()
+              .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("key", "window")))
+              .where(F.col("place") <= 2 * per_language).orderBy("lang", "window").collect())
     sample = [r for r in sample if r["window"].strip()]
     if not sample:
         return None

@@ -113,6 +113,14 @@ def test_language_of_held_out_texts(spark):
     assert lang.train(test.where("text IS NULL")) is None
 
 
+def test_copies_leave_room_for_every_language(spark):
+    """Made-up texts; those of the first language have a hundred copies each."""
+    rows = [(f"{word} {k} {word}", word[:2], copies) for word, copies in (("aato", 100), ("zzim", 1)) for k in range(300)]
+    texts = spark.createDataFrame(rows, "text string, lang string, n int").select(
+        "text", "lang", F.explode(F.sequence(F.lit(1), "n")))
+    assert sorted(lang.train(texts, per_language=20, steps=2).languages) == ["aa", "zz"]
+
+
 def test_piece_counts_and_ids_match_the_library(spark, docs, pieces):
     """Whole texts, with every piece of the model in the library's vocabulary."""
     model = sentencepiece.SentencePieceProcessor(model_file=PIECES)
