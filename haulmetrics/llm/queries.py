@@ -11,7 +11,11 @@ from haulmetrics.llm.backoff import backoff_scores
 from haulmetrics.llm.language import language, train
 from haulmetrics.llm.licenses import LICENSES, NOTICES, PHRASES, license_matches
 from haulmetrics.llm.mixing import with_mix
+from haulmetrics.llm.periodic_runs import collapsed, with_runs
 from haulmetrics.llm.pieces import load_pieces
+from haulmetrics.llm.quality import quality
+from haulmetrics.llm.quality import train as train_quality
+from haulmetrics.llm.ranked_search import ranked_search
 from haulmetrics.llm.sentence_pieces import decoded, encoded
 from haulmetrics.llm.simhash import simhash_groups
 from haulmetrics.llm.token_counts import token_count
@@ -104,3 +108,34 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = simhash_groups(_table(spark, base, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_matches(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty documents that share the most weight of terms with each benchmark item."""
+    return ranked_search(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """How likely every document is of good quality, by a model that has seen no label of the held-out third."""
+    docs = _table(spark, base, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = _table(spark, base, "labels").select("doc_id", F.col("quality").alias("label")).distinct()
+    model = train_quality(docs, docs.select("doc_id", "text").join(labels, "doc_id").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """For every document its strongest run of repeated words, and checksums of all runs and of the text without repeats."""
+    found, runs = with_runs(docs.select("doc_id", "text"))
+    # Quotients of numbers below 2^26 are only equal if they are so exactly.
+    strength = F.transform(runs, lambda r: F.struct((-r["length"] / r["period"]).alias("order"), r["start"].alias("start"),
+                                                    r["period"].alias("period"), r["length"].alias("length")))
+    lines = F.transform(runs, lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.concat(F.array_join(lines, "\n"), F.when(F.size(runs) > 0, "\n").otherwise(""))
+    best = F.array_min(strength)
+    return found.select(
+        "doc_id", F.size(runs).cast("long").alias("n_runs"), best["start"].alias("start"), best["length"].alias("length"),
+        best["period"].alias("period"), F.floor(1000 * best["length"] / best["period"]).alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(collapsed(F.col("text"), F.col(runs)).cast("binary"), 256).alias("collapsed_sha256"))
