@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from .contracts import (ACCOUNT_HISTORIES, ADMINISTRATORS, AWARD_RUNS, BANNERS, COMPLETED_SPOT_ORDERS, CONTRACTS,
                         ORDER_VALUE_SOURCE_COLUMNS, PUBLIC_METADATA, VP_METADATA, EntityContract)
-from ..sinks.versioned import BucketedVersionedTable
 from .staging import PAYLOAD, REASONS, accepted, rejected, stage, with_payload
 
 AUDIT = ["_etl_batch_id", "_etl_insert_date_time", "_etl_update_date_time"]
@@ -100,21 +99,6 @@ def curate(spark: SparkSession, raw_payloads: DataFrame, contract: EntityContrac
     return paths
 
 
-def create_layer_tables(spark: SparkSession, contract: EntityContract, root: str) -> dict[str, str]:
-    """Create or replace the entity's empty raw, staging and curated tables under ``root``.
-
-    The raw table holds the payload as a variant plus the audit columns; staging and curated
-    share the contract's typed schema.
-    """
-    raw_schema = "raw_data variant, _etl_batch_id string, _etl_insert_date_time timestamp_ntz, " \
-                 "_etl_update_date_time timestamp_ntz"
-    paths = {layer: f"{root}/{layer}/{contract.table}" for layer in ("raw", "staging", "curated")}
-    spark.createDataFrame([], raw_schema).write.mode("overwrite").parquet(paths["raw"])
-    for layer in ("staging", "curated"):
-        spark.createDataFrame([], contract.schema_ddl()).write.mode("overwrite").parquet(paths[layer])
-    return paths
-
-
 def order_value_sources(completed_orders: DataFrame) -> DataFrame:
     """Curated completed orders narrowed to the columns lifetime order and value figures read."""
     return completed_orders.select(*ORDER_VALUE_SOURCE_COLUMNS, *AUDIT)
@@ -195,20 +179,6 @@ def flatten_app_events(events: DataFrame, contract: EntityContract, load_time) -
 
 # ---------------------------------------------------------------- newest version per key
 
-class MergedTable(BucketedVersionedTable):
-    """A curated table holding only the newest version of each key, updated by merges.
-
-    The table is split into hash buckets of the key, so a merge rewrites only the buckets its
-    incoming keys fall in.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, key: str, order_columns: list[str], buckets: int = 64):
-        super().__init__(spark, root, key, order_columns, buckets)
-
-    def merge(self, incoming: DataFrame) -> DataFrame:
-        return self.upsert(incoming)
-
-
 ADMIN_VERSION_ORDER = ["updated_at", "_raw_update_date_time", "_etl_batch_id"]
 
 

@@ -14,13 +14,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..layers.catalog import register_tables
 from ..layers.contracts import ACCOUNT_HISTORIES, ADMINISTRATORS, APP_EVENT_COLUMNS, AWARD_RUNS, BANNERS, \
     COMPLETED_SPOT_ORDERS, CONTRACTS, EntityContract
-from ..layers.loads import (ADMIN_VERSION_ORDER, AUDIT, MergedTable, accepted_versions, all_rejects, curate,
+from ..layers.loads import (ADMIN_VERSION_ORDER, AUDIT, accepted_versions, all_rejects, curate, entity_rows,
                             flatten_app_events, land_parsed, land_raw, load_clock, metadata_tables,
                             order_value_sources)
-from ..layers.staging import REASONS, stage
+from ..layers.schema_drift import schema_drift
+from ..layers.staging import PAYLOAD, REASONS, stage, typed_value, with_payload
+from ..operators.places import near_each_other, place_of
 from ..session import work_dir
+from ..sinks.merged import MergedTable
 from ..sinks.versioned import newest_versions
 from ..sources import Tables
 
@@ -38,6 +42,18 @@ def raw_landing(spark: SparkSession, base: str, root: str | None = None) -> Data
     return land_raw(_raw(spark, base), _root(spark, "raw-landing", root))
 
 
+def layer_table_columns(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Create all tables of the three layers, land the raw records in them, and list their columns."""
+    root = _root(spark, "layer-tables", root)
+    landed = land_parsed(_raw(spark, base), f"{root}/landed")
+    return register_tables(spark, landed, root)
+
+
+def raw_schema_drift(spark: SparkSession, base: str) -> DataFrame:
+    """New, missing and retyped fields of each entity's raw records against its curated columns."""
+    return schema_drift(_raw(spark, base))
+
+
 def _curated(spark, base, contract: EntityContract, name: str, root) -> DataFrame:
     return curate(spark, _raw(spark, base), contract, _root(spark, name, root)).curated(spark)
 
@@ -118,6 +134,29 @@ def driver_award_totals(spark: SparkSession, base: str, root: str | None = None)
         F.max("end_date").alias("last_end_date"))
 
 
+def nearby_completed_orders(spark: SparkSession, base: str, metres: float = 2000.0) -> DataFrame:
+    """For every completed order, how many others were accepted near by, and the nearest of them.
+
+    Orders come from the raw records, in their newest version each, whether or not the curated load accepts
+    them: an order takes part if its id is a whole number and its driver's place is known.
+    """
+    records = with_payload(entity_rows(_raw(spark, base), COMPLETED_SPOT_ORDERS.entity))
+
+    def field(name):
+        return F.variant_get(PAYLOAD, f"$.{name}", "variant")
+
+    updated_at = next(c for c in COMPLETED_SPOT_ORDERS.columns if c.name == "updated_at")
+    id_text = F.try_variant_get(field("id"), "$", "string")
+    whole = id_text.rlike(r"^-?[0-9]{1,38}(\\.0*)?$") & ~F.schema_of_variant(field("id")).isin("BOOLEAN")
+    orders = records.where(whole).select(
+        id_text.cast("decimal(38,0)").alias("id"), place_of(field("driver_acceptance_location")).alias("place"),
+        typed_value(updated_at, field("updated_at")).alias("updated_at"), F.col("_etl_update_date_time").alias("_raw_update_date_time"),
+        "_etl_batch_id")
+    newest = newest_versions(orders, "id", ADMIN_VERSION_ORDER).where("place IS NOT NULL").select("id", "place")
+    return near_each_other(newest, metres).select(
+        F.col("id").alias("order_id"), "neighbours", F.col("nearest_id").alias("nearest_order_id"), "nearest_metres")
+
+
 def account_field_history_asof(spark: SparkSession, base: str, asof="2024-03-01 00:00:00",
                                root: str | None = None) -> DataFrame:
     """Value of every tracked account field as of ``asof``, from the newest version of each change."""

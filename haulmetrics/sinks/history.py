@@ -16,6 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def recover_partitions(spark: SparkSession, table: str) -> None:
+    """Register the partitions already on storage (a new table has none yet)."""
+    try:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    except Exception as err:
+        if "does not exist" not in str(err) and "FileNotFound" not in str(err):
+            raise
+
+
 class HistoryTable:
     """A partitioned history table stored at ``path`` and registered in the session catalog."""
 
@@ -33,12 +42,7 @@ class HistoryTable:
         self.recover_partitions()
 
     def recover_partitions(self) -> None:
-        """Register the date partitions already on storage (a new table has none yet)."""
-        try:
-            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
-        except Exception as err:
-            if "does not exist" not in str(err) and "FileNotFound" not in str(err):
-                raise
+        recover_partitions(self.spark, self.name)
 
     def read(self) -> DataFrame:
         """The whole history, in report column order."""

@@ -1,10 +1,9 @@
-"""Keyed tables kept at the newest row of every key, without a table format that has MERGE.
+"""The newest row of every key, and stream results kept as updates.
 
 ``newest_versions`` reduces rows to one per key (the row with the greatest ordering columns,
 nulls lowest); the reduction is order-free and idempotent, so applying the same rows twice or
-in another order gives the same table. ``BucketedVersionedTable`` stores the result in hash
-buckets with a commit log; ``ChangelogTable`` appends updates per micro-batch and reduces on
-read.
+in another order gives the same table. ``ChangelogTable`` appends updates per micro-batch and
+reduces on read.
 """
 
 from __future__ import annotations
@@ -118,61 +117,3 @@ class ChangelogTable:
     def read(self) -> DataFrame:
         """One row per key; empty (with the row schema given at creation) before any batch."""
         return self._reduced(self._rows())
-
-
-class BucketedVersionedTable:
-    """A keyed table split into hash buckets of the key; an upsert rewrites only the buckets it touches.
-
-    Bucket ``b`` of version ``v`` lives in ``<root>/v=<v>/bucket=<b>``. The commit log records
-    which buckets each version rewrote; a reader takes, per bucket, the newest committed
-    version. An upsert of a few keys therefore costs the size of their buckets, not of the
-    table, and a stopped upsert leaves every bucket on its previous version.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, keys, order_columns: list[str], buckets: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = [keys] if isinstance(keys, str) else list(keys)
-        self.order_columns = order_columns
-        self.buckets = buckets
-        self.log_path = f"{self.root}/_commits"
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def _current(self) -> dict[int, int]:
-        """Newest committed version of every bucket (at most ``buckets`` entries)."""
-        try:
-            log = self.spark.read.schema("version int, bucket int, committed_at timestamp").parquet(self.log_path)
-        except AnalysisException:
-            return {}
-        return {r.bucket: r.version for r in log.groupBy("bucket").agg(F.max("version").alias("version")).collect()}
-
-    def _paths(self, current: dict[int, int], buckets) -> list[str]:
-        return [f"{self.root}/v={current[b]}/bucket={b}" for b in sorted(buckets) if b in current]
-
-    def read(self) -> DataFrame | None:
-        current = self._current()
-        paths = self._paths(current, current.keys())
-        return self.spark.read.parquet(*paths) if paths else None
-
-    def upsert(self, incoming: DataFrame) -> DataFrame | None:
-        """Afterwards each key holds its newest row over everything upserted so far."""
-        rows = incoming.withColumn("bucket", self._bucket())
-        touched = [r[0] for r in rows.select("bucket").distinct().collect()]
-        if not touched:
-            current = self.read()
-            return current if current is not None else incoming.limit(0)
-        current = self._current()
-        paths = self._paths(current, touched)
-        if paths:
-            existing = self.spark.read.schema(incoming.schema).parquet(*paths).withColumn("bucket", self._bucket())
-            rows = existing.unionByName(rows)
-        version = max(current.values(), default=-1) + 1
-        newest = newest_versions(rows, self.keys, self.order_columns)
-        (newest.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket")
-         .parquet(f"{self.root}/v={version}"))
-        (self.spark.createDataFrame([(version, b) for b in touched], "version int, bucket int")
-         .withColumn("committed_at", F.current_timestamp())
-         .write.mode("append").parquet(self.log_path))
-        return self.read()

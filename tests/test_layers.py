@@ -12,9 +12,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from haulmetrics.layers import loads
+from haulmetrics.layers.catalog import create_layer_tables, insert_by_name
 from haulmetrics.layers.contracts import ADMINISTRATORS, AWARD_RUNS, CONTRACTS
+from haulmetrics.layers.schema_drift import schema_drift
 from haulmetrics.layers.staging import stage, with_payload
 from haulmetrics.plans import layer_jobs as L
+from haulmetrics.sinks.merged import MergedTable
 
 from conftest import canonical, sf_dir
 
@@ -146,11 +149,11 @@ def test_merge_is_order_free_and_idempotent(spark, scratch):
     staged = stage(_records(spark, [json.dumps(x) for x in v]), ADMINISTRATORS, CLOCK).filter(F.size("reasons") == 0)
     rows = staged.select(*ADMINISTRATORS.names, *loads.AUDIT, "_raw_update_date_time")
     a, b = rows.filter(F.col("first_name").isin("old", "only")), rows.filter(~F.col("first_name").isin("old", "only"))
-    one = loads.MergedTable(spark, os.path.join(scratch, "m1"), "id", loads.ADMIN_VERSION_ORDER)
+    one = MergedTable(spark, os.path.join(scratch, "m1"), "id", loads.ADMIN_VERSION_ORDER)
     one.merge(a)
     one.merge(b)
     one.merge(b)
-    two = loads.MergedTable(spark, os.path.join(scratch, "m2"), "id", loads.ADMIN_VERSION_ORDER)
+    two = MergedTable(spark, os.path.join(scratch, "m2"), "id", loads.ADMIN_VERSION_ORDER)
     two.merge(b)
     two.merge(a)
     def names(table):
@@ -222,9 +225,9 @@ def test_rejects_cover_every_refused_row(spark, scratch):
 
 
 def test_empty_layer_tables_have_contract_schemas(spark, scratch):
-    paths = loads.create_layer_tables(spark, ADMINISTRATORS, os.path.join(scratch, "t"))
-    assert spark.read.parquet(paths["raw"]).columns[0] == "raw_data"
-    curated = spark.read.parquet(paths["curated"])
+    names = create_layer_tables(spark, ADMINISTRATORS, os.path.join(scratch, "t"))
+    assert spark.table(names["raw"]).columns[0] == "raw_data"
+    curated = spark.table(names["curated"])
     assert curated.columns == ADMINISTRATORS.names + loads.AUDIT
     assert dict(curated.dtypes)["id"] == "decimal(38,0)" and curated.count() == 0
 
@@ -234,13 +237,17 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch):
     staged = stage(_records(spark, docs), ADMINISTRATORS, CLOCK).filter(F.size("reasons") == 0)
     rows = staged.select(*ADMINISTRATORS.names, *loads.AUDIT, "_raw_update_date_time")
     root = os.path.join(scratch, "m")
-    table = loads.MergedTable(spark, root, "id", loads.ADMIN_VERSION_ORDER, buckets=8)
+    table = MergedTable(spark, root, "id", loads.ADMIN_VERSION_ORDER, buckets=8)
     table.merge(rows)
     newer = stage(_records(spark, [json.dumps(dict(BASE_ADMIN, id=3, first_name="x",
                                                    updated_at="2024-02-01 00:00:00"))]),
                   ADMINISTRATORS, CLOCK).select(*ADMINISTRATORS.names, *loads.AUDIT, "_raw_update_date_time")
+    def files():
+        return {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("bucket=")}
+
+    before = files()
     merged = table.merge(newer)
-    assert len([d for d in os.listdir(os.path.join(root, "v=1")) if d.startswith("bucket=")]) == 1
+    assert sum(before[d] != names for d, names in files().items()) == 1
     assert merged.count() == 40
     assert merged.filter("id = 3").first().first_name == "x"
 
@@ -301,3 +308,58 @@ def test_zoned_times_need_date_time_and_offset(spark):
             assert all(got[k] == (None, True) for k in range(2, len(docs)))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_inserts_take_declared_defaults(spark, scratch):
+    names = create_layer_tables(spark, ADMINISTRATORS, os.path.join(scratch, "t"))
+    given = {"id": 1, "admin_mobile": 2, "last_name": None}
+    insert_by_name(spark.createDataFrame([(1, 2, None)], "id long, admin_mobile long, last_name string"),
+                   names["curated"])
+    row = spark.table(names["curated"]).first().asDict()
+    assert row == {c.name: given.get(c.name, c.default) for c in ADMINISTRATORS.columns} | dict.fromkeys(loads.AUDIT)
+    assert create_layer_tables(spark, ADMINISTRATORS, os.path.join(scratch, "t")) == names
+    assert spark.table(names["curated"]).count() == 1
+
+
+def test_layer_tables_list_every_column(spark, scratch):
+    rows = L.layer_table_columns(spark, sf_dir("0.001"), os.path.join(scratch, "t")).collect()
+    assert len({(r.layer, r.table_name) for r in rows}) == 3 * len(CONTRACTS)
+    assert len(rows) == sum(2 * (len(c.columns) + 3) + 4 for c in CONTRACTS.values())
+    level = next(r for r in rows if r.table_name == "curated_administrators" and r.column_name == "email")
+    assert (level.data_type, level.required, level.column_default, level.records) == ("varchar(255)", True, "''", 0)
+    raw = pq.read_table(os.path.join(sf_dir("0.001"), "raw_payloads.parquet")).to_pandas()
+    for contract in CONTRACTS.values():
+        want = sum(_python_reasons(t, contract) != ["malformed"] for t in raw[raw.entity == contract.entity].raw_data)
+        assert {r.records for r in rows if r.table_name == f"raw_{contract.table}"} == {want}
+
+
+def _kinds(value):
+    if value is None:
+        return "null"
+    return {bool: "boolean", int: "number", float: "number", str: "string", list: "array", dict: "object"}[type(value)]
+
+
+def test_schema_drift_matches_a_plain_reading(spark):
+    raw = pq.read_table(os.path.join(BASE, "raw_payloads.parquet")).to_pandas()
+    # Made-up records: another spelling of a key, an unknown entity, an empty record and no record.
+    made = [("x.y", '{"Id": 1, "id": null, "a b.c": [1]}'), ("x.y", "{}"), ("x.z", "[1]"), ("commons_crm.banners", '{"Id": {}, "id": 1.5}')]
+    pairs = [*zip(raw.entity, raw.raw_data), *made]
+    records, seen = {}, {}
+    for entity, text in pairs:
+        try:
+            doc = json.loads(text)
+        except ValueError:
+            continue
+        if isinstance(doc, dict):
+            records[entity] = records.get(entity, 0) + 1
+            for key, value in doc.items():
+                seen.setdefault((entity, key), []).append(_kinds(value))
+    declared = {(c.entity, name) for c in CONTRACTS.values() if c.entity in records for name in c.names}
+    want = []
+    for entity, key in declared | seen.keys():
+        kinds = seen.get((entity, key), [])
+        want.append((entity, key, (entity, key) in declared, records[entity], len(kinds), kinds.count("null"),
+                     sorted(set(kinds) - {"null"})))
+    got = schema_drift(spark.createDataFrame(pairs, "entity string, raw_data string"))
+    assert got.columns == ["entity", "key", "declared", "records", "present", "nulls", "kinds"]
+    assert canonical(got.collect()) == canonical(want)
