@@ -167,20 +167,31 @@ def periodic_runs(texts: DataFrame, keys: list[str], text_col: str = "text") ->
             .where(F.col("length") >= F.greatest(F.lit(LEAST_WORDS), LEAST_PERIODS * F.col("period"))))
 
 
+def may_repeat(texts: pa.Array) -> pa.Array:
+    """Whether a text has any tile that may hold a part of a run."""
+    return pa.array([next(tiles(word_codes(text.as_py() or b"")), None) is not None for text in texts], pa.bool_())
+
+
 def with_runs(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, str]:
     """``docs`` with the runs of every text as an array by start, then period, and that column's name.
 
     The column is ``runs``, with underscores in front if ``docs`` has one of that name. Texts without
     runs, null and empty ones among them, have an empty array. Rows may repeat, and ids too.
+
+    Only the texts with suspicious tiles are written, cut up and joined with their runs. All
+    others go straight to the result, so few texts are shuffled at any size.
     """
     runs, text_key, own_id, own_key = free_names(docs, "runs", "text_key", "run_id", "run_key")
-    keyed = docs.withColumn(text_key, F.xxhash64(F.col(text_col)))
+    suspicious = F.arrow_udf(may_repeat, "boolean")(F.col(text_col).cast("binary"))
+    keyed = written(docs.where(suspicious).withColumn(text_key, F.xxhash64(F.col(text_col))), "repeating-texts")
     narrow = keyed.select(F.col(id_col).alias("id"), F.col(text_key).alias("key"), F.col(text_col).alias("text"))
-    found = written(periodic_runs(narrow, ["id", "key"]).groupBy("id", "key").agg(
-        F.array_sort(F.collect_list(F.struct("start", "period", "length"))).alias("runs")), "periodic-runs")
-    found = found.select(F.col("id").alias(own_id), F.col("key").alias(own_key), F.col("runs").alias(runs))
+    found = periodic_runs(narrow, ["id", "key"]).groupBy(F.col("id").alias(own_id), F.col("key").alias(own_key)).agg(
+        F.array_sort(F.collect_list(F.struct("start", "period", "length"))).alias(runs))
     joined = keyed.join(found, F.col(id_col).eqNullSafe(F.col(own_id)) & (F.col(text_key) == F.col(own_key)), "left")
-    return joined.select(*[F.col(f"`{c}`") for c in docs.columns], F.coalesce(runs, F.array().cast(RUNS)).alias(runs)), runs
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    nothing = F.array().cast(RUNS)
+    return (docs.where(~suspicious).select(*columns, nothing.alias(runs))
+            .union(joined.select(*columns, F.coalesce(runs, nothing).alias(runs)))), runs
 
 
 def without_repeats(text: pa.Array, runs: pa.Array) -> pa.Array:
