@@ -39,7 +39,7 @@ KINDS = np.array([0 if c in b" \t\n\v\f\r" else 2 if c > 127 or chr(c).isalnum()
 _RANDOM = np.random.default_rng(11)
 # Index vectors: two places of each, and their signs.
 PLACES = _RANDOM.integers(DIMENSIONS, size=(1 << BITS, 2))
-SIGNS = _RANDOM.choice(np.array([-1, 1], np.int32), size=(1 << BITS, 2))
+SIGNS = _RANDOM.choice(np.array([-1, 1]), size=(1 << BITS, 2))
 
 
 def word_numbers(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -131,16 +131,15 @@ def word_vectors(texts: DataFrame, text_col: str = "text") -> np.ndarray:
 
 def pooled(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
     """For each text the means of its words' vectors, their squares and their products with the next; zeros without words."""
-    sums, sizes = np.zeros((len(texts), 3 * DIMENSIONS)), np.zeros(len(texts))
+    sums, sizes = np.zeros((len(texts), 3, DIMENSIONS)), np.zeros(len(texts))
     for number, owner, piece in word_numbers(texts):
-        if len(number):
-            first = np.flatnonzero(np.diff(owner, prepend=-1))
-            found = vectors[number]
-            products = np.zeros_like(found)
-            products[:-1] = found[:-1] * found[1:] * (piece[:-1] == piece[1:])[:, None]
-            sums[owner[first]] += np.add.reduceat(np.hstack([found, found * found, products]), first, dtype=np.float64)
-            sizes += np.bincount(owner, minlength=len(texts))
-    return sums / np.maximum(sizes, 1)[:, None]
+        found = vectors[number]
+        first = np.flatnonzero(np.diff(piece, prepend=-1))
+        for text, start, end in zip(owner[first].tolist(), first.tolist(), [*first[1:].tolist(), len(piece)]):
+            x = found[start:end]
+            sums[text] += x.sum(axis=0), np.einsum("ij,ij->j", x, x), np.einsum("ij,ij->j", x[1:], x[:-1])
+            sizes[text] += end - start
+    return sums.reshape(len(texts), -1) / np.maximum(sizes, 1)[:, None]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
