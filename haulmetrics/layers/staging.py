@@ -5,6 +5,8 @@ takes the top-level key of its name. The rules:
 
 * an absent key takes the column default (or null); a JSON null stays null;
 * a present, non-null value that does not convert to the column type is a ``type:`` failure;
+* numbers may come as text in plain digits (``-12.50``, not ``1e3``, ``1,200`` or with blanks), and
+  are rounded half up to the column's decimals, as a cast does: 1.5 is 2 in a whole-number column;
 * a required column left null (and not already a type failure) is a ``required:`` failure;
 * a string longer than its limit is a ``length:`` failure;
 * text that is not a JSON object is ``malformed`` and gets no other reason.
@@ -26,6 +28,8 @@ REASONS = "reasons"
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 # Zoned times are ISO 8601 text with date, time and an offset or Z.
 ZONED_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:?\d{2})$"
+# Numbers as text.
+NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 _WKT_POINT = r"^\s*POINT\s*\(\s*(-?[0-9]+(?:\.[0-9]+)?)\s+(-?[0-9]+(?:\.[0-9]+)?)\s*\)\s*$"
 
@@ -66,7 +70,8 @@ def typed_value(spec: ColumnSpec, v: Column) -> Column:
     if spec.type == "boolean":
         return F.when(_kind(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
     if spec.type.startswith("decimal") or spec.type == "bigint":
-        return F.when(_kind(v) != "BOOLEAN", F.try_variant_get(v, "$", spec.type))
+        plain = (_kind(v) != "STRING") | F.try_variant_get(v, "$", "string").rlike(NUMBER_TEXT)
+        return F.when((_kind(v) != "BOOLEAN") & plain, F.try_variant_get(v, "$", spec.type))
     if spec.type == "point":
         coords = F.try_variant_get(v, "$.coordinates", "array<double>")
         geojson = F.when((F.try_variant_get(v, "$.type", "string") == "Point") & (F.size(coords) == 2),

@@ -147,6 +147,29 @@ def backfill(spark: SparkSession, base: str, first, last, history_root: str, cfg
 
 # ---------------------------------------------------------------- query entry points
 
+def labelled_report_export(spark: SparkSession, base: str, report_date=None, root: str | None = None,
+                           cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Append one date's reports to a history of runs and export it for readers, with display labels.
+
+    Every run stays in this history, so a date that is run twice is in it twice. Returned is what
+    the exported files hold: one row per report, line, and labelled figure.
+    """
+    day = as_date(report_date) if report_date else cfg.report_date
+    root = root or work_dir(spark, "labelled-export")
+    ctx = ReportContext(Tables(spark, base), cfg.with_date(day)).materialize_day_orders()
+    history = ReportHistory(spark, f"{root}/history")
+    history.demand.append(daily_demand_report(spark, base, ctx=ctx))
+    history.supply.append(daily_supply_report(spark, base, ctx=ctx))
+    parts = []
+    for report, path in zip(("demand", "supply"), history.export(f"{root}/exports", day, labelled=True)):
+        lines = spark.read.option("header", True).csv(path)
+        keys = lines.columns[:3]
+        long = lines.unpivot(keys, lines.columns[3:], "label", "value")
+        parts.append(long.select(F.lit(report).alias("report"), *[F.col(f"`{c}`").alias(n) for c, n in zip(keys, ("city_id", "city", "report_date"))],
+                                 "label", "value"))
+    return parts[0].unionByName(parts[1])
+
+
 def daily_report_run(spark: SparkSession, base: str, report_date=None, history_root: str | None = None,
                      export_root: str | None = None, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Run one date end to end; rows per (report, report_date) stored after the run."""

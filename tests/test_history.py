@@ -153,3 +153,19 @@ def test_replace_range_clears_dates_that_became_empty(spark, scratch):
     dates = {r[0] for r in history.demand.read().select("report_date").distinct().collect()}
     assert dates == {first, last}
     assert history.demand.read().count() == report.filter(F.col("report_date") != gone).count()
+
+
+def test_labelled_export_holds_the_appended_runs(spark, scratch):
+    from haulmetrics.plans import reports as R
+    from haulmetrics.sinks.labels import DEMAND_LABELS, SUPPLY_LABELS
+
+    base = sf_dir("0.01")
+    demand, supply = R.daily_demand_report(spark, base).collect(), R.daily_supply_report(spark, base).collect()
+    once = D.labelled_report_export(spark, base, root=scratch).collect()
+    assert len(once) == 23 * len(demand) + 13 * len(supply)
+    assert {r.label for r in once} == {*DEMAND_LABELS.values(), *SUPPLY_LABELS.values()} - {"City id", "City", "Date"}
+    got = {(r.city_id, r.label): r.value for r in once if r.report == "demand"}
+    for r in demand:
+        assert int(got[str(r.geo_region_id), DEMAND_LABELS["completed"]]) == r.completed
+        assert float(got[str(r.geo_region_id), DEMAND_LABELS["net_revenue"]]) == r.net_revenue
+    assert D.labelled_report_export(spark, base, root=scratch).count() == 2 * len(once)

@@ -168,16 +168,26 @@ def test_results_do_not_depend_on_partition_count(spark):
 
 
 def test_history_scans_get_runtime_filters_at_scale(spark):
-    key = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
-    before = spark.conf.get(key)
+    """Where the day's keys are too many to broadcast, a Bloom filter of them thins out the history."""
+    conf = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in conf}
     try:
-        spark.conf.set(key, "1")
-        plan = plan_text(R.demand_revenue_and_trip(spark, BASE))
-        history = plan_text(R.demand_customer_counts(spark, BASE))
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        plans = [plan_text(q(spark, BASE)) for q in (R.demand_revenue_and_trip, R.demand_customer_counts)]
     finally:
-        spark.conf.set(key, before)
-    assert "might_contain" in plan
-    assert "might_contain(scalar-subquery" in history and "xxhash64(customer_id" in history
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert all("might_contain" in plan for plan in plans)
+
+
+def test_history_is_filtered_by_the_day_s_keys_before_its_shuffle(spark):
+    lines = plan_text(R.demand_customer_counts(spark, BASE), "formatted").split("\n\n")[0].splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-*|")) for line in lines]
+    semi = next(k for k, line in enumerate(lines) if "BroadcastHashJoin LeftSemi" in line)
+    end = next((k for k in range(semi + 1, len(lines)) if depth[k] <= depth[semi]), len(lines))
+    below = [line for line in lines[semi + 1: end] if "Exchange" in line]
+    assert below and all("BroadcastExchange" in line for line in below)
 
 
 def test_results_do_not_depend_on_session_time_zone(spark, scratch):

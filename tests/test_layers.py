@@ -45,9 +45,10 @@ def _python_reasons(text: str, contract) -> list[str]:
                     bad = True
                 else:
                     try:
-                        value = decimal.Decimal(str(raw).strip())
+                        value = decimal.Decimal(str(raw))
                     except decimal.InvalidOperation:
                         bad = True
+                    bad |= isinstance(raw, str) and not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)", raw)
             elif t == "timestamp_ntz":
                 bad = not (isinstance(raw, str) and re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?", raw))
                 value = None if bad else raw
@@ -363,3 +364,12 @@ def test_schema_drift_matches_a_plain_reading(spark):
     got = schema_drift(spark.createDataFrame(pairs, "entity string, raw_data string"))
     assert got.columns == ["entity", "key", "declared", "records", "present", "nulls", "kinds"]
     assert canonical(got.collect()) == canonical(want)
+
+
+def test_numbers_as_text_are_plain_digits(spark):
+    # Made-up levels: only plain digits are numbers; a fraction is rounded.
+    given = [12, "12", "-3", "1.5", 1.5, "1e3", " 12 ", "1,200", "abc", True]
+    docs = [json.dumps(dict(BASE_ADMIN, id=k, level=v)) for k, v in enumerate(given)]
+    rows = {int(r.id): r for r in stage(_records(spark, docs), ADMINISTRATORS, CLOCK).select("id", "level", "reasons").collect()}
+    assert [rows[k].level for k in range(5)] == [12, 12, -3, 2, 2]
+    assert all(rows[k].level is None and "type:level" in rows[k].reasons for k in range(5, 10))
