@@ -183,11 +183,10 @@ def test_history_scans_get_runtime_filters_at_scale(spark):
 
 def test_history_is_filtered_by_the_day_s_keys_before_its_shuffle(spark):
     lines = plan_text(R.demand_customer_counts(spark, BASE), "formatted").split("\n\n")[0].splitlines()
-    depth = [len(line) - len(line.lstrip(" :+-*|")) for line in lines]
-    semi = next(k for k, line in enumerate(lines) if "BroadcastHashJoin LeftSemi" in line)
-    end = next((k for k in range(semi + 1, len(lines)) if depth[k] <= depth[semi]), len(lines))
-    below = [line for line in lines[semi + 1: end] if "Exchange" in line]
-    assert below and all("BroadcastExchange" in line for line in below)
+    semi = next(k for k, line in enumerate(lines) if "BroadcastHashJoin LeftSemi BuildRight" in line)
+    # The filtered side comes first, then the broadcast one.
+    filtered = lines[semi + 1: next(k for k in range(semi + 1, len(lines)) if "BroadcastExchange" in lines[k])]
+    assert any("Scan parquet" in line for line in filtered) and not any("Exchange" in line for line in filtered)
 
 
 def test_results_do_not_depend_on_session_time_zone(spark, scratch):
