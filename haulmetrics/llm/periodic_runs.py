@@ -64,10 +64,13 @@ def tiles(codes: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
             hashes = _mixed(hashes[:-width] * np.uint64(3) + hashes[width:])
             width *= 2
         # Block hashes are odd, so the zeros behind the end equal none of them.
-        blocks = np.concatenate([hashes | np.uint64(1), np.zeros(high, np.uint64)])
-        later = np.lib.stride_tricks.sliding_window_view(blocks[low:], high - low)[::spacing]
-        own = blocks[: len(hashes): spacing][: len(later), None]
-        for boundary in (np.flatnonzero((later[: len(own)] == own).any(axis=1)) * spacing).tolist():
+        blocks = np.concatenate([hashes | np.uint64(1), np.zeros(2 * high, np.uint64)])
+        n_boundaries = -(-len(hashes) // spacing)
+        # A row for each boundary: the blocks at distances ``low`` to ``high - 1``.
+        shift = low if low == spacing else 0
+        later = blocks[shift: shift + n_boundaries * spacing].reshape(n_boundaries, spacing)[:, low - shift:]
+        own = blocks[: n_boundaries * spacing: spacing, None]
+        for boundary in (np.flatnonzero((later == own).any(axis=1)) * spacing).tolist():
             first = max(0, boundary - spacing)
             yield low, boundary, first, codes[first: boundary + 4 * spacing]
         low, high = high, 2 * high
