@@ -142,19 +142,19 @@ def fit(texts: list[bytes], labels: list[str], *, hidden: int = HIDDEN, steps: i
 
 
 def train(labelled: DataFrame, *, text_col: str = "text", lang_col: str = "lang", per_language: int = 2000,
-          most_languages: int = 200, **options) -> LanguageModel | None:
+          **options) -> LanguageModel | None:
     """A model from a bounded sample: about ``per_language`` windows of 64 characters for each language.
 
     Texts are drawn by a hash and a window by a second hash, so the sample doesn't depend on
-    partitions. Copies of a text count once, so they take no other text's place. Only the ``most_languages`` most frequent languages are learned. Rows
-    without text, letter or language teach nothing; without any other row there is no model.
+    partitions. Copies of a text count once, so they take no other text's place. Every language is
+    learned. Rows without text, letter or language teach nothing; without any other row there is
+    no model.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
         F.col("lang").isNotNull() & has_letter(F.col("text")))
     key = F.xxhash64("text")
-    counts = {r["lang"]: r["texts"] for r in rows.groupBy("lang", key.alias("key")).agg(F.count(F.lit(1)).alias("n"))
-              .groupBy("lang").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("texts"))
-              .orderBy(F.desc("n"), "lang").limit(most_languages).collect()}
+    counts = {r["lang"]: r["count"] for r in rows.select("lang", key.alias("key")).distinct().groupBy("lang").count()
+              .orderBy(F.desc("count"), "lang").collect()}
     if not counts:
         return None
     parts = F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, min(1.0, per_language / n))])

@@ -7,7 +7,7 @@ mix is a house of blocks of ``block_words`` words: the blocks go, one by one, to
 the highest quotients ``votes / (2 * seats - 1)``, a cell's votes being its part of the
 source's target. Within a cell the documents stand in a seeded order and the cell's blocks are
 taken from the front, starting over when the words run out. So a document is taken whole, more
-than once, not at all, or (where the last block ends) for its first words.
+than once, not at all, or (where the last block ends) in part.
 
 All of it is DataFrame expressions. The only windows without a partition key run over the
 sources and over the cells, of which there are at most a few ten thousand besides two per
@@ -141,20 +141,17 @@ def with_mix(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: every row of ``docs`` as often as it is taken, a last part cut after its words.
+    """The mix itself: every row of ``docs`` as often as it is taken, always with its whole text.
+
+    A document that the mix takes a part of is taken whole once more if that part is at least half
+    of it, and else left at its whole passes. There is one such document per cell at most, so
+    sources stay within half a document per cell of what ``with_mix`` counts.
 
     The columns are those of ``docs``; rows of which nothing is taken are left out. Options are
     those of ``with_mix``.
     """
-    text_col = options.get("text_col", "text")
     mixed, (size, _, _, taken, passes) = with_mix(docs, **options)
-    copy = free_names(mixed, "copy_words")[0]
     rest = F.col(taken) - F.col(passes) * F.col(size)
-    copies = F.concat(F.array_repeat(F.col(size), F.col(passes)),
-                      F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<bigint>")))
-    copied = mixed.where(F.col(taken) > 0).withColumn(copy, F.explode(copies))
-    # The first words of a text: everything up to the blank after the last of them.
-    words = F.slice(F.regexp_extract_all(F.col(text_col), F.lit(rf"(\s*{WORD_PATTERN})"), F.lit(1)), 1,
-                    F.col(copy).cast("int"))
-    text = F.when(F.col(copy) < F.col(size), F.array_join(words, "")).otherwise(F.col(text_col))
-    return copied.withColumn(text_col, text).select(*[F.col(f"`{c}`") for c in docs.columns])
+    copies = F.col(passes) + F.when((rest > 0) & (2 * rest >= F.col(size)), 1).otherwise(0)
+    copied = mixed.where(F.col(taken) > 0).withColumn(passes, F.explode(F.array_repeat(F.lit(1), copies)))
+    return copied.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -69,8 +69,20 @@ def test_mix_reaches_targets_and_repeats(docs):
         assert abs(sum(r[taken] for r in own) - own[0][target]) <= len(own)
     again, _ = with_mix(docs.repartition(7), block_words=1)
     assert sorted(map(str, again.collect())) == sorted(map(str, rows))
-    words = sum(len(r["text"].encode().split()) for r in mixed_documents(docs, block_words=1).collect())
-    assert words == sum(r[taken] for r in rows)
+
+
+def test_mixed_documents_are_whole_input_rows(docs):
+    mixed, (size, _, _, taken, _) = with_mix(docs, block_words=1)
+    want = {}
+    for r in mixed.collect():
+        copies, rest = divmod(r[taken], r[size] or 1)
+        copies += rest > 0 and 2 * rest >= r[size]
+        key = tuple(r[c] for c in docs.columns)
+        want[key] = want.get(key, 0) + (copies if r[taken] else 0)
+    got = {}
+    for r in mixed_documents(docs, block_words=1).collect():
+        got[tuple(r)] = got.get(tuple(r), 0) + 1
+    assert got == {k: n for k, n in want.items() if n}
 
 
 def _plain_fingerprint(text):
@@ -191,6 +203,18 @@ def test_top_inner_products_match_all_pairs(vectors):
     assert list(map(tuple, got)) == want
 
 
+def test_top_inner_products_of_huge_vectors(spark):
+    """Made-up vectors with components beyond 32 and 64 bits; pairs whose score needs more than 64 bits can't be returned."""
+    whole = {0: [1.5, -2.0], 1: [9_000_000.0, 1.0], 2: [0.25, 3.0], 3: [1e12, 0.001], 4: [-9_000_000.0, 7.0], 5: [1e300, 0.0], 50: [0.0, 1.0]}
+    rows = spark.createDataFrame(list(whole.items()), "vec_id long, embedding array<double>")
+    got = top_inner_products(rows, F.col("vec_id").isin(0, 1, 3, 5, 50)).orderBy("query_id", "rank").collect()
+    scaled, want = {k: [int(256 * x // 1) for x in v] for k, v in whole.items()}, []
+    for q in (0, 1, 3, 5, 50):
+        scores = [(-sum(a * b for a, b in zip(scaled[q], v)), k) for k, v in scaled.items() if k != q]
+        want += [(q, n, k, -s) for n, (s, k) in enumerate(sorted(x for x in scores if abs(x[0]) < 2 ** 63)[:5], 1)]
+    assert list(map(tuple, got)) == want and want[0][2] == 3
+
+
 def test_license_templates_keep_mandatory_words():
     notice = Template.compile("n", "under the <<beginOptional>>new <<var;words=2>><<endOptional>> Gate License")
     assert notice.match(fold("Under THE gate license."), 0) == 4
