@@ -33,17 +33,23 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of every group of near-duplicates."""
+    """Keeps one document of every group of near-duplicates, the one with the smallest id.
+
+    Null and blank texts are near-duplicates of each other.
+    """
     return one_per_group(docs, shingle_words=3, max_bits=3)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats, keeps, cuts or leaves out documents so that the sources come near their target weights."""
+    """Repeats, keeps or leaves out whole documents so that the sources come near their target weights.
+
+    Texts without words are left out; rows that repeat count one by one.
+    """
     return mixed_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of every document of the mix."""
+    """The SentencePiece ids of every document of the mix, repeats included; none for a null or empty text."""
     return encoded(docs, load_pieces(tokenizer_path("piece_bpe_32k.model"))).select("doc_id", "ids")
 
 
