@@ -1,4 +1,4 @@
-"""Customer figures kept up to date from each day's rows: first app orders and active customers."""
+"""Customer figures: first app orders and active customers kept up to date day by day, and who comes back."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReportConfig
 from ..functions import epoch_to_date
+from ..operators.customers import weekly_retention, with_next_pickup
 from ..operators.orders import app_completed_orders
 from ..session import work_dir
 from ..sources import Tables
@@ -110,3 +111,29 @@ def rolling_active_customers(spark: SparkSession, base: str, root: str | None =
         return F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < days, F.col("customers")))), F.lit(0))
 
     return windows.groupBy("geo_region_id", "day").agg(estimate(7).alias("active_7_days"), estimate(28).alias("active_28_days"))
+
+
+def customer_retention_cohorts(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Per home city and week of first order, how many customers complete orders in each later week."""
+    tables = Tables(spark, base)
+    customers = tables.customers.select("id", "geo_region_id", epoch_to_date("first_order_time", cfg.zone).alias("first_day"))
+    orders = completed_live_orders(tables.spot_orders, cfg).select("customer_id", epoch_to_date("pickup_time", cfg.zone).alias("day"))
+    return weekly_retention(customers, orders)
+
+
+def lost_bookings(spark: SparkSession, base: str, hours: int = 24, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Per city and cancel reason, how many cancelled bookings were replaced within ``hours``, later or never.
+
+    A booking is replaced by any completed one that the customer made at the same time or later
+    and whose pickup is at most ``hours`` after its own.
+    """
+    done, cancelled = F.col("status") == cfg.status_completed, F.col("status") == cfg.status_cancelled
+    bookings = Tables(spark, base).spot_orders.where(
+        (F.col("order_type") == cfg.reported_order_type) & F.col("deleted_at").isNull() & (done | cancelled)
+    ).select("customer_id", "created_at", "pickup_time", "geo_region_id", "cancel_reason_id", done.alias("completed"))
+    never = F.col("next_pickup").isNull()
+    replaced = F.coalesce(F.col("next_pickup") <= F.col("pickup_time") + hours * 3600, F.lit(False))
+    return with_next_pickup(bookings).where("NOT completed").groupBy("geo_region_id", "cancel_reason_id").agg(
+        F.count(F.lit(1)).alias("cancelled"), F.count_if(replaced).alias("replaced"),
+        F.count_if(~never & ~replaced).alias("returned_later"), F.count_if(never).alias("never_returned"),
+        F.count_distinct(F.when(never, F.col("customer_id"))).alias("customers_lost"))

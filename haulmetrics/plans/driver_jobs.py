@@ -1,4 +1,4 @@
-"""Driver jobs: time spent on trips, and the app's state when orders were accepted."""
+"""Driver jobs: time spent on trips, the app's state when orders were accepted, and what it reported of them."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReportConfig
 from ..operators.context import ReportContext
+from ..operators.app_reports import last_order_states
 from ..operators.driver_time import online_and_busy, with_app_state
 from ..operators.orders import in_known_region
 from ..sources import Tables
@@ -45,3 +46,22 @@ def order_acceptance_context(spark: SparkSession, base: str, cfg: ReportConfig =
         F.col("id").alias("order_id"), "driver_id", F.col("version.value").alias("app_version"),
         F.col("version.seen_at").alias("version_seen_at"), (~F.col("offline.value")).alias("is_online"),
         F.col("offline.seen_at").alias("online_seen_at"))
+
+
+def app_order_reconciliation(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Bookings whose last state reported by a driver's app contradicts their own status or driver.
+
+    A report is right about the state if ``completed`` and ``cancelled`` stand for the booking's
+    own status and any other state for a booking that is still open.
+    """
+    tables = Tables(spark, base)
+    ends = {"completed": cfg.status_completed, "cancelled": cfg.status_cancelled}
+    expected = F.create_map(*[F.lit(x) for pair in ends.items() for x in pair])[F.col("app_state")]
+    status = F.col("status")
+    status_conflict = F.coalesce(status != expected, status.isin(*ends.values()), F.lit(False))
+    driver_conflict = ~F.coalesce(F.col("driver_id") == F.col("app_driver_id"), F.lit(False))
+    orders = tables.spot_orders.select(F.col("id").alias("order_id"), "status", "driver_id")
+    return (last_order_states(tables.driver_app_events).join(orders, "order_id")
+            .select("order_id", "app_state", "status", "reported_at", "app_driver_id", "driver_id",
+                    status_conflict.alias("status_conflict"), driver_conflict.alias("driver_conflict"))
+            .where("status_conflict OR driver_conflict"))

@@ -10,6 +10,8 @@ import random
 
 from pyspark.sql import functions as F
 
+from haulmetrics.operators.app_reports import last_order_states
+from haulmetrics.operators.customers import weekly_retention, with_next_pickup
 from haulmetrics.operators.driver_time import online_and_busy, with_app_state
 from haulmetrics.operators.places import near_each_other, place_of
 from haulmetrics.plans import customer_jobs as C
@@ -153,3 +155,44 @@ def test_nearby_orders_take_the_newest_version_of_each(spark):
     rows = L.nearby_completed_orders(spark, sf_dir("0.01"))
     assert rows.count() == rows.select("order_id").distinct().count() > 0
     assert rows.where("(neighbours = 0) != (nearest_order_id IS NULL)").isEmpty()
+
+
+def test_next_pickup_matches_a_search_of_all_bookings(spark):
+    """Made-up bookings of few customers within few hours, with equal times and repeated rows."""
+    start = dt.datetime(2024, 1, 10, 22, 30)
+    rows = [(RNG.choice([1, 2, 3, None]), start + dt.timedelta(minutes=15 * RNG.randint(0, 30)), RNG.randint(0, 50), RNG.random() < 0.4)
+            for _ in range(200)]
+    rows += rows[:9]
+    want = [(c, at, pickup, done, min((p for k, t, p, d in rows if d and c and k == c and t >= at), default=None))
+            for c, at, pickup, done in rows]
+    df = spark.createDataFrame(rows, "customer_id long, created_at timestamp_ntz, pickup_time long, completed boolean")
+    assert canonical(with_next_pickup(df).collect()) == canonical(want)
+    assert with_next_pickup(df.limit(0)).collect() == []
+
+
+def test_weekly_retention_counts_whole_cohorts(spark):
+    monday = dt.date(2024, 1, 8)
+    customers = spark.createDataFrame([(1, 5, monday), (2, 5, monday + dt.timedelta(6)), (3, None, monday), (4, 5, None)],
+                                      "id long, geo_region_id long, first_day date")
+    orders = spark.createDataFrame([(1, monday), (1, monday + dt.timedelta(6)), (1, monday + dt.timedelta(7)), (1, monday - dt.timedelta(1)),
+                                    (3, monday + dt.timedelta(14)), (4, monday), (9, monday)], "customer_id long, day date")
+    assert canonical(weekly_retention(customers, orders).collect()) == canonical([
+        (5, monday, 0, 2, 1, 2, 0.5), (5, monday, 1, 2, 1, 1, 0.5), (None, monday, 2, 1, 1, 1, 1.0)])
+
+
+def test_last_order_state_takes_only_text_and_plain_names(spark):
+    """Made-up reports: the last one counts; numbers, leading zeros and broken JSON don't."""
+    at = dt.datetime(2024, 1, 10, 9)
+    later = at + dt.timedelta(hours=1)
+    rows = [("order_state_change", at, at, 1, '{"order_id": "CRN7", "state": "completed"}'),
+            ("order_state_change", at, later, 1, '{"order_id": "CRN7", "state": "accepted"}'),
+            ("order_state_change", at, later, 2, '{"order_id": "CRN7", "state": "started"}'),
+            ("order_state_change", later, later, 3, '{"order_id": "CRN7", "state": 4}'),
+            ("order_state_change", later, later, 3, '{"order_id": "CRN07", "state": "completed"}'),
+            ("order_state_change", later, later, 3, '{"order_id": "CRN7\\n", "state": "completed"}'),
+            ("order_state_change", later, later, 3, '{"order_id": "CRN7", "state": "comp'),
+            ("location_ping", later, later, 3, '{"order_id": "CRN7", "state": "completed"}'),
+            ("order_state_change", later, later, 3, None)]
+    df = spark.createDataFrame(rows + rows, "event_type string, event_timestamp timestamp_ntz, arrival_timestamp timestamp_ntz, "
+                                            "driver_id long, attributes string")
+    assert [tuple(r) for r in last_order_states(df).collect()] == [(7, "started", at, 2)]
