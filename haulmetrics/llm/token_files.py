@@ -37,11 +37,12 @@ SIZES = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The different ids by falling frequency, the control bytes and the data bytes of some ids."""
-    different, rank, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    place = np.empty_like(order)
+    coded = pa.array(ids).dictionary_encode()
+    first_seen, different = coded.indices.to_numpy(), coded.dictionary.to_numpy()
+    order = np.argsort(-np.bincount(first_seen, minlength=len(different)), kind="stable")
+    place = np.empty(len(order), "<u4")
     place[order] = np.arange(len(order))
-    ranks = place[rank].astype("<u4")
+    ranks = place[first_seen]
     more = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) <= more[:, None]]
     more = np.concatenate([more, np.zeros(-len(more) % 4, np.uint8)]).reshape(-1, 4)
@@ -86,39 +87,12 @@ def _storage(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder)
 
 
-class StemEncoder:
-    """Encodes words, asking the tokenizer once for all that differ in case or a last comma or full stop.
-
-    That holds for tokenizers that lower-case text and keep letters and signs apart. Only ASCII
-    words are looked at in this way; all others are encoded as they stand.
-    """
-
-    def __init__(self, tokenizer, most: int = 1_000_000):
-        self.tokenizer, self.most = tokenizer, most
-        self.stems: dict[str, list[int]] = {}
-
-    @staticmethod
-    def split(word: str) -> tuple[str, str]:
-        if not word.isascii() or "<" in word:
-            return word, ""
-        word = word.lower()
-        return (word[:-1], word[-1]) if word[-1:] in (".", ",") and word[-2:-1].isalpha() else (word, "")
-
-    def __call__(self, words: list[str]) -> list[list[int]]:
-        if len(self.stems) > self.most:
-            self.stems.clear()
-        parts = [self.split(word) for word in words]
-        new = list({x for part in parts for x in part} - self.stems.keys())
-        self.stems.update(zip(new, (x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        return [self.stems[stem] + self.stems[sign] if sign else self.stems[stem] for stem, sign in parts]
-
-
 @lru_cache(maxsize=1)
 def _memo(tokenizer_file: str) -> WordMemo:
     """One memory of word ids for all tasks of a Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
-    return WordMemo(StemEncoder(Tokenizer.from_file(tokenizer_file)))
+    return WordMemo(Tokenizer.from_file(tokenizer_file))
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, *, id_col: str = "doc_id",
@@ -139,19 +113,16 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         name = f"{path}/{uuid.uuid4().hex}.ids"
         out, doc_ids, rows, held, first, n_docs, n_ids = None, [], [], 0, None, 0, 0
         for batch in batches:
-            for k in range(0, batch.num_rows, 1024):
-                part = batch.slice(k, 1024)
-                texts = [(x.as_py() or "").replace("\n", " ").split(" ") for x in part["text"]]
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), memo.ids(texts)):
-                    if out is None:
-                        out, first = storage.open_output_stream(name), doc_id
-                    doc_ids.append(doc_id)
-                    rows.append(np.append(ids, np.uint32(end_id)))
-                    held += len(rows[-1])
-                    if held >= BLOCK_IDS:
-                        write_block(out, doc_ids, rows)
-                        n_docs, n_ids = n_docs + len(rows), n_ids + held
-                        doc_ids, rows, held = [], [], 0
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), memo.ids(batch["text"])):
+                if out is None:
+                    out, first = storage.open_output_stream(name), doc_id
+                doc_ids.append(doc_id)
+                rows.append(np.append(ids, np.uint32(end_id)))
+                held += len(rows[-1])
+                if held >= BLOCK_IDS:
+                    write_block(out, doc_ids, rows)
+                    n_docs, n_ids = n_docs + len(rows), n_ids + held
+                    doc_ids, rows, held = [], [], 0
         if out is None:
             return
         if rows:
@@ -188,4 +159,5 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                             "n_tokens": sizes.astype(np.int64), "ids_crc32": pa.array(sums, pa.int64())})
                         start += int(ends[-1])
 
-    return placed.repartition("file").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # As many tasks as there are files, so that they are read side by side.
+    return placed.repartitionByRange(max(1, files.count()), "start").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
