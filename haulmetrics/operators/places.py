@@ -42,20 +42,35 @@ def near_each_other(rows: DataFrame, metres: float = 2000.0) -> DataFrame:
     distance, in coordinates from the earth's centre, so those near enough are in the same or a
     touching cube everywhere on the globe, poles and the 180th meridian included. Ties go to the
     smallest id.
+
+    Where many rows lie close together, pairs far outnumber rows. They are only counted, with the
+    least distance, which needs one small entry per point. A second look, no wider than that
+    distance, finds who is there.
     """
     points = rows.groupBy("place").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least"))
     lon, lat = F.radians("place.lon"), F.radians("place.lat")
     axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
     # A hair wider, so that rounding moves no neighbour two cubes away.
-    cubes = points.select("*", *[F.floor(v * EARTH_RADIUS / (metres * 1.001)).alias(k) for k, v in axes.items()])
-    around = cubes.select(F.col("place").alias("from_place"), *axes)
-    for k in axes:
-        around = around.withColumn(k, F.explode(F.sequence(F.col(k) - 1, F.col(k) + 1)))
-    apart = metres_between("from_place", "place")
-    pairs = around.join(cubes, list(axes)).withColumn("apart", apart).where(F.col("apart") <= metres)
+    width = metres * 1.001
+    cubes = points.select("*", *[F.floor(v * EARTH_RADIUS / width).alias(k) for k, v in axes.items()])
     other = F.col("from_place") != F.col("place")
-    found = pairs.groupBy("from_place").agg(
-        F.sum("n").alias("near"), F.min(F.when(other, F.struct(F.col("apart"), F.col("least").alias("id")))).alias("elsewhere"))
+
+    def pairs(seekers: DataFrame, reach: Column) -> DataFrame:
+        """Each of ``seekers`` (place and more) as ``from_place`` with all points within ``reach``, itself included."""
+        around = seekers.withColumn("reach", reach)
+        for k, v in axes.items():
+            # A millimetre more than the reach covers all rounding of the coordinates.
+            low, high = [F.floor((v * EARTH_RADIUS + sign * (F.col("reach") + 0.001)) / width) for sign in (-1, 1)]
+            around = around.withColumn(k, F.explode(F.sequence(low, high)))
+        return (around.withColumnRenamed("place", "from_place").join(cubes, list(axes))
+                .withColumn("apart", metres_between("from_place", "place")).where("apart <= reach"))
+
+    counted = pairs(points.select("place"), F.lit(float(metres))).groupBy("from_place").agg(
+        F.sum("n").alias("near"), F.min(F.when(other, F.col("apart"))).alias("closest"))
+    # Rounding may differ between machines, so the second look reaches a little further than the least distance.
+    reach = F.least(F.coalesce("closest", F.lit(0.0)) * (1 + 1e-9), F.lit(float(metres)))
+    found = pairs(counted.withColumnRenamed("from_place", "place"), reach).groupBy("from_place").agg(
+        F.max("near").alias("near"), F.min(F.when(other, F.struct(F.col("apart"), F.col("least").alias("id")))).alias("elsewhere"))
     # At its own place a row's nearest is the smallest other id, for which the second smallest is needed.
     seconds = rows.join(points, "place").where("id > least").groupBy("place").agg(F.min("id").alias("second"))
     here = F.when(F.col("id") > F.col("least"), F.col("least")).otherwise(F.col("second"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import json
 import math
 import os
@@ -142,6 +144,20 @@ def test_near_places_match_all_pairs(spark):
         assert (r["nearest_id"], r["nearest_metres"] and round(r["nearest_metres"], 6)) == ((near[0][1], near[0][0]) if near else (None, None))
 
 
+def _plan(df):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue().splitlines()
+
+
+def test_pairs_of_near_places_are_not_sorted(spark):
+    """Pairs outnumber places by far, so they are reduced as they come."""
+    rows = spark.createDataFrame([(1, (77.5, 12.9)), (2, (77.5, 12.91))], "id long, place struct<lon:double,lat:double>")
+    counting = [line for line in _plan(near_each_other(rows)) if "partial_sum(n#" in line]
+    assert counting and all("HashAggregate" in line for line in counting)
+
+
 def test_places_are_read_from_records(spark):
     good = [{"type": "Point", "coordinates": [77.5, 12]}, "POINT(77.5 12)", " point ( 77.50   12. ) "]
     bad = [None, 7, "77.5 12", {"type": "Line", "coordinates": [77.5, 12]}, {"type": "Point", "coordinates": ["77.5", "12"]},
