@@ -74,10 +74,10 @@ def with_app_state(moments: DataFrame, events: DataFrame, bucket_seconds: int =
 
     Time is cut into buckets per driver. A running maximum over a bucket's reports and moments
     answers what was reported inside it; what the buckets before had reported last is carried
-    over. A driver with a large part of all events is so spread over many tasks.
+    over. A driver with a large part of all events is so spread over many tasks. Events of drivers
+    without moments come along: finding them would gather each driver's whole events in one task.
     """
-    known = events.join(moments.select("driver_id").distinct(), "driver_id", "left_semi")
-    reports = app_reports(known).withColumn("id", F.lit(None).cast("long"))
+    reports = app_reports(events).withColumn("id", F.lit(None).cast("long"))
     timeline = reports.unionByName(moments.select("id", "driver_id", "at"), allowMissingColumns=True).withColumn(
         "bucket", F.floor(F.col("at") / bucket_seconds))
     bucket = ["driver_id", "bucket"]

@@ -17,6 +17,7 @@ from haulmetrics.operators.customers import weekly_retention, with_next_pickup
 from haulmetrics.operators.driver_time import online_and_busy, with_app_state
 from haulmetrics.operators.places import near_each_other, place_of
 from haulmetrics.plans import customer_jobs as C
+from haulmetrics.plans import driver_jobs as D
 from haulmetrics.plans import layer_jobs as L
 from haulmetrics.plans import order_jobs as O
 from haulmetrics.plans.reports import first_app_orders
@@ -158,6 +159,18 @@ def test_pairs_of_near_places_are_not_sorted(spark):
     assert counting and all("HashAggregate" in line for line in counting)
 
 
+def test_app_events_are_never_gathered_by_driver(spark):
+    """One driver may have a large part of all events; only their narrow reports are shuffled, by time as well."""
+    conf = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(conf)
+    spark.conf.set(conf, "-1")
+    try:
+        plan = _plan(D.order_acceptance_context(spark, sf_dir("0.01")))
+    finally:
+        spark.conf.set(conf, before)
+    assert plan and not [line for line in plan if "LeftSemi" in line]
+
+
 def test_places_are_read_from_records(spark):
     good = [{"type": "Point", "coordinates": [77.5, 12]}, "POINT(77.5 12)", " point ( 77.50   12. ) "]
     bad = [None, 7, "77.5 12", {"type": "Line", "coordinates": [77.5, 12]}, {"type": "Point", "coordinates": ["77.5", "12"]},
