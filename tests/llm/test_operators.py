@@ -151,6 +151,24 @@ def test_piece_counts_and_ids_match_the_library(spark, docs, pieces):
     assert sorted((r["text"] or "", r["n"]) for r in counts) == sorted((r["text"] or "", len(r["ids"])) for r in rows)
 
 
+def test_texts_are_encoded_without_a_shuffle(spark, docs, pieces):
+    """Also when words and chunks end in the middle of a batch."""
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    small = encoded(docs, pieces, chunk_bytes=5000)
+
+    def shuffles(df):
+        return df._jdf.queryExecution().executedPlan().toString().count(" Exchange ")
+
+    assert shuffles(small) == shuffles(docs)
+    expected = sorted(map(str, encoded(docs, pieces).collect()))
+    try:
+        spark.conf.set(size, "7")
+        assert sorted(map(str, small.collect())) == expected
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_packed_ids_come_back():
     ids = np.array([RNG.choice([3, 5, RNG.randrange(1 << 32)]) for _ in range(1001)] + list(range(70_000)), np.uint32)
     assert (unpack(len(ids), *pack(ids)) == ids).all()
