order_acceptance_context: shuffle events and orders once

Symptom: The job shuffled 273 MB for 0.08 GB of input and scanned both tables twice.
Evidence: The plan had six exchanges. Events were grouped by driver and second twice, then moved again by driver and hour for a window and for an aggregate.
Fix: Events and orders are repartitioned together by driver and hour. The lookup inside an hour and the last report of each hour both read that one exchange, and only hours with an accepted order go on to the final join.
Effect: at 1 GB of input CPU 590 -> 417 s, shuffle 2.83 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.33 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 268 -> 210 MB; at 6 GB of input CPU 2433 -> 1458 s, shuffle 17.06 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 1.99 GB, longest task 51 -> 25 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 618 -> 431 s, shuffle 2.57 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.33 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 268 -> 210 MB.

@@ -54,39 +54,47 @@ def online_and_busy(slots: DataFrame, trips: DataFrame) -> DataFrame:
 
 
 def app_reports(events: DataFrame) -> DataFrame:
-    """Per driver and second, the latest app version and the latest online state that events report.
+    """Per event, the app version and the online state that it reports, null where it reports none.
 
-    ``at`` is the first whole epoch second that isn't before the event. Both values carry the times
-    that decide which is latest; ties go to the greater version text and to offline.
+    ``at`` is the first whole epoch second that isn't before the event.
     """
     state = F.try_variant_get(F.try_parse_json("attributes"), "$.is_online", "string")
-    times = [F.col("event_timestamp").alias("seen_at"), F.col("arrival_timestamp").alias("arrived_at")]
-    version = F.when(F.col("application_version_name").isNotNull(),
-                     F.struct(*times, F.col("application_version_name").alias("value")))
-    online = F.when(state.isin("true", "false"), F.struct(*times, (state == "false").alias("value")))
-    at = F.ceil(ntz_micros("event_timestamp") / 1_000_000)
-    return (events.select("driver_id", at.alias("at"), version.alias("version"), online.alias("offline"))
-            .groupBy("driver_id", "at").agg(F.max("version").alias("version"), F.max("offline").alias("offline")))
+    return events.select(
+        "driver_id", F.ceil(ntz_micros("event_timestamp") / 1_000_000).alias("at"), F.col("event_timestamp").alias("seen_at"),
+        F.col("arrival_timestamp").alias("arrived_at"), F.col("application_version_name").alias("version"),
+        F.when(state.isin("true", "false"), state == "false").alias("offline"))
 
 
 def with_app_state(moments: DataFrame, events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """``moments`` (id, driver_id, at) with the latest ``version`` and ``offline`` report up to each of them.
 
+    Both values carry the times that decide which is latest; ties go to the greater version text
+    and to offline.
+
     Time is cut into buckets per driver. A running maximum over a bucket's reports and moments
     answers what was reported inside it; what the buckets before had reported last is carried
     over. A driver with a large part of all events is so spread over many tasks. Events of drivers
     without moments come along: finding them would gather each driver's whole events in one task.
+
+    Reports and moments are shuffled once, by bucket. Both steps read that shuffle, so they must
+    use the same columns of it. After it only one row per bucket moves.
     """
-    reports = app_reports(events).withColumn("id", F.lit(None).cast("long"))
-    timeline = reports.unionByName(moments.select("id", "driver_id", "at"), allowMissingColumns=True).withColumn(
-        "bucket", F.floor(F.col("at") / bucket_seconds))
+    values = ("version", "offline")
+    # Reports without a time count as the earliest.
+    bucket_of = F.coalesce(F.floor(F.col("at") / bucket_seconds), F.lit(-(2 ** 63)))
+    mixed = (app_reports(events).withColumn("id", F.lit(None).cast("long"))
+             .unionByName(moments.where(F.col("at").isNotNull()).select("id", "driver_id", "at"), allowMissingColumns=True)
+             .where(F.col("driver_id").isNotNull()).repartition("driver_id", bucket_of))
+    timeline = mixed.select("driver_id", bucket_of.alias("bucket"), "at", "id", *[
+        F.when(F.col(c).isNotNull(), F.struct("seen_at", "arrived_at", F.col(c).alias("value"))).alias(c) for c in values])
     bucket = ["driver_id", "bucket"]
     # Reports of the same second come first: their id is null.
     so_far = Window.partitionBy(*bucket).orderBy("at", F.col("id").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    inside = timeline.select(*bucket, "id", *[F.max(c).over(so_far).alias(c) for c in ("version", "offline")]).where("id IS NOT NULL")
+    inside = timeline.select(*bucket, "id", *[F.max(c).over(so_far).alias(c) for c in values]).where("id IS NOT NULL")
     before = Window.partitionBy("driver_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (timeline.groupBy(*bucket).agg(F.max("version").alias("version"), F.max("offline").alias("offline"))
-               .select(*bucket, *[F.max(c).over(before).alias(f"earlier_{c}") for c in ("version", "offline")]))
+    carried = (timeline.groupBy(*bucket).agg(F.count("id").alias("moments"), *[F.max(c).alias(c) for c in values])
+               .select(*bucket, "moments", *[F.max(c).over(before).alias(f"earlier_{c}") for c in values])
+               .where("moments > 0"))
     return inside.join(carried, bucket).select(
-        "id", "driver_id", *[F.coalesce(c, f"earlier_{c}").alias(c) for c in ("version", "offline")])
+        "id", "driver_id", *[F.coalesce(c, f"earlier_{c}").alias(c) for c in values])

@@ -171,6 +171,36 @@ def test_app_events_are_never_gathered_by_driver(spark):
     assert plan and not [line for line in plan if "LeftSemi" in line]
 
 
+def test_app_events_are_shuffled_once_for_acceptance_states(spark):
+    """What was reported inside an hour and before it comes from the same shuffled rows, read from the tables once."""
+    df = D.order_acceptance_context(spark, sf_dir("0.01"))
+    df.collect()
+    ran = "\n".join(_plan(df)).split("== Initial Plan ==")[0]
+    assert ran.count("FileScan") == 2 and "ReusedExchange" in ran
+
+
+def test_app_state_of_odd_moments_and_reports(spark):
+    """Made-up reports: late, repeated, tied, without a driver, time or value; moments repeat and may lack a driver or time."""
+    def at(second, micro=0):
+        return dt.datetime(2024, 1, 10, 9) + dt.timedelta(seconds=second, microseconds=micro)
+
+    start = int(at(0).replace(tzinfo=dt.timezone.utc).timestamp())
+    events = [(1, at(0), at(9), "1.0", '{"is_online": "true"}'), (1, at(0), at(9), "1.1", '{"is_online": "false"}'),
+              (1, at(5), at(5), None, '{"is_online": true'), (1, at(7, 1), at(8), "2.0", None),
+              (1, at(3600), at(3600), None, '{"is_online": "true"}'), (None, at(0), at(0), "9.0", '{"is_online": "true"}'),
+              (1, None, at(0), "9.1", '{"is_online": "true"}'), (3, at(0), at(0), "9.2", None)]
+    reports = spark.createDataFrame(events + events[:4], "driver_id long, event_timestamp timestamp_ntz, arrival_timestamp timestamp_ntz, "
+                                                         "application_version_name string, attributes string")
+    moments = [(10, 1, start - 1), (11, 1, start), (12, 1, start + 7), (13, 1, start + 8), (14, 1, start + 9000),
+               (14, 1, start + 9000), (15, 2, start), (16, None, start), (17, 1, None)]
+    got = with_app_state(spark.createDataFrame(moments, "id long, driver_id long, at long"), reports).select(
+        "id", "driver_id", "version.value", "version.seen_at", "offline.value", "offline.seen_at")
+    timeless, first, last = ("9.1", None, False, None), ("1.1", at(0), True, at(0)), ("2.0", at(7, 1), False, at(3600))
+    assert canonical(got.collect()) == canonical([
+        (10, 1, *timeless), (11, 1, *first), (12, 1, *first), (13, 1, "2.0", at(7, 1), True, at(0)), (14, 1, *last), (14, 1, *last),
+        (15, 2, None, None, None, None)])
+
+
 def test_places_are_read_from_records(spark):
     good = [{"type": "Point", "coordinates": [77.5, 12]}, "POINT(77.5 12)", " point ( 77.50   12. ) "]
     bad = [None, 7, "77.5 12", {"type": "Line", "coordinates": [77.5, 12]}, {"type": "Point", "coordinates": ["77.5", "12"]},
