op13_periodic_runs: look for repeated words in many texts at once

Symptom: Searching documents for repeated stretches took 770 CPU seconds per GB, most of it in Python.
Evidence: Every text was split and numbered word by word in a Python dict, then searched with dozens of NumPy calls on a few hundred words. That happens twice for all texts. Matching also went on past the places that are used.
Fix: Arrow splits and numbers the words of a slice of texts, and each octave is searched for all texts of the slice together. Matching stops at the last place needed. Tiles leave out a column that follows from the others, and collapsed texts are built slice by slice to hold less memory.
Effect: at 0.6 GB of input CPU 817 -> 687 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 5611 -> 4153 s, shuffle 1.66 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 13.00 -> 13.00 GB, longest task 60 -> 45 s, peak JVM execution memory of a task 174 -> 174 MB; with hot keys, at 0.6 GB of input CPU 580 -> 464 s, shuffle 0.13 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -17,12 +17,13 @@ joins those that touch to whole runs.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,11 +37,33 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 RUNS = "array<struct<start:bigint,period:bigint,length:bigint>>"
 
 
-def word_codes(text: bytes) -> np.ndarray:
-    """A number for each word of a text, the same for the same words."""
-    number = defaultdict(count().__next__)
-    parts = [np.fromiter(map(number.__getitem__, words), np.int32, len(words)) for words in word_slices(text)]
-    return np.concatenate(parts) if parts else np.zeros(0, np.int32)
+def slices(texts: pa.Array, size: int = 1 << 17) -> Iterator[tuple[int, pa.Array]]:
+    """``texts`` in slices of about ``size`` bytes, each with the number of its first text."""
+    total = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = np.flatnonzero(np.diff(total // size, prepend=-1, append=-1)).tolist()
+    for start, end in pairwise(cuts):
+        yield start, texts[start:end]
+
+
+def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each word of all texts, the same for the same words, and where each text's words begin and end.
+
+    Texts are binary. The numbers of one text follow those of the text before it.
+    """
+    as_text = pc.cast(pc.fill_null(texts, b""), options=pc.CastOptions(pa.string(), allow_invalid_utf8=True))
+    words = pc.ascii_split_whitespace(as_text)
+    # Blanks at the ends of a text split off empty words.
+    filled = pc.greater(pc.binary_length(words.flatten()), 0).to_numpy(zero_copy_only=False)
+    ends = np.concatenate([[0], np.cumsum(filled)])[words.offsets.to_numpy() - words.offsets[0].as_py()]
+    return words.flatten().dictionary_encode().indices.to_numpy()[filled], ends
+
+
+def numbered_by_text(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``codes`` with numbers that start at 0 in every text, so that they take less room in a shuffle."""
+    texts = np.arange(len(ends) - 1) << 32
+    sizes = np.diff(ends)
+    words, number = np.unique(np.repeat(texts, sizes) | codes, return_inverse=True)
+    return (number - np.repeat(np.searchsorted(words, texts), sizes)).astype(np.int32)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -48,41 +71,65 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def tiles(codes: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
-    """Tiles that may hold a part of a run: shortest period, boundary, first word and the words' numbers.
+def repeated_blocks(codes: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per octave its shortest period, and text and boundary of all blocks that come back at a distance within it.
 
-    The octaves are 1 to 7, 8 to 15, 16 to 31 and so on, up to a third of the text.
+    ``codes`` are the words' numbers of several texts, one text after another, and ``ends`` where they begin and end.
+    The octaves are 1 to 7, 8 to 15, 16 to 31 and so on, up to a third of the longest text.
     """
-    n, width = len(codes), 1
-    if n < LEAST_WORDS:
+    starts, ends = ends[:-1], ends[1:]
+    sizes = ends - starts
+    longest, width = sizes.max(initial=0), 1
+    if longest < LEAST_WORDS:
         return
     hashes = _mixed(codes.astype(np.uint64) + np.uint64(1))
     low, high = 1, LEAST_SPACING
-    while low * LEAST_PERIODS <= n:
+    while low * LEAST_PERIODS <= longest:
         spacing = max(low, LEAST_SPACING)
         while width < spacing:
             hashes = _mixed(hashes[:-width] * np.uint64(3) + hashes[width:])
             width *= 2
+        n_boundaries = np.where(sizes >= max(LEAST_WORDS, low * LEAST_PERIODS), (sizes - width) // spacing + 1, 0)
+        text = np.repeat(np.arange(len(sizes)), n_boundaries)
+        boundary = (np.arange(len(text)) - np.repeat(np.cumsum(n_boundaries) - n_boundaries, n_boundaries)) * spacing
+        at = starts[text] + boundary
         # Block hashes are odd, so the zeros behind the end equal none of them.
         blocks = np.concatenate([hashes | np.uint64(1), np.zeros(2 * high, np.uint64)])
-        n_boundaries = -(-len(hashes) // spacing)
         # A row for each boundary: the blocks at distances ``low`` to ``high - 1``.
-        shift = low if low == spacing else 0
-        later = blocks[shift: shift + n_boundaries * spacing].reshape(n_boundaries, spacing)[:, low - shift:]
-        own = blocks[: n_boundaries * spacing: spacing, None]
-        for boundary in (np.flatnonzero((later == own).any(axis=1)) * spacing).tolist():
-            first = max(0, boundary - spacing)
-            yield low, boundary, first, codes[first: boundary + 4 * spacing]
+        same = sliding_window_view(blocks, high - low)[at + low] == blocks[at, None]
+        k, distance = np.divmod(np.flatnonzero(same), high - low)
+        # What comes back in the next text doesn't count.
+        k = np.unique(k[at[k] + low + distance + width <= ends[text[k]]])
+        yield low, text[k], boundary[k]
         low, high = high, 2 * high
 
 
-def z_function(x: list[int]) -> list[int]:
-    """For every place of ``x``, how many items from there on are those that ``x`` starts with."""
+def first_word(low: int, boundary: int) -> int:
+    """Where the tile around a boundary begins."""
+    return max(0, boundary - max(low, LEAST_SPACING))
+
+
+def tiles(codes: np.ndarray, ends: np.ndarray | None = None) -> Iterator[tuple[int, int, int, np.ndarray, int]]:
+    """Tiles that may hold a part of a run: shortest period, boundary, first word, the words' numbers and the text.
+
+    ``codes`` are those of one text, or of several with ``ends`` as in ``repeated_blocks``.
+    """
+    ends = np.array([0, len(codes)]) if ends is None else ends
+    for low, texts, boundaries in repeated_blocks(codes, ends):
+        spacing = max(low, LEAST_SPACING)
+        for text, boundary in zip(texts.tolist(), boundaries.tolist()):
+            first = first_word(low, boundary)
+            start, end = ends[text], ends[text + 1]
+            yield low, boundary, first, codes[start + first: min(start + boundary + 4 * spacing, end)], text
+
+
+def z_function(x: list[int], places: int) -> list[int]:
+    """For the first ``places`` of ``x``, how many items from there on are those that ``x`` starts with."""
     n = len(x)
-    z = [0] * n
+    z = [0] * min(places, n)
     z[0] = n
     left = right = 0
-    for i in range(1, n):
+    for i in range(1, len(z)):
         k = z[i - left] if i < right else 0
         if i + k >= right:
             k = max(0, right - i)
@@ -98,17 +145,17 @@ def fragments(low: int, boundary: int, first: int, words: list[int]) -> Iterator
     spacing = max(low, LEAST_SPACING)
     high = max(2 * low, LEAST_SPACING)
     at = boundary - first
-    ahead = z_function(words[at:])
-    found = [p for p in range(low, min(high, len(ahead))) if ahead[p] >= spacing]
+    ahead = z_function(words[at:], high)
+    found = [p for p in range(low, len(ahead)) if ahead[p] >= spacing]
     if not found:
         return
     # What is repeated with a period that divides p is a run of that shorter period.
-    reach = np.maximum.accumulate([0, *(q + ahead[q] for q in range(1, len(ahead)))])
+    reach = list(accumulate((q + ahead[q] for q in range(1, found[-1])), max, initial=0))
     found = [p for p in found if reach[min(ahead[p], p - 1)] < p + ahead[p]]
     if not found:
         return
     before = words[:at][::-1]
-    behind = z_function([*before, -1, *words[: at + found[-1]][::-1]])
+    behind = z_function([*before, -1, *words[: at + found[-1]][::-1]], at + 2 + found[-1] - found[0])
     for p in found:
         yield p, boundary - behind[at + 1 + found[-1] - p], boundary + ahead[p]
 
@@ -126,9 +173,11 @@ def periodic_runs(texts: DataFrame, keys: list[str], text_col: str = "text") ->
     def cut(batches):
         for batch in batches:
             owner, rows, size = [], [], 0
-            for k, text in enumerate(batch[text_col]):
-                for tile in tiles(word_codes(text.as_py() or b"")):
-                    owner.append(k)
+            # Tiles of the same text are much alike. In short slices they stay close, which packs better in the shuffle.
+            for start, texts in slices(batch[text_col], 1 << 15):
+                codes, ends = word_codes(texts)
+                for *tile, text in tiles(numbered_by_text(codes, ends), ends):
+                    owner.append(start + text)
                     rows.append(tile)
                     size += len(tile[3])
                     if size > 1 << 20:
@@ -138,18 +187,18 @@ def periodic_runs(texts: DataFrame, keys: list[str], text_col: str = "text") ->
                 yield tile_batch(batch, owner, rows)
 
     def tile_batch(batch, owner, rows):
-        low, boundary, first, words = zip(*rows)
+        low, boundary, _, words = zip(*rows)
         return pa.RecordBatch.from_arrays(
             [*(batch[k].take(pa.array(owner)) for k in keys), pa.array(low, pa.int64()), pa.array(boundary, pa.int64()),
-             pa.array(first, pa.int64()), pa.array([x.tobytes() for x in words], pa.binary())],
-            names=[*keys, "low", "boundary", "first", "words"])
+             pa.array([x.tobytes() for x in words], pa.binary())],
+            names=[*keys, "low", "boundary", "words"])
 
     def solve(batches):
         for batch in batches:
             owner, found = [], []
-            rows = zip(*(batch[c].to_pylist() for c in ("low", "boundary", "first", "words")))
-            for k, (low, boundary, first, words) in enumerate(rows):
-                for fragment in fragments(low, boundary, first, np.frombuffer(words, np.int32).tolist()):
+            rows = zip(*(batch[c].to_pylist() for c in ("low", "boundary", "words")))
+            for k, (low, boundary, words) in enumerate(rows):
+                for fragment in fragments(low, boundary, first_word(low, boundary), np.frombuffer(words, np.int32).tolist()):
                     owner.append(k)
                     found.append(fragment)
             if found:
@@ -158,7 +207,7 @@ def periodic_runs(texts: DataFrame, keys: list[str], text_col: str = "text") ->
                     names=[*keys, "period", "start", "stop"])
 
     cut_up = texts.select(*keys, F.col(text_col).cast("binary").alias(text_col)).mapInArrow(
-        cut, f"{key_ddl}, low long, boundary long, first long, words binary")
+        cut, f"{key_ddl}, low long, boundary long, words binary")
     parts = cut_up.repartition(*keys, "low", "boundary").mapInArrow(solve, f"{key_ddl}, period long, start long, stop long")
     in_order = Window.partitionBy(*keys, "period").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -172,7 +221,11 @@ def periodic_runs(texts: DataFrame, keys: list[str], text_col: str = "text") ->
 
 def may_repeat(texts: pa.Array) -> pa.Array:
     """Whether a text has any tile that may hold a part of a run."""
-    return pa.array([next(tiles(word_codes(text.as_py() or b"")), None) is not None for text in texts], pa.bool_())
+    found = np.zeros(len(texts), bool)
+    for start, part in slices(texts):
+        for _, text, _ in repeated_blocks(*word_codes(part)):
+            found[start + text] = True
+    return pa.array(found)
 
 
 def with_runs(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, str]:
@@ -199,16 +252,19 @@ def with_runs(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
 
 def without_repeats(text: pa.Array, runs: pa.Array) -> pa.Array:
     """The words of each text joined by single spaces, of every run only its first period."""
-    out = []
-    for value, found in zip(text, runs):
-        words = [word for part in word_slices(value.as_py() or b"") for word in part]
-        if len(found):
-            kept = np.ones(len(words), bool)
-            for run in found.as_py():
-                kept[run["start"] + run["period"]: run["start"] + run["length"]] = False
-            words = [words[k] for k in np.flatnonzero(kept)]
-        out.append(b" ".join(words))
-    return pa.array(out, pa.binary()).cast(pa.string())
+    parts = [pa.array([], pa.binary())]
+    for start, part in slices(text):
+        out = []
+        for value, found in zip(part, runs[start: start + len(part)]):
+            words = [word for words in word_slices(value.as_py() or b"") for word in words]
+            if len(found):
+                kept = np.ones(len(words), bool)
+                for run in found.as_py():
+                    kept[run["start"] + run["period"]: run["start"] + run["length"]] = False
+                words = [words[k] for k in np.flatnonzero(kept)]
+            out.append(b" ".join(words))
+        parts.append(pa.array(out, pa.binary()))
+    return pa.concat_arrays(parts).cast(pa.string())
 
 
 def collapsed(text: Column, runs: Column) -> Column:

@@ -6,13 +6,15 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from haulmetrics.llm import quality as quality_model
-from haulmetrics.llm.periodic_runs import collapsed, fragments, tiles, with_runs
+from haulmetrics.llm.periodic_runs import collapsed, fragments, may_repeat, numbered_by_text, tiles, with_runs, word_codes
 from haulmetrics.llm.ranked_search import ranked_search
 
 RNG = random.Random(4)
@@ -103,6 +105,20 @@ def test_a_run_in_a_long_text_is_pieced_together_from_tiles():
     assert (min(s for _, s, _ in parts), max(e for _, _, e in parts)) == (5000, 5000 + 19 * 700)
 
 
+def test_tiles_of_many_texts_are_those_of_each():
+    """Made-up texts, some empty, null, odd or equal to their neighbours: no text takes part in the search of another."""
+    line = b"p q r s t u v w "
+    texts = pa.array([None, b"", b" \n ", line * 2, line * 2, b"\xff y\x0b\n" * 30, line, line * 9, None, b"x " * 700, line * 2], pa.binary())
+    codes, ends = word_codes(texts)
+    assert np.diff(ends).tolist() == [len((t or b"").split()) for t in texts.to_pylist()]
+    numbers = numbered_by_text(codes, ends)
+    assert all(numbers[a:b].min() == 0 for a, b in pairwise(ends.tolist()) if a < b)
+    got = sorted((text, *tile, len(set(words.tolist()))) for *tile, words, text in tiles(numbers, ends))
+    alone = [(k, *tile, len(set(words.tolist()))) for k in range(len(texts)) for *tile, words, _ in tiles(word_codes(texts[k: k + 1])[0])]
+    assert got == sorted(alone) and {k for k, *_ in got} == {5, 7, 9}
+    assert may_repeat(texts).to_pylist() == [k in (5, 7, 9) for k in range(len(texts))]
+
+
 def test_quality_of_held_out_texts(spark):
     def text(good):
         signs = ["", "", ","] if good else ["!!", "$$$", ""]
