op7_top_k_search: multiply whole tiles while many pairs are left

Symptom: The search for the best inner products spent most of its time in Python, on picking single pairs out of matrices.
Evidence: The first candidates have no score to beat, so millions of pairs stayed in the search and got each further dimension by an indexed lookup. A block of 328 queries and 16,384 candidates took 2.4 seconds.
Fix: While more than a fiftieth of a tile's pairs can still win, the next dimensions are added to all of them by a matrix product. Bounds, order and results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 202 -> 168 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5477 -> 1686 s, shuffle 1.40 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 280 -> 78 s, peak JVM execution memory of a task 249 -> 249 MB; with hot keys, at 0.6 GB of input CPU 176 -> 146 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -32,6 +32,7 @@ QUERY_BLOCK = 2048
 CANDIDATE_BLOCK = 16_384
 TILE = 2048
 DIMENSIONS_AT_ONCE = 16
+MANY_LEFT = 1 / 50
 # Squared lengths below this keep every inner product within 64 bits.
 MOST_SQUARED_LENGTH = float(2 ** 62)
 
@@ -57,9 +58,15 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, candidates: np.nda
         tile = slice(start, start + TILE)
         score = queries[:, : cuts[1]] @ columns[: cuts[1], tile]
         can = score + rest_q[1][:, None] * rest_c[1][tile] >= floor[:, None]
+        done = 1
+        # While many pairs are left, a matrix product of all costs less than picking them out.
+        while done < len(cuts) - 1 and np.count_nonzero(can) > MANY_LEFT * can.size:
+            score += queries[:, cuts[done]: cuts[done + 1]] @ columns[cuts[done]: cuts[done + 1], tile]
+            done += 1
+            can = score + rest_q[done][:, None] * rest_c[done][tile] >= floor[:, None]
         q, c = np.nonzero(can & (query_ids[:, None] != ids[tile]))
         score, c = score[q, c], c + start
-        for n in range(1, len(cuts) - 1):
+        for n in range(done, len(cuts) - 1):
             for d in range(cuts[n], cuts[n + 1]):
                 score = score + queries[q, d] * columns[d, c]
             can = score + rest_q[n + 1][q] * rest_c[n + 1][c] >= floor[q]

@@ -24,7 +24,7 @@ from haulmetrics.llm.sentence_pieces import decoded, encoded
 from haulmetrics.llm.simhash import fingerprint, one_per_group, simhash_groups
 from haulmetrics.llm.token_counts import token_count
 from haulmetrics.llm.token_files import pack, read_token_files, unpack, write_token_files
-from haulmetrics.llm.top_inner_products import top_inner_products
+from haulmetrics.llm.top_inner_products import best_in_block, top_inner_products
 from haulmetrics.llm.vector_duplicates import vector_groups
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -309,3 +309,35 @@ def test_empty_tables(spark, docs, vectors, pieces, scratch):
     for result in (with_mix(none)[0], simhash_groups(none), one_per_group(none), backoff_scores(none), encoded(none, pieces),
                    vector_groups(no_vectors), top_inner_products(no_vectors, F.lit(True)), read_token_files(files, scratch)):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("spread", [1e2, 2e7])
+def test_best_in_block_equals_all_products(spread):
+    """Made-up vectors, with repeated ids, ties and zeros; most dimensions of half of them are small, so that many pairs drop out early."""
+    rng = np.random.default_rng(3)
+    rows = rng.normal(size=(5000, 70)) * spread
+    rows[::2, 20:] /= 50
+    rows = np.floor(rows).astype(np.int64)
+    rows[40:60], rows[70] = rows[20:40], 0
+    ids = np.arange(len(rows)) // 2 * 3
+    asked = np.array([0, 25, 45, 70, 4999])
+    q, found, score = best_in_block(rows[asked], ids[asked], rows, ids, 7)
+    want = []
+    for k, products in zip(range(len(asked)), (rows[asked] @ rows.T).tolist()):
+        others = sorted((-s, i) for s, i in zip(products, ids.tolist()) if i != ids[asked[k]])
+        want += [(k, i, -s) for s, i in others[:7]]
+    assert list(zip(q.tolist(), found.tolist(), score.tolist())) == want
+
+
+def test_pairs_are_multiplied_at_once_while_many_are_left():
+    """The first candidates have no score to beat, so none of their pairs is picked out before all dimensions are added."""
+    products = []
+
+    class Rows(np.ndarray):
+        def __matmul__(self, other):
+            products.append(self.shape[1])
+            return np.asarray(self) @ np.asarray(other)
+
+    rows = np.random.default_rng(5).integers(-99, 99, (300, 64))
+    best_in_block(rows[:9].view(Rows), np.arange(9), rows, np.arange(300), 5)
+    assert sum(products) == 64
